@@ -1,0 +1,45 @@
+"""Running-estimate imputation on a stream, one state per key.
+
+Each micro-batch hands a key's new rows to the state function, which sorts
+them in arrival order, continues the recurrence from the stored state and
+stores the new state.  The state (one double per key) lives in the
+checkpoint, so any split of the input into micro-batches and any restart
+gives the same rows.  A batch's rows of one key are bounded by the trigger
+size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
+"""
+
+from __future__ import annotations
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import types as T
+from pyspark.sql.streaming.state import GroupStateTimeout
+
+from smartfleet.operators.impute import fill_values
+
+_STATE = T.StructType([T.StructField("s", T.DoubleType())])
+
+
+def impute_stream(readings: DataFrame, key: str, order: list[str], value: str = "temperature", flag: str = "imputed") -> DataFrame:
+    """Streaming rows of ``readings`` with ``value`` filled and ``flag`` added."""
+    out_schema = T.StructType(
+        [T.StructField(f.name, T.DoubleType() if f.name == value else f.dataType, True) for f in readings.schema.fields]
+        + [T.StructField(flag, T.BooleanType(), True)]
+    )
+
+    def step(_key, frames, state):
+        s = state.get[0] if state.exists else 0.0
+        pdf = pd.concat(list(frames), ignore_index=True)
+        if len(pdf) == 0:
+            return
+        pdf = pdf.sort_values(order, kind="stable").reset_index(drop=True)
+        raw = pdf[value].astype("float64")
+        filled, s = fill_values(raw.tolist(), s)
+        state.update((s,))
+        pdf[value] = pd.Series(filled, dtype="float64")
+        pdf[flag] = raw.isna().to_numpy()
+        yield pdf
+
+    return readings.groupBy(key).applyInPandasWithState(
+        step, out_schema, _STATE, "append", GroupStateTimeout.NoTimeout
+    )

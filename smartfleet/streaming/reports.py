@@ -1,0 +1,176 @@
+"""Streaming reports: closed event-time windows appended once.
+
+Temperature report: lines -> readings -> per-key imputation (state in the
+checkpoint) -> one-day watermark on event time -> vault range filter ->
+tumbling window statistics, append mode.  A window is emitted once the
+watermark (largest event time seen minus the delay) passes its end, and rows
+reaching an already closed window are dropped and counted by Spark as
+``numRowsDroppedByWatermark``.
+
+Failure ranking: lines -> failure events -> watermark (only failures move it)
+-> per (window, vault) failures and events -> per window top k, chained in
+append mode.  Spark rejects ``row_number`` on streams, so the second
+aggregation keeps ``slice(sort_array(collect_list(...)), 1, k)``; its list
+holds one entry per failing vault of the window.
+
+The vault filter sits behind an ``observe`` node: without it Catalyst would
+push the filter below the watermark, and readings of other vaults would no
+longer move it.  The observed row count doubles as a stage metric.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from smartfleet.functions.columns import round3
+from smartfleet.functions.text import q1_line, q2_line
+from smartfleet.schema import TEMPERATURE_HEADER, TOP_K, VAULT_HI, VAULT_LO
+from smartfleet.streaming.impute_state import impute_stream
+
+WATERMARK = "1 day"
+
+
+def day_window(days: int, offset_days: int) -> Column:
+    return F.window(
+        "event_time", f"{days} days", f"{days} days", f"{offset_days} days" if offset_days else None
+    )
+
+
+def stream_temperature(
+    readings: DataFrame,
+    key: str,
+    order: list[str],
+    days: int,
+    offset_days: int,
+    delay: str = WATERMARK,
+    metric: str = "readings",
+) -> DataFrame:
+    """Streaming temperature statistics: ts, vault_id, count, mean_s194, stddev_s194."""
+    filled = impute_stream(readings.select(key, *order, "event_time", "vault_id", "temperature"), key, order)
+    watermarked = filled.withWatermark("event_time", delay).observe(metric, F.count(F.lit(1)).alias("rows"))
+    in_range = watermarked.where(F.col("vault_id").between(VAULT_LO, VAULT_HI))
+    stats = in_range.groupBy(day_window(days, offset_days).alias("w"), "vault_id").agg(
+        F.count(F.lit(1)).alias("count"),
+        F.avg("temperature").alias("_mean"),
+        F.stddev_samp("temperature").alias("_sd"),
+    )
+    return stats.select(
+        F.unix_millis(F.col("w.end")).alias("ts"),
+        "vault_id",
+        "count",
+        round3("_mean").alias("mean_s194"),
+        round3(F.coalesce("_sd", F.lit(0.0))).alias("stddev_s194"),
+    )
+
+
+def _disks(events: Column) -> Column:
+    """Group a vault's (model, order, serial) events into models with serials in order."""
+    ordered = F.array_sort(events)
+    models = F.array_distinct(F.transform(ordered, lambda e: e["model"]))
+    return F.transform(
+        models,
+        lambda m: F.struct(
+            m.alias("model"),
+            F.transform(F.filter(ordered, lambda e: e["model"].eqNullSafe(m)), lambda e: e["serial"]).alias("serials"),
+        ),
+    )
+
+
+def stream_ranking(events: DataFrame, days: int, offset_days: int, k: int = TOP_K, delay: str = WATERMARK) -> DataFrame:
+    """Streaming top-k vaults per closed window: ts, ranking (array in rank order)."""
+    watermarked = events.withWatermark("event_time", delay)
+    per_vault = watermarked.groupBy(day_window(days, offset_days).alias("window"), "vault_id").agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.collect_list(F.struct("model", F.col("seq").alias("o"), F.col("serial_number").alias("serial"))).alias("_ev"),
+    )
+    entries = per_vault.select(
+        "window",
+        F.struct(
+            (-F.col("failures")).alias("neg"),
+            "vault_id",
+            "failures",
+            _disks(F.col("_ev")).alias("disks"),
+        ).alias("e"),
+    )
+    per_window = entries.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("e")), 1, k).alias("top"))
+    return per_window.select(
+        F.unix_millis(F.col("window.end")).alias("ts"),
+        F.transform(
+            "top",
+            lambda e: F.struct(
+                e["vault_id"].alias("vault_id"), e["failures"].alias("failures"), e["disks"].alias("disks")
+            ),
+        ).alias("ranking"),
+    )
+
+
+def ranking_to_rows(rows: DataFrame) -> DataFrame:
+    """(ts, ranking) to one row per rank: ts, rank, vault_id, failures, disks."""
+    return rows.select("ts", F.posexplode("ranking").alias("pos", "e")).select(
+        "ts",
+        (F.col("pos") + 1).cast("int").alias("rank"),
+        F.col("e.vault_id").alias("vault_id"),
+        F.col("e.failures").alias("failures"),
+        F.col("e.disks").alias("disks"),
+    )
+
+
+@dataclass
+class StreamRun:
+    """Folders of one streaming report: output, typed copy and checkpoint."""
+
+    out: str
+    typed: str
+    checkpoint: str
+
+
+def temperature_batch_writer(run: StreamRun, days: int):
+    from smartfleet.streaming.sinks import write_batch_lines, write_batch_table
+
+    folder = f"{run.out.rstrip('/')}/Q1-W-{days}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_batch_table(batch, run.typed, batch_id)
+            lines = batch.select("ts", "vault_id", q1_line("ts", "vault_id", "count", "mean_s194", "stddev_s194").alias("line"))
+            write_batch_lines(lines, folder, batch_id, ["ts", "vault_id"], TEMPERATURE_HEADER)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def ranking_batch_writer(run: StreamRun, days: int):
+    from smartfleet.streaming.sinks import write_batch_lines, write_batch_table
+
+    folder = f"{run.out.rstrip('/')}/Q2-W-{days}"
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch = batch.persist()
+        try:
+            if batch.isEmpty():
+                return
+            write_batch_table(ranking_to_rows(batch), run.typed, batch_id)
+            lines = batch.select("ts", q2_line("ts", "ranking").alias("line"))
+            write_batch_lines(lines, folder, batch_id, ["ts"], None)
+        finally:
+            batch.unpersist()
+
+    return write
+
+
+def run_available(df: DataFrame, writer, checkpoint: str, name: str | None = None, trigger: dict | None = None):
+    """Run a streaming report in append mode until the available input is processed."""
+    q = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(writer)
+    if name:
+        q = q.queryName(name)
+    q = q.trigger(**(trigger or {"availableNow": True}))
+    query = q.start()
+    query.awaitTermination()
+    return query
