@@ -15,7 +15,6 @@ from smartfleet.sources.feed import feed_records, unpack_messages
 from smartfleet.sources.tables import drive_days, table_path
 from smartfleet.operators.parsing import parse_readings
 
-_PRESENT = present_temperature("temperature")
 
 
 def vault_model_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -38,7 +37,7 @@ def vault_temperature_quantiles(spark: SparkSession, tables_dir: str, accuracy:
     far inside 1% of n while the sketch stays a fixed size per group.
     """
     days = drive_days(spark, tables_dir).where(F.col("vault_id").isNotNull())
-    readings = with_window(days.select("event_time", "vault_id", _PRESENT.alias("t")).where(F.col("t").isNotNull()), 1, 0)
+    readings = with_window(days.select("event_time", "vault_id", present_temperature("temperature").alias("t")).where(F.col("t").isNotNull()), 1, 0)
     q = F.percentile_approx("t", [0.5, 0.9, 0.99], accuracy)
     return readings.groupBy("ts", "vault_id").agg(F.count(F.lit(1)).alias("readings"), q.alias("_q")).select(
         "ts", "vault_id", "readings", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"), F.col("_q")[2].alias("p99")
@@ -57,7 +56,7 @@ def approx_distinct_drives(spark: SparkSession, tables_dir: str, rsd: float = 0.
 def vault_daily_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per vault and UTC day: reports, distinct disks, failures, missing temperatures, mean temperature."""
     days = drive_days(spark, tables_dir).where(F.col("vault_id").isNotNull())
-    t = _PRESENT
+    t = present_temperature("temperature")
     return days.groupBy("vault_id", F.to_date("event_time").alias("day")).agg(
         F.count(F.lit(1)).alias("reports"),
         F.count_distinct("serial_number").alias("disks"),
@@ -101,7 +100,7 @@ def missing_temperature_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     days = drive_days(spark, tables_dir)
     return (
         days.groupBy("model", F.to_date("event_time").alias("day"))
-        .agg(F.count(F.lit(1)).alias("reports"), F.count(F.when(_PRESENT.isNull(), 1)).alias("missing"))
+        .agg(F.count(F.lit(1)).alias("reports"), F.count(F.when(present_temperature("temperature").isNull(), 1)).alias("missing"))
         .withColumn("missing_share", F.col("missing") / F.col("reports"))
     )
 
@@ -134,7 +133,7 @@ def drive_lifetime(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_temperature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count, mean, sample deviation, min and max of present temperatures per model."""
-    days = drive_days(spark, tables_dir).select("model", _PRESENT.alias("t")).where(F.col("t").isNotNull())
+    days = drive_days(spark, tables_dir).select("model", present_temperature("temperature").alias("t")).where(F.col("t").isNotNull())
     return days.groupBy("model").agg(
         F.count(F.lit(1)).alias("readings"),
         F.avg("t").alias("mean_temperature"),

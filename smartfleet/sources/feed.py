@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.schema import FEED_SCHEMA
 from smartfleet.session import ensure_utc
+from smartfleet.sources.tables import stream_path
 
 
 @dataclass(frozen=True)
@@ -56,21 +57,10 @@ def _raw(spark: SparkSession, source, streaming: bool, max_per_trigger: int | No
         reader = spark.readStream.schema(FEED_SCHEMA)
         if max_per_trigger:
             reader = reader.option("maxFilesPerTrigger", max_per_trigger)
-        if _is_file(spark, source):
-            # A file stream watches a folder or a glob; a glob matching just
-            # this file lets a single file of records be streamed.
-            source = source.rstrip("/")
-            source = f"{source[:-1]}[{source[-1]}]"
-        return reader.parquet(source)
+        return reader.parquet(stream_path(spark, source))
     return spark.read.parquet(source)
 
 
-def _is_file(spark: SparkSession, path: str) -> bool:
-    p = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and fs.getFileStatus(p).isFile()
-
-
 def feed_records(
     spark: SparkSession, source, streaming: bool = False, max_per_trigger: int | None = None
 ) -> DataFrame:

@@ -13,6 +13,20 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def stream_path(spark: SparkSession, path: str) -> str:
+    """A path a file stream can watch: folders as they are, a single file as a glob.
+
+    A file stream watches a folder or a glob; a glob matching just one file
+    lets a table kept as a single file be read as a stream.
+    """
+    p = spark._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
+    if fs.exists(p) and fs.getFileStatus(p).isFile():
+        path = path.rstrip("/")
+        return f"{path[:-1]}[{path[-1]}]"
+    return path
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))

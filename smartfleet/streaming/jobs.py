@@ -281,3 +281,61 @@ def stream_running_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = spark.read.parquet(f"{out}/ranking")
     last = latest.agg(F.max("batch")).first()[0]
     return latest.where(F.col("batch") == last).drop("batch")
+
+
+# -- latest state ------------------------------------------------------------
+
+
+def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Each disk's latest report, merged into a state table batch by batch as reports arrive."""
+    from smartfleet.sources.tables import drive_days, stream_path
+    from smartfleet.streaming.upsert import latest_state, upsert_stream
+
+    out = out_dir or work_dir(spark, "latest-state")
+    source = table_path(tables_dir, "drive_days")
+    schema = drive_days(spark, tables_dir).schema
+    reports = spark.readStream.schema(schema).parquet(stream_path(spark, source))
+    upsert_stream(reports, f"{out}/state", f"{out}/checkpoint")
+    return latest_state(spark, f"{out}/state")
+
+
+# -- per-batch metrics -------------------------------------------------------
+
+
+def late_rows_runs(spark: SparkSession, feed_source, files_root: str | None, max_per_trigger: int = 1) -> DataFrame:
+    """Run the 1-day reports over a feed folder (and shard files) one file per batch; report late rows."""
+    from smartfleet.streaming.metrics import LATE_SCHEMA, as_table, late_rows
+
+    rows = []
+    run = new_run(spark, "late-q1-feed")
+    rows += late_rows("q1_1d_feed", stream_q1_feed(spark, feed_source, 1, run, max_per_trigger))
+    run = new_run(spark, "late-q2-feed")
+    rows += late_rows("q2_1d_feed", run_ranking_stream(feed_failure_stream(spark, feed_source, max_per_trigger), 1, run))
+    if files_root:
+        run = new_run(spark, "late-q1-files")
+        rows += late_rows("q1_1d_files", stream_q1_files_run(spark, files_root, 1, run, max_per_trigger))
+        run = new_run(spark, "late-q2-files")
+        rows += late_rows("q2_1d_files", run_ranking_stream(file_failure_stream(spark, files_root, max_per_trigger), 1, run))
+    return as_table(spark, rows, LATE_SCHEMA)
+
+
+def stage_throughput_runs(spark: SparkSession, feed_source, max_per_trigger: int | None = None) -> DataFrame:
+    """Run the six feed reports as streams and report rows and rows per second per stage and batch."""
+    from smartfleet.streaming.metrics import THROUGHPUT_SCHEMA, as_table, stage_rows
+
+    rows = []
+    for days, _ in TEMPERATURE_WINDOWS:
+        run = new_run(spark, f"throughput-q1-{days}d")
+        rows += stage_rows(f"q1_{days}d", stream_q1_feed(spark, feed_source, days, run, max_per_trigger))
+    for days, _ in FAILURE_WINDOWS:
+        run = new_run(spark, f"throughput-q2-{days}d")
+        events = feed_failure_stream(spark, feed_source, max_per_trigger).observe(
+            f"q2_{days}d_failures", F.count(F.lit(1)).alias("rows")
+        )
+        rows += stage_rows(f"q2_{days}d", run_ranking_stream(events, days, run))
+    return as_table(spark, rows, THROUGHPUT_SCHEMA)
+
+
+def stage_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and rows per second per stage and micro-batch of the six feed reports."""
+    return stage_throughput_runs(spark, table_path(tables_dir, "feed_messages"))

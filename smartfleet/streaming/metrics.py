@@ -1,0 +1,77 @@
+"""Per-batch figures of streaming queries: late rows and stage throughput.
+
+Spark reports, for every micro-batch, its input rows and rate, its duration,
+the watermark and, per stateful operator, the rows dropped because their
+window had closed (``numRowsDroppedByWatermark``).  ``observe`` nodes in the
+report plans add named row counters per stage.  These helpers turn a query's
+progress into a small table (one row per batch, or per batch and stage).
+"""
+
+from __future__ import annotations
+
+import json
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import types as T
+
+LATE_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("input_rows", T.LongType()),
+        T.StructField("dropped_rows", T.LongType()),
+        T.StructField("state_rows", T.LongType()),
+        T.StructField("watermark", T.StringType()),
+    ]
+)
+
+THROUGHPUT_SCHEMA = T.StructType(
+    [
+        T.StructField("report", T.StringType()),
+        T.StructField("batch_id", T.LongType()),
+        T.StructField("stage", T.StringType()),
+        T.StructField("rows", T.LongType()),
+        T.StructField("rows_per_sec", T.DoubleType()),
+        T.StructField("batch_ms", T.LongType()),
+    ]
+)
+
+
+def _progress(query) -> list[dict]:
+    return [json.loads(p.json) for p in query.recentProgress]
+
+
+def late_rows(report: str, query) -> list[tuple]:
+    """Rows dropped by the watermark per micro-batch of ``query``."""
+    out = []
+    for p in _progress(query):
+        ops = p.get("stateOperators") or []
+        dropped = sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)
+        state = sum(int(o.get("numRowsTotal", 0)) for o in ops)
+        wm = (p.get("eventTime") or {}).get("watermark")
+        out.append((report, int(p["batchId"]), int(p.get("numInputRows", 0)), dropped, state, wm))
+    return out
+
+
+def stage_rows(report: str, query) -> list[tuple]:
+    """Input rows and observed stage counters per micro-batch, with rows per second."""
+    out = []
+    for p in _progress(query):
+        ms = int((p.get("durationMs") or {}).get("triggerExecution", 0))
+        secs = ms / 1000.0 if ms else None
+        stages = {"input": int(p.get("numInputRows", 0))}
+        for name, metrics in (p.get("observedMetrics") or {}).items():
+            for key, value in metrics.items():
+                stages[f"{name}.{key}"] = int(value)
+        sink = p.get("sink") or {}
+        if "numOutputRows" in sink and int(sink["numOutputRows"]) >= 0:
+            stages["output"] = int(sink["numOutputRows"])
+        for stage, rows in stages.items():
+            rate = rows / secs if secs else None
+            out.append((report, int(p["batchId"]), stage, rows, rate, ms))
+    return out
+
+
+def as_table(spark: SparkSession, rows: list[tuple], schema: T.StructType) -> DataFrame:
+    """A small per-batch table (one row per batch and stage) as a DataFrame."""
+    return spark.createDataFrame(rows, schema)
