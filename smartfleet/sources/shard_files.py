@@ -90,8 +90,8 @@ def stream_shard_files(
 ) -> DataFrame:
     """Shard files as a file stream; new files are taken in modification-time order."""
     ensure_utc(spark)
-    reader = spark.readStream.option("wholetext", True).option("latestFirst", False)
+    reader = spark.readStream.option("latestFirst", False)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(shard_glob(root))
+    files = reader.text(shard_glob(root), wholetext=True)
     return _files_to_lines(files)
