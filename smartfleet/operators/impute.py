@@ -89,18 +89,23 @@ def _bounded_end(values, lo: float, hi: float):
     return step_state(values[i:], lo)
 
 
+def _key_text(v) -> str:
+    """Comparable text of a key value; an integer key read as float (nulls present) stays integral."""
+    if v is None or (isinstance(v, float) and math.isnan(v)):
+        return "\x00null"
+    if isinstance(v, float) and v.is_integer():
+        return str(int(v))
+    return str(v)
+
+
 def _segments(keys: pd.Series):
     """(start, stop) positions of runs of equal keys in a sorted partition."""
-    if len(keys) == 0:
+    texts = [_key_text(v) for v in keys.tolist()]
+    n = len(texts)
+    if n == 0:
         return []
-    change = keys.ne(keys.shift()).to_numpy()
-    starts = [i for i, c in enumerate(change) if c]
-    stops = starts[1:] + [len(keys)]
-    return list(zip(starts, stops))
-
-
-def _key_text(v) -> str:
-    return "\x00null" if v is None or (isinstance(v, float) and math.isnan(v)) else str(v)
+    starts = [0] + [i for i in range(1, n) if texts[i] != texts[i - 1]]
+    return list(zip(starts, starts[1:] + [n]))
 
 
 def _concat(batches):
@@ -146,7 +151,7 @@ def impute_running(
         pid = TaskContext.get().partitionId()
         keys = pdf[key_name]
         vals = pdf[val_name].astype("float64").to_numpy().tolist()
-        segs = _segments(keys.astype(object).where(keys.notna(), None))
+        segs = _segments(keys)
         first_end = _bounded_end(vals[segs[0][0] : segs[0][1]], lo, hi)
         if len(segs) > 1:
             a, b = segs[-1]
@@ -182,7 +187,7 @@ def impute_running(
         pid = TaskContext.get().partitionId()
         keys = pdf[key_name]
         vals = pdf[val_name].astype("float64").to_numpy().tolist()
-        segs = _segments(keys.astype(object).where(keys.notna(), None))
+        segs = _segments(keys)
         filled = []
         for j, (a, b) in enumerate(segs):
             s0 = starts.get(pid, 0.0) if j == 0 else 0.0
