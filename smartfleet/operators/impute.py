@@ -33,7 +33,7 @@ from __future__ import annotations
 import math
 
 import pandas as pd
-from pyspark import TaskContext
+from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -133,12 +133,17 @@ def impute_running(
     cols = df.columns
     key_pos = cols.index(key)
     val_pos = cols.index(value)
-    staged = (
+    sorted_rows = (
         df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
         .repartitionByRange(n, F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order])
         .sortWithinPartitions(F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order])
-        .checkpoint(eager=True)
+        .persist(StorageLevel.DISK_ONLY)
     )
+    # Persisted first so that writing the checkpoint reads the sorted rows
+    # instead of sorting them again; the checkpoint then fixes the partitions
+    # both passes see and cuts the lineage.
+    staged = sorted_rows.checkpoint(eager=True)
+    sorted_rows.unpersist()
     bounds = staged.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     lo = math.floor(min(0.0, bounds["lo"] if bounds["lo"] is not None else 0.0)) - 1.0
     hi = math.ceil(max(0.0, bounds["hi"] if bounds["hi"] is not None else 0.0)) + 1.0
