@@ -98,6 +98,20 @@ def _key_text(v) -> str:
     return str(v)
 
 
+def state_bounds(vmin, vmax) -> tuple[float, float]:
+    """Lowest and highest state reachable from 0 with values in [vmin, vmax].
+
+    Padded by one so rounding cannot step outside.  With an infinite value
+    the bounds are infinite: the two trajectories then never meet and every
+    partition takes the exact path from its resolved incoming state.
+    """
+    lo = min(0.0, vmin if vmin is not None else 0.0)
+    hi = max(0.0, vmax if vmax is not None else 0.0)
+    lo = math.floor(lo) - 1.0 if math.isfinite(lo) else -math.inf
+    hi = math.ceil(hi) + 1.0 if math.isfinite(hi) else math.inf
+    return lo, hi
+
+
 def _segments(keys: pd.Series):
     """(start, stop) positions of runs of equal keys in a sorted partition."""
     texts = [_key_text(v) for v in keys.tolist()]
@@ -145,8 +159,7 @@ def impute_running(
     staged = sorted_rows.checkpoint(eager=True)
     sorted_rows.unpersist()
     bounds = staged.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
-    lo = math.floor(min(0.0, bounds["lo"] if bounds["lo"] is not None else 0.0)) - 1.0
-    hi = math.ceil(max(0.0, bounds["hi"] if bounds["hi"] is not None else 0.0)) + 1.0
+    lo, hi = state_bounds(bounds["lo"], bounds["hi"])
     key_name, val_name = cols[key_pos], cols[val_pos]
 
     def summarize(batches):

@@ -339,3 +339,58 @@ def stage_throughput_runs(spark: SparkSession, feed_source, max_per_trigger: int
 def stage_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and rows per second per stage and micro-batch of the six feed reports."""
     return stage_throughput_runs(spark, table_path(tables_dir, "feed_messages"))
+
+
+# -- report job and draining -------------------------------------------------
+
+
+def run_report_streams(spark: SparkSession, source, query: int = 0, out_dir: str | None = None, max_per_trigger: int | None = None) -> dict:
+    """Run the temperature report (1), the ranking (2) or both (0) as streams over the feed.
+
+    One streaming query per report and window length, each with its own
+    checkpoint: the two reports advance their watermarks on different rows
+    (every reading against failures only), so they cannot share one.
+    Returns the run folders by (query, window_days).
+    """
+    if query not in (0, 1, 2):
+        raise ValueError(f"query must be 0, 1 or 2, not {query!r}")
+    out = out_dir or work_dir(spark, "report-streams")
+    runs = {}
+    if query in (0, 1):
+        for days, _ in TEMPERATURE_WINDOWS:
+            run = new_run(spark, f"q1-{days}d", f"{out}/q1-{days}d")
+            stream_q1_feed(spark, source, days, run, max_per_trigger)
+            runs[(1, days)] = run
+    if query in (0, 2):
+        for days, _ in FAILURE_WINDOWS:
+            run = new_run(spark, f"q2-{days}d", f"{out}/q2-{days}d")
+            run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run)
+            runs[(2, days)] = run
+    return runs
+
+
+def flush_line(event_ms: int, vault_id: int) -> str:
+    """A telemetry line that is both a reading and a failure event, at ``event_ms``."""
+    fields = [""] * 39
+    fields[0], fields[1], fields[2], fields[3], fields[4] = str(event_ms), "FLUSH", "FLUSH", "1", str(vault_id)
+    return ",".join(fields) + "\n"
+
+
+def drain_feed(spark: SparkSession, folder: str, last_event_ms: int, vault_id: int = 0, longest_days: int = 23, delay_days: int = 1) -> int:
+    """Append one flush record to a feed folder so that every real window can close.
+
+    A finite stream stops with its last windows open, because the watermark
+    trails the largest event time.  The flush line is dated the longest
+    window plus the delay after the last real event, moves both watermarks
+    (it is a reading and a failure) and lands in a window that itself never
+    closes, so it is never emitted.  Its vault (0 by default) lies outside
+    the temperature report's range.  Returns the flush time in epoch ms.
+    """
+    day = 86_400_000
+    flush_ms = (last_event_ms // day + longest_days + delay_days + 1) * day
+    record = spark.createDataFrame(
+        [(b"flush", bytearray(flush_line(flush_ms, vault_id).encode()), "smart-feed", 0, 2**62, 0)],
+        "key binary, value binary, topic string, partition int, offset long, timestampType int",
+    ).select("key", "value", "topic", "partition", "offset", F.current_timestamp().alias("timestamp"), "timestampType")
+    record.coalesce(1).write.mode("append").parquet(folder)
+    return flush_ms

@@ -69,3 +69,11 @@ def test_nan_counts_as_missing_and_null_keys_form_a_group(spark):
     df = spark.createDataFrame(rows, "k int, o long, temperature double")
     got = {(r.k, r.o): (r.temperature, r.imputed) for r in impute_running(df, "k", ["o"], partitions=3).collect()}
     assert got == {(None, 0): (30.0, False), (None, 1): (15.0, True), (2, 0): (0.0, True), (2, 1): (10.0, False)}
+
+
+def test_infinite_values_take_the_exact_path(spark):
+    rows = [(0, o, float("inf") if o == 3 else (None if o % 4 == 0 else 20.0)) for o in range(40)]
+    rows += [(1, o, None if o % 5 == 0 else 30.0) for o in range(40)]
+    got = impute_running(_df(spark, rows), "k", ["o"], partitions=6).collect()
+    want = brute_force(rows)
+    assert all(r.temperature == want[(r.k, r.o)] for r in got)
