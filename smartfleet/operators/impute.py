@@ -32,6 +32,7 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark import StorageLevel, TaskContext
 from pyspark.sql import DataFrame
@@ -74,21 +75,6 @@ def fill_values(values, s: float):
     return out, s
 
 
-def _bounded_end(values, lo: float, hi: float):
-    """End state if the trajectories from ``lo`` and ``hi`` meet, else None."""
-    n = len(values)
-    i = 0
-    while i < n and lo != hi:
-        x = values[i]
-        if x == x:
-            lo = round((x + lo) / 2.0, 3)
-            hi = round((x + hi) / 2.0, 3)
-        i += 1
-    if lo != hi:
-        return None
-    return step_state(values[i:], lo)
-
-
 def _key_text(v) -> str:
     """Comparable text of a key value; an integer key read as float (nulls present) stays integral."""
     if v is None or (isinstance(v, float) and math.isnan(v)):
@@ -112,19 +98,17 @@ def state_bounds(vmin, vmax) -> tuple[float, float]:
     return lo, hi
 
 
-def _segments(keys: pd.Series):
-    """(start, stop) positions of runs of equal keys in a sorted partition."""
-    texts = [_key_text(v) for v in keys.tolist()]
-    n = len(texts)
+def _runs(keys: pd.Series):
+    """(start, stop, key text) of the runs of equal keys in one sorted batch."""
+    n = len(keys)
     if n == 0:
         return []
-    starts = [0] + [i for i in range(1, n) if texts[i] != texts[i - 1]]
-    return list(zip(starts, starts[1:] + [n]))
-
-
-def _concat(batches):
-    frames = [b for b in batches if len(b)]
-    return pd.concat(frames, ignore_index=True) if frames else None
+    prev = keys.shift()
+    change = (keys.ne(prev) & ~(keys.isna() & prev.isna())).to_numpy()
+    change[0] = True
+    starts = np.flatnonzero(change).tolist()
+    stops = starts[1:] + [n]
+    return [(a, b, _key_text(keys.iloc[a])) for a, b in zip(starts, stops)]
 
 
 def impute_running(
@@ -163,25 +147,49 @@ def impute_running(
     key_name, val_name = cols[key_pos], cols[val_pos]
 
     def summarize(batches):
-        pdf = _concat(batches)
-        if pdf is None:
+        # One pass over the partition's Arrow batches; memory stays at one batch.
+        seen, in_first, met = False, True, False
+        first_key = last_key = None
+        first_end = None
+        segments = 0
+        a, b, s = lo, hi, 0.0
+        for pdf in batches:
+            vals = pdf[val_name].astype("float64").to_numpy().tolist()
+            for start, stop, k in _runs(pdf[key_name]):
+                if not seen:
+                    seen, first_key, last_key, segments = True, k, k, 1
+                elif k != last_key:
+                    if in_first:
+                        first_end, in_first = (a if met else None), False
+                    segments, last_key, s = segments + 1, k, 0.0
+                chunk = vals[start:stop]
+                if in_first:
+                    if not met:
+                        i = 0
+                        while i < len(chunk) and a != b:
+                            x = chunk[i]
+                            if x == x:
+                                a = round((x + a) / 2.0, 3)
+                                b = round((x + b) / 2.0, 3)
+                            i += 1
+                        met = a == b
+                        chunk = chunk[i:] if met else []
+                    a = step_state(chunk, a)
+                else:
+                    s = step_state(chunk, s)
+        if not seen:
             return
-        pid = TaskContext.get().partitionId()
-        keys = pdf[key_name]
-        vals = pdf[val_name].astype("float64").to_numpy().tolist()
-        segs = _segments(keys)
-        first_end = _bounded_end(vals[segs[0][0] : segs[0][1]], lo, hi)
-        if len(segs) > 1:
-            a, b = segs[-1]
-            last_end = step_state(vals[a:b], 0.0)
-        else:
+        if in_first:
+            first_end = a if met else None
             last_end = first_end
+        else:
+            last_end = s
         yield pd.DataFrame(
             {
-                "pid": [pid],
-                "first_key": [_key_text(keys.iloc[0])],
-                "last_key": [_key_text(keys.iloc[-1])],
-                "segments": [len(segs)],
+                "pid": [TaskContext.get().partitionId()],
+                "first_key": [first_key],
+                "last_key": [last_key],
+                "segments": [segments],
                 "first_end": [first_end],
                 "last_end": [last_end],
             }
@@ -199,22 +207,21 @@ def impute_running(
     )
 
     def fill(batches):
-        pdf = _concat(batches)
-        if pdf is None:
-            return
         pid = TaskContext.get().partitionId()
-        keys = pdf[key_name]
-        vals = pdf[val_name].astype("float64").to_numpy().tolist()
-        segs = _segments(keys)
-        filled = []
-        for j, (a, b) in enumerate(segs):
-            s0 = starts.get(pid, 0.0) if j == 0 else 0.0
-            part, _ = fill_values(vals[a:b], s0)
-            filled.extend(part)
-        missing = pdf[val_name].isna()
-        pdf[val_name] = pd.Series(filled, index=pdf.index, dtype="float64")
-        pdf[flag] = missing.to_numpy()
-        yield pdf
+        current, s = None, 0.0
+        for pdf in batches:
+            raw = pdf[val_name].astype("float64")
+            vals = raw.to_numpy().tolist()
+            filled = []
+            for start, stop, k in _runs(pdf[key_name]):
+                if k != current:
+                    s = starts.get(pid, 0.0) if current is None else 0.0
+                    current = k
+                part, s = fill_values(vals[start:stop], s)
+                filled.extend(part)
+            pdf[val_name] = pd.Series(filled, index=pdf.index, dtype="float64")
+            pdf[flag] = raw.isna().to_numpy()
+            yield pdf
 
     return staged.mapInPandas(fill, out_schema)
 
@@ -251,11 +258,10 @@ def _exact_ends(staged: DataFrame, pending: dict, key_name: str, val_name: str)
         pid = TaskContext.get().partitionId()
         if pid not in pending:
             return
-        pdf = _concat(batches)
-        if pdf is None:
-            return
-        vals = pdf[val_name].astype("float64").to_numpy().tolist()
-        yield pd.DataFrame({"pid": [pid], "end": [step_state(vals, pending[pid])]})
+        s = pending[pid]
+        for pdf in batches:
+            s = step_state(pdf[val_name].astype("float64").to_numpy().tolist(), s)
+        yield pd.DataFrame({"pid": [pid], "end": [s]})
 
     rows = staged.select(key_name, val_name).mapInPandas(run, _END).collect()
     return {r["pid"]: r["end"] for r in rows}

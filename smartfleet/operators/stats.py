@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import epoch_ms, round3, window_end_ms
@@ -19,11 +19,22 @@ def with_window(df: DataFrame, days: int, offset_days: int, time_col: str = "eve
     return df.withColumn("ts", window_end_ms(epoch_ms(time_col), days, offset_days))
 
 
+def exact_mean(value: str = "temperature") -> Column:
+    """Mean whose value does not depend on the order rows are summed in.
+
+    A double sum changes in its last bits with the order partial sums meet,
+    and a mean that lies on a rounding tie (30.4125) would then round either
+    way.  The sum is taken exactly as a decimal, converted to the nearest
+    double and divided by the count.
+    """
+    return F.sum(F.col(value).cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))
+
+
 def stats_columns(value: str = "temperature") -> list:
     """count, mean and sample deviation (0.0 for one row), rounded to 3 decimals."""
     return [
         F.count(F.lit(1)).alias("count"),
-        round3(F.avg(value)).alias("mean_s194"),
+        round3(exact_mean(value)).alias("mean_s194"),
         round3(F.coalesce(F.stddev_samp(value), F.lit(0.0))).alias("stddev_s194"),
     ]
 

@@ -21,7 +21,7 @@ walk(shard, rn, s, v) AS (
 windows(w, o) AS (VALUES (1, 0), (3, 2), (23, 13))
 SELECT w AS window_days, ((r.t // 86400000 - o) // w * w + o + w) * 86400000 AS ts, r.vault_id,
        count(*) AS count,
-       printf('%.3f', avg(k.v))::DOUBLE AS mean_s194,
+       printf('%.3f', sum(CAST(k.v AS DECIMAL(38,10)))::VARCHAR::DOUBLE / count(*))::DOUBLE AS mean_s194,
        printf('%.3f', coalesce(stddev_samp(k.v), 0.0))::DOUBLE AS stddev_s194
 FROM readings r JOIN walk k USING (shard, rn), windows
 WHERE r.vault_id BETWEEN 1000 AND 1020

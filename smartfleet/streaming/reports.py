@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import round3
+from smartfleet.operators.stats import exact_mean
 from smartfleet.functions.text import q1_line, q2_line
 from smartfleet.schema import TEMPERATURE_HEADER, TOP_K, VAULT_HI, VAULT_LO
 from smartfleet.streaming.impute_state import impute_stream
@@ -54,7 +55,7 @@ def stream_temperature(
     in_range = watermarked.where(F.col("vault_id").between(VAULT_LO, VAULT_HI))
     stats = in_range.groupBy(day_window(days, offset_days).alias("w"), "vault_id").agg(
         F.count(F.lit(1)).alias("count"),
-        F.avg("temperature").alias("_mean"),
+        exact_mean("temperature").alias("_mean"),
         F.stddev_samp("temperature").alias("_sd"),
     )
     return stats.select(

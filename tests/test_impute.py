@@ -77,3 +77,16 @@ def test_infinite_values_take_the_exact_path(spark):
     got = impute_running(_df(spark, rows), "k", ["o"], partitions=6).collect()
     want = brute_force(rows)
     assert all(r.temperature == want[(r.k, r.o)] for r in got)
+
+
+def test_keys_spanning_arrow_batches(spark):
+    rng = random.Random(11)
+    rows = [(k, o, None if rng.random() < 0.3 else float(rng.randint(15, 50))) for k in (4, 5, 6) for o in range(120)]
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = impute_running(_df(spark, rows), "k", ["o"], partitions=5).collect()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = brute_force(rows)
+    assert len(got) == len(rows)
+    assert all(r.temperature == want[(r.k, r.o)] for r in got)
