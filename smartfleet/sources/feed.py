@@ -42,9 +42,6 @@ class KafkaFeed:
         return opts
 
 
-FeedSource = "str | KafkaFeed"
-
-
 def _raw(spark: SparkSession, source, streaming: bool, max_per_trigger: int | None) -> DataFrame:
     ensure_utc(spark)
     if isinstance(source, KafkaFeed):

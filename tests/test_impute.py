@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import random
 
-from pyspark.sql import functions as F
 
 from smartfleet.operators.impute import fill_values, impute_running
 

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import functions as F
 
 from smartfleet.operators.packing import pack_messages
 from smartfleet.plans.reports import failure_ranking, failure_ranking_total, temperature_report
