@@ -56,22 +56,32 @@ _END = T.StructType([T.StructField("pid", T.IntegerType()), T.StructField("end",
 
 def step_state(values, s: float) -> float:
     """State after running ``values`` (NaN = missing) from state ``s``."""
-    for x in values:
-        if x == x:
-            s = round((x + s) / 2.0, 3)
+    arr = np.asarray(values, dtype="float64")
+    for x in arr[~np.isnan(arr)].tolist():
+        s = round((x + s) / 2.0, 3)
     return s
 
 
 def fill_values(values, s: float):
-    """Filled values and the final state, from state ``s``."""
-    out = []
-    append = out.append
-    for x in values:
-        if x == x:
-            append(x)
-            s = round((x + s) / 2.0, 3)
-        else:
-            append(s)
+    """Filled values (a float array) and the final state, from state ``s``.
+
+    Only present values move the state, so the sequential loop runs over
+    them alone; each missing value then takes the state left by the last
+    present value before it (or the incoming state), found in one
+    vectorized step.
+    """
+    arr = np.asarray(values, dtype="float64")
+    present = ~np.isnan(arr)
+    states = [s]
+    append = states.append
+    for x in arr[present].tolist():
+        s = round((x + s) / 2.0, 3)
+        append(s)
+    out = arr.copy()
+    missing = ~present
+    if missing.any():
+        last_present = np.cumsum(present)
+        out[missing] = np.asarray(states, dtype="float64")[last_present[missing]]
     return out, s
 
 
@@ -154,7 +164,7 @@ def impute_running(
         segments = 0
         a, b, s = lo, hi, 0.0
         for pdf in batches:
-            vals = pdf[val_name].astype("float64").to_numpy().tolist()
+            vals = pdf[val_name].astype("float64").to_numpy()
             for start, stop, k in _runs(pdf[key_name]):
                 if not seen:
                     seen, first_key, last_key, segments = True, k, k, 1
@@ -165,6 +175,8 @@ def impute_running(
                 chunk = vals[start:stop]
                 if in_first:
                     if not met:
+                        # Python floats: round() on them rounds the exact binary value.
+                        chunk = chunk.tolist()
                         i = 0
                         while i < len(chunk) and a != b:
                             x = chunk[i]
@@ -211,14 +223,13 @@ def impute_running(
         current, s = None, 0.0
         for pdf in batches:
             raw = pdf[val_name].astype("float64")
-            vals = raw.to_numpy().tolist()
-            filled = []
+            vals = raw.to_numpy()
+            filled = np.empty(len(vals), dtype="float64")
             for start, stop, k in _runs(pdf[key_name]):
                 if k != current:
                     s = starts.get(pid, 0.0) if current is None else 0.0
                     current = k
-                part, s = fill_values(vals[start:stop], s)
-                filled.extend(part)
+                filled[start:stop], s = fill_values(vals[start:stop], s)
             pdf[val_name] = pd.Series(filled, index=pdf.index, dtype="float64")
             pdf[flag] = raw.isna().to_numpy()
             yield pdf
@@ -260,7 +271,7 @@ def _exact_ends(staged: DataFrame, pending: dict, key_name: str, val_name: str)
             return
         s = pending[pid]
         for pdf in batches:
-            s = step_state(pdf[val_name].astype("float64").to_numpy().tolist(), s)
+            s = step_state(pdf[val_name].astype("float64").to_numpy(), s)
         yield pd.DataFrame({"pid": [pid], "end": [s]})
 
     rows = staged.select(key_name, val_name).mapInPandas(run, _END).collect()

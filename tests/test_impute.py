@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
+
 
 from smartfleet.operators.impute import fill_values, impute_running
 
@@ -28,7 +30,7 @@ def _df(spark, rows):
 def test_hand_worked_sequence():
     values = [float("nan"), 20.0, 30.0, float("nan"), 25.0, float("nan")]
     filled, s = fill_values(values, 0.0)
-    assert filled == [0.0, 20.0, 30.0, 20.0, 25.0, 22.5]
+    assert filled.tolist() == [0.0, 20.0, 30.0, 20.0, 25.0, 22.5]
     assert s == 22.5
 
 
@@ -89,3 +91,11 @@ def test_keys_spanning_arrow_batches(spark):
     want = brute_force(rows)
     assert len(got) == len(rows)
     assert all(r.temperature == want[(r.k, r.o)] for r in got)
+
+
+def test_rounding_uses_exact_binary_values():
+    # 2.6745 lies just above the tie in binary, so it rounds up; 22.0625 is an exact tie.
+    assert fill_values([5.349], 0.0)[1] == 2.675
+    assert fill_values([44.125], 0.0)[1] == 22.062
+    filled, s = fill_values(np.array([float("nan"), 5.349]), 0.0)
+    assert filled.tolist() == [0.0, 5.349] and s == 2.675
