@@ -32,7 +32,14 @@ def _event_time(fields: Column) -> Column:
 
 
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
-    return lines.withColumn(_F, split_fields(line_col))
+    """Add the split fields of each line, computed once per line.
+
+    The split sits in a one-element ``explode``: Catalyst does not push
+    predicates on generated columns below the generator, so the checks on
+    field count, time and vault read the split array instead of splitting
+    the line again for every field they look at.
+    """
+    return lines.select("*", F.explode(F.array(split_fields(line_col))).alias(_F))
 
 
 def parse_readings(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:

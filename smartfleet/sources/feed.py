@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.schema import FEED_SCHEMA
 from smartfleet.session import ensure_utc
-from smartfleet.sources.tables import stream_path
+from smartfleet.sources.tables import spread, stream_path
 
 
 @dataclass(frozen=True)
@@ -61,7 +61,7 @@ def _raw(spark: SparkSession, source, streaming: bool, max_per_trigger: int | No
         reader = spark.readStream.schema(FEED_SCHEMA)
         reader = reader.option("maxFilesPerTrigger", max_per_trigger or FEED_FILES_PER_TRIGGER)
         return reader.parquet(stream_path(spark, source))
-    return spark.read.parquet(source)
+    return spread(spark.read.parquet(source))
 
 
 def feed_records(

@@ -23,8 +23,9 @@ def shard_of(file_name) -> Column:
 
 
 def strip_cr(line) -> Column:
-    """Remove one trailing carriage return."""
-    return F.regexp_replace(_col(line), "\r$", "")
+    """Remove one trailing carriage return (a plain suffix test, no regular expression)."""
+    c = _col(line)
+    return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
 def body_lines(lines: DataFrame) -> DataFrame:

@@ -39,11 +39,13 @@ def write_lines(lines: DataFrame, path: str, sort_cols: list[str], header: str |
     body = lines.select(F.lit(1).alias("_part"), *sort_cols, "line")
     if header is not None:
         spark = lines.sparkSession
-        head = spark.createDataFrame([(header,)], "line string").select(
-            F.lit(0).alias("_part"), *[F.lit(None).alias(c) for c in sort_cols], "line"
+        head = spark.range(1).select(
+            F.lit(0).alias("_part"), *[F.lit(None).alias(c) for c in sort_cols], F.lit(header).alias("line")
         )
         body = head.unionByName(body, allowMissingColumns=False)
-    body.orderBy("_part", *sort_cols).coalesce(1).select("line").write.mode("overwrite").text(path)
+    # One partition sorted in place: no sampling pass for a global sort.
+    ordered = body.coalesce(1).sortWithinPartitions("_part", *sort_cols)
+    ordered.select("line").write.mode("overwrite").text(path)
 
 
 def write_q1_folders(stats: DataFrame, out_dir: str, days_list) -> list[str]:

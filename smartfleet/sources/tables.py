@@ -27,6 +27,20 @@ def stream_path(spark: SparkSession, path: str) -> str:
     return path
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the cluster has cores.
+
+    Raw lines are parsed with splits and regular expressions, which is the
+    heaviest per-row work of the jobs; a table kept as one large row group is
+    scanned by one task, and all of that work would run there.  Large inputs
+    already arrive as many partitions and pass unchanged.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     ensure_utc(spark)
     return spark.read.parquet(table_path(tables_dir, name))
@@ -39,12 +53,12 @@ def drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def report_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines of the CSV shard files: file_name, line_no, line, modified_at."""
-    return read_table(spark, tables_dir, "report_lines")
+    return spread(read_table(spark, tables_dir, "report_lines"))
 
 
 def feed_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Feed records with the Kafka columns (key, value, partition, offset, ...)."""
-    return read_table(spark, tables_dir, "feed_messages")
+    return spread(read_table(spark, tables_dir, "feed_messages"))
 
 
 def typed_readings(days: DataFrame) -> DataFrame:

@@ -39,11 +39,12 @@ def write_batch_lines(lines: DataFrame, folder: str, batch_id: int, sort_cols: l
     spark = lines.sparkSession
     body = lines.select(F.lit(1).alias("_part"), *sort_cols, "line")
     if header is not None and not earlier_batches(spark, folder, batch_id):
-        head = spark.createDataFrame([(header,)], "line string").select(
-            F.lit(0).alias("_part"), *[F.lit(None).alias(c) for c in sort_cols], "line"
+        head = spark.range(1).select(
+            F.lit(0).alias("_part"), *[F.lit(None).alias(c) for c in sort_cols], F.lit(header).alias("line")
         )
         body = head.unionByName(body)
-    body.orderBy("_part", *sort_cols).coalesce(1).select("line").write.mode("overwrite").text(batch_path(folder, batch_id))
+    ordered = body.coalesce(1).sortWithinPartitions("_part", *sort_cols)
+    ordered.select("line").write.mode("overwrite").text(batch_path(folder, batch_id))
 
 
 def write_batch_table(rows: DataFrame, folder: str, batch_id: int) -> None:
