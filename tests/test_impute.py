@@ -24,6 +24,7 @@ def brute_force(rows):
 
 
 def _df(spark, rows):
+    """Readings made up for the test: (key, order, temperature)."""
     return spark.createDataFrame(rows, "k int, o long, temperature double")
 
 

@@ -18,6 +18,7 @@ def line(fields: int = 39, t="1680307200000", vault="1000", flag="0", temp="25.0
 
 
 def _lines(spark, texts):
+    """Telemetry lines made up for the test, some deliberately malformed."""
     return spark.createDataFrame([(i, s) for i, s in enumerate(texts)], "i int, line string")
 
 
@@ -55,6 +56,7 @@ def test_glued_lines_count_once_as_reading(spark):
 
 
 def test_unpack_keeps_positions_and_skips_empty_pieces(spark):
+    # Feed records made up for the test.
     records = spark.createDataFrame(
         [(0, 0, bytearray(b"a\nb\n")), (0, 1, bytearray(b"")), (0, 2, bytearray(b"c\n\nd")), (1, 0, bytearray("é,x\n".encode()))],
         "partition int, offset long, value binary",

@@ -11,6 +11,7 @@ D = [dt.datetime(2023, 4, d) for d in range(1, 10)]
 
 
 def test_resent_records_within_partition_only(spark):
+    # Feed records made up for the test.
     rows = [(0, 0, b"k", b"v1"), (0, 1, b"k", b"v2"), (0, 2, b"k", b"v1"), (0, 3, b"k", b"v1"), (1, 0, b"k", b"v1"), (0, 4, b"x", b"v1"), (0, 5, b"k", b"")]
     df = spark.createDataFrame([(p, o, bytearray(k), bytearray(v)) for p, o, k, v in rows], "partition int, offset long, key binary, value binary")
     got = sorted(tuple(r) for r in resent_records(df).collect())
@@ -18,6 +19,7 @@ def test_resent_records_within_partition_only(spark):
 
 
 def _days(spark, rows):
+    """Daily reports made up for the test."""
     return spark.createDataFrame(rows, "seq long, shard int, event_time timestamp, serial_number string, temperature double, failure int")
 
 

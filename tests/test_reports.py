@@ -12,7 +12,7 @@ DAY1 = dt.datetime(2023, 4, 1)
 
 
 def _events(spark, rows):
-    """rows of (seq, vault_id, model, serial_number), all failing on 2023-04-01."""
+    """Failure events made up for the test: (seq, vault_id, model, serial_number) on 2023-04-01."""
     return spark.createDataFrame(
         [(s, DAY1, v, m, n) for s, v, m, n in rows],
         "seq long, event_time timestamp, vault_id int, model string, serial_number string",
@@ -45,7 +45,7 @@ def test_total_ranking_never_more_than_ten(spark):
 
 
 def _readings(spark, rows):
-    """rows of (seq, vault_id, temperature) in one shard on 2023-04-01."""
+    """Readings made up for the test: (seq, vault_id, temperature) in one shard on 2023-04-01."""
     return spark.createDataFrame(
         [(0, s, DAY1, v, t) for s, v, t in rows],
         "shard int, seq long, event_time timestamp, vault_id int, temperature double",
@@ -73,6 +73,7 @@ def test_vault_range_bounds(spark):
 
 
 def test_packing_round_trips_and_cuts_at_500(spark):
+    # Shard lines made up for the test, with one blank line.
     lines = [("dc0", "dc0/a.csv", i + 2, f"line {i}") for i in range(700)] + [
         ("dc0", "dc0/b.csv", i + 2, "" if i == 3 else f"b {i}") for i in range(301)
     ] + [("dc1", "dc1/a.csv", 2, "only")]
