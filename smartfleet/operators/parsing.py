@@ -42,17 +42,33 @@ def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return lines.select("*", F.explode(F.array(split_fields(line_col))).alias(_F))
 
 
-def parse_readings(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+def _fail_on_bad_keys(df: DataFrame, enough_fields: Column, keys: list[Column], line_col: str) -> DataFrame:
+    """Stop the job on a line with enough fields but a time or vault that is not an integer."""
+    bad = F.lit(False)
+    for k in keys:
+        bad = bad | k.isNull()
+    message = F.concat(F.lit("malformed telemetry line: "), F.col(line_col).substr(1, 200))
+    return df.where(F.when(enough_fields & bad, F.raise_error(message)).isNull())
+
+
+def parse_readings(lines: DataFrame, keep: list[str], line_col: str = "line", on_malformed: str = "drop") -> DataFrame:
     """Temperature readings: keep columns, event_time, vault_id, temperature.
 
     A reading is a line of at least 38 fields whose time and vault are
     integers; the temperature is null when missing or not a finite number.
+    With ``on_malformed="fail"`` a line with enough fields but a bad time or
+    vault stops the job instead of being dropped.
     """
     f = F.col(_F)
     t = int_token(field(f, FIELD_TIME), "bigint")
     v = int_token(field(f, FIELD_VAULT), "int")
+    split = with_fields(lines, line_col)
+    if on_malformed == "fail":
+        split = _fail_on_bad_keys(split, F.size(f) >= MIN_READING_FIELDS, [t, v], line_col)
+    elif on_malformed != "drop":
+        raise ValueError(f"on_malformed must be 'drop' or 'fail', not {on_malformed!r}")
     return (
-        with_fields(lines, line_col)
+        split
         .where((F.size(f) >= MIN_READING_FIELDS) & t.isNotNull() & v.isNotNull())
         .select(
             *keep,

@@ -54,13 +54,16 @@ def temperature_stats(readings: DataFrame, days: int = 1, offset_days: int = 0)
     )
 
 
-def temperature_stats_all(readings: DataFrame, windows) -> DataFrame:
+def temperature_stats_all(readings: DataFrame, windows, label: str = "end") -> DataFrame:
     """Statistics for several (days, offset) window lengths, tagged ``window_days``.
 
     One pass expands each reading into one row per window length (a narrow
     ``explode`` of a literal array), so the input is read once and a single
-    aggregation serves all lengths.
+    aggregation serves all lengths.  ``ts`` labels each window by its end
+    (default) or, with ``label="start"``, by its start, in epoch ms.
     """
+    if label not in ("end", "start"):
+        raise ValueError(f"label must be 'end' or 'start', not {label!r}")
     spec = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(o).alias("o")) for w, o in windows])
     t = epoch_ms("event_time")
     expanded = readings.select("vault_id", "temperature", t.alias("_t"), F.explode(spec).alias("_win"))
@@ -69,7 +72,7 @@ def temperature_stats_all(readings: DataFrame, windows) -> DataFrame:
     start = (wd - F.pmod(wd, F.col("_win.w"))) + F.col("_win.o")
     labelled = expanded.select(
         F.col("_win.w").cast("int").alias("window_days"),
-        ((start + F.col("_win.w")) * F.lit(86_400_000)).cast("long").alias("ts"),
+        ((start + (F.col("_win.w") if label == "end" else F.lit(0))) * F.lit(86_400_000)).cast("long").alias("ts"),
         "vault_id",
         "temperature",
     )

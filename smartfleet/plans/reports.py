@@ -34,18 +34,19 @@ def temperature_report(
     order: list[str],
     windows=TEMPERATURE_WINDOWS,
     impute: bool = True,
+    label: str = "end",
 ) -> DataFrame:
     """Temperature statistics for each window length, window and vault in range.
 
     With ``impute=False`` missing readings are dropped instead of filled.
     The vault filter runs after imputation, because readings of every vault
-    move the running estimate.
+    move the running estimate.  ``label="start"`` labels windows by their start.
     """
     if impute:
         filled = imputed_readings(readings, key, order)
     else:
         filled = readings.where(F.col("temperature").isNotNull())
-    return temperature_stats_all(in_vault_range(filled), windows).select(*Q1_COLUMNS)
+    return temperature_stats_all(in_vault_range(filled), windows, label).select(*Q1_COLUMNS)
 
 
 def temperature_totals(readings: DataFrame, key: str, order: list[str]) -> DataFrame:

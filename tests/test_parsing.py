@@ -69,3 +69,15 @@ def test_validation_reasons_in_order(spark):
     df = _lines(spark, ["", line(37), line(t="x"), line(flag="1.0"), line(vault=" 1"), line(), line(t="x", flag="")])
     got = {r.i: r.reason for r in validate_lines(df, ["i"]).collect()}
     assert got == {0: "blank", 1: "field_count", 2: "time", 3: "flag", 4: "vault", 5: None, 6: "time"}
+
+
+def test_malformed_keys_can_stop_the_job(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+    from py4j.protocol import Py4JJavaError
+
+    good = _lines(spark, [line(), line(37, t="x")])
+    assert parse_readings(good, ["i"], on_malformed="fail").count() == 1
+    bad = _lines(spark, [line(), line(vault="x")])
+    with pytest.raises((PySparkException, Py4JJavaError)):
+        parse_readings(bad, ["i"], on_malformed="fail").collect()

@@ -83,3 +83,10 @@ def test_packing_round_trips_and_cuts_at_500(spark):
     text = "".join(r.value for r in packed if r.shard == "dc0")
     assert text.split("\n")[:-1] == [l for _, _, _, l in lines[:-1]]
     assert all(r.value.endswith("\n") for r in packed)
+
+
+def test_window_labels_by_start(spark):
+    rows = [(1, 1000, 20.0)]
+    (end,) = temperature_report(_readings(spark, rows), "shard", ["seq"], ((3, 2),)).collect()
+    (start,) = temperature_report(_readings(spark, rows), "shard", ["seq"], ((3, 2),), label="start").collect()
+    assert (start.ts, end.ts) == (1680307200000, 1680566400000)
