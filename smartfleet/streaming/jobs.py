@@ -302,8 +302,15 @@ def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str
 # -- per-batch metrics -------------------------------------------------------
 
 
-def late_rows_runs(spark: SparkSession, feed_source, files_root: str | None, max_per_trigger: int = 1) -> DataFrame:
-    """Run the 1-day reports over a feed folder (and shard files) one file per batch; report late rows."""
+def late_rows_runs(
+    spark: SparkSession, feed_source, files_root: str | None, max_per_trigger: int = 1, max_files: int | None = None
+) -> DataFrame:
+    """Run the 1-day reports over a feed folder (and shard files) in small batches; report late rows.
+
+    ``max_per_trigger`` bounds feed files per micro-batch, ``max_files`` shard
+    files (default: the same).
+    """
+    max_files = max_files or max_per_trigger
     from smartfleet.streaming.metrics import LATE_SCHEMA, as_table, late_rows
 
     rows = []
@@ -313,9 +320,9 @@ def late_rows_runs(spark: SparkSession, feed_source, files_root: str | None, max
     rows += late_rows("q2_1d_feed", run_ranking_stream(feed_failure_stream(spark, feed_source, max_per_trigger), 1, run))
     if files_root:
         run = new_run(spark, "late-q1-files")
-        rows += late_rows("q1_1d_files", stream_q1_files_run(spark, files_root, 1, run, max_per_trigger))
+        rows += late_rows("q1_1d_files", stream_q1_files_run(spark, files_root, 1, run, max_files))
         run = new_run(spark, "late-q2-files")
-        rows += late_rows("q2_1d_files", run_ranking_stream(file_failure_stream(spark, files_root, max_per_trigger), 1, run))
+        rows += late_rows("q2_1d_files", run_ranking_stream(file_failure_stream(spark, files_root, max_files), 1, run))
     return as_table(spark, rows, LATE_SCHEMA)
 
 
