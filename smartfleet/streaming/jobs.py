@@ -70,17 +70,25 @@ def file_stream_lines(spark: SparkSession, root: str, max_files: int | None = No
 # -- temperature report ------------------------------------------------------
 
 
-def run_temperature_stream(lines: DataFrame, key: str, order: list[str], days: int, run: StreamRun, keep: list[str]):
-    """Start and finish one temperature report stream (one window length)."""
+def run_temperature_stream(
+    lines: DataFrame, key: str, order: list[str], days: int, run: StreamRun, keep: list[str], trigger: dict | None = None
+):
+    """Start one temperature report stream (one window length) and wait for it.
+
+    The default trigger processes what is available and stops; pass e.g.
+    ``{"processingTime": "120 seconds"}`` to keep it running.
+    """
     offset = dict(TEMPERATURE_WINDOWS)[days]
     readings = parse_readings(lines, keep)
     stats = stream_temperature(readings, key, order, days, offset, metric=f"q1_{days}d_readings")
-    return run_available(stats, temperature_batch_writer(run, days), run.checkpoint)
+    return run_available(stats, temperature_batch_writer(run, days), run.checkpoint, trigger=trigger)
 
 
-def stream_q1_feed(spark: SparkSession, source, days: int, run: StreamRun, max_per_trigger: int | None = None):
+def stream_q1_feed(
+    spark: SparkSession, source, days: int, run: StreamRun, max_per_trigger: int | None = None, trigger: dict | None = None
+):
     lines = feed_stream_lines(spark, source, max_per_trigger)
-    return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS)
+    return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS, trigger)
 
 
 def stream_q1_files_run(spark: SparkSession, root: str, days: int, run: StreamRun, max_files: int | None = None):
@@ -112,9 +120,12 @@ def stream_q1_23d(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- failure ranking ---------------------------------------------------------
 
 
-def run_ranking_stream(events: DataFrame, days: int, run: StreamRun):
+def run_ranking_stream(events: DataFrame, days: int, run: StreamRun, trigger: dict | None = None):
+    """Start one failure ranking stream (one window length) and wait for it."""
     offset = dict(FAILURE_WINDOWS)[days]
-    return run_available(stream_ranking(events, days, offset), ranking_batch_writer(run, days), run.checkpoint)
+    return run_available(
+        stream_ranking(events, days, offset), ranking_batch_writer(run, days), run.checkpoint, trigger=trigger
+    )
 
 
 def feed_failure_stream(spark: SparkSession, source, max_per_trigger: int | None = None) -> DataFrame:
@@ -351,13 +362,24 @@ def stage_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- report job and draining -------------------------------------------------
 
 
-def run_report_streams(spark: SparkSession, source, query: int = 0, out_dir: str | None = None, max_per_trigger: int | None = None) -> dict:
+def run_report_streams(
+    spark: SparkSession,
+    source,
+    query: int = 0,
+    out_dir: str | None = None,
+    max_per_trigger: int | None = None,
+    trigger: dict | None = None,
+) -> dict:
     """Run the temperature report (1), the ranking (2) or both (0) as streams over the feed.
 
     One streaming query per report and window length, each with its own
     checkpoint: the two reports advance their watermarks on different rows
     (every reading against failures only), so they cannot share one.
-    Returns the run folders by (query, window_days).
+    Running it again with the same ``out_dir`` resumes from the checkpoints.
+    With the default trigger each query processes the available input and
+    stops; with a ``{"processingTime": ...}`` trigger all queries are started
+    and left running.  Returns the runs (folders and query) by
+    (query, window_days).
     """
     if query not in (0, 1, 2):
         raise ValueError(f"query must be 0, 1 or 2, not {query!r}")
@@ -366,12 +388,12 @@ def run_report_streams(spark: SparkSession, source, query: int = 0, out_dir: str
     if query in (0, 1):
         for days, _ in TEMPERATURE_WINDOWS:
             run = new_run(spark, f"q1-{days}d", f"{out}/q1-{days}d")
-            stream_q1_feed(spark, source, days, run, max_per_trigger)
+            run.query = stream_q1_feed(spark, source, days, run, max_per_trigger, trigger)
             runs[(1, days)] = run
     if query in (0, 2):
         for days, _ in FAILURE_WINDOWS:
             run = new_run(spark, f"q2-{days}d", f"{out}/q2-{days}d")
-            run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run)
+            run.query = run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run, trigger)
             runs[(2, days)] = run
     return runs
 

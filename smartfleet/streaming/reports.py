@@ -121,11 +121,12 @@ def ranking_to_rows(rows: DataFrame) -> DataFrame:
 
 @dataclass
 class StreamRun:
-    """Folders of one streaming report: output, typed copy and checkpoint."""
+    """Folders of one streaming report (output, typed copy, checkpoint) and its query."""
 
     out: str
     typed: str
     checkpoint: str
+    query: object = None
 
 
 def temperature_batch_writer(run: StreamRun, days: int):
@@ -167,11 +168,17 @@ def ranking_batch_writer(run: StreamRun, days: int):
 
 
 def run_available(df: DataFrame, writer, checkpoint: str, name: str | None = None, trigger: dict | None = None):
-    """Run a streaming report in append mode until the available input is processed."""
+    """Run a streaming report in append mode.
+
+    With the default ``availableNow`` trigger (or ``once``) the query processes
+    the available input and is awaited; with a processing-time trigger it is
+    returned running.
+    """
+    trigger = trigger or {"availableNow": True}
     q = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         q = q.queryName(name)
-    q = q.trigger(**(trigger or {"availableNow": True}))
-    query = q.start()
-    query.awaitTermination()
+    query = q.trigger(**trigger).start()
+    if trigger.get("availableNow") or trigger.get("once"):
+        query.awaitTermination()
     return query

@@ -113,3 +113,19 @@ def test_approximate_queries_stay_within_bounds(spark, data_root):
             target = -(-q * n // 1)
             ranks = [i + 1 for i, x in enumerate(values) if x == v]
             assert ranks and min(abs(k - target) for k in ranks) <= 0.01 * n + 1e-9
+
+
+def test_processing_time_streams_are_left_running(spark, data_root):
+    tables = f"{data_root}/sf0.01"
+    folder = tempfile.mkdtemp(prefix="feed-")
+    spark.read.parquet(f"{tables}/feed_messages.parquet").coalesce(1).write.mode("append").parquet(folder)
+    runs = jobs.run_report_streams(spark, folder, 2, trigger={"processingTime": "1 second"})
+    try:
+        for run in runs.values():
+            assert run.query.isActive
+            run.query.processAllAvailable()
+        rows = jobs.read_batches(spark, runs[(2, 1)].typed, jobs.Q2_SCHEMA).count()
+        assert rows > 0
+    finally:
+        for run in runs.values():
+            run.query.stop()
