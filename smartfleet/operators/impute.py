@@ -147,12 +147,12 @@ def impute_running(
         .sortWithinPartitions(F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order])
         .persist(StorageLevel.DISK_ONLY)
     )
-    # Persisted first so that writing the checkpoint reads the sorted rows
-    # instead of sorting them again; the checkpoint then fixes the partitions
-    # both passes see and cuts the lineage.
-    staged = sorted_rows.checkpoint(eager=True)
-    sorted_rows.unpersist()
+    # The checkpoint fixes the partitions both passes see and cuts the
+    # lineage.  It is written right after the first job over the rows (the
+    # bounds), from the persisted copy, so the rows are sorted only once.
+    staged = sorted_rows.checkpoint(eager=False)
     bounds = staged.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
+    sorted_rows.unpersist()
     lo, hi = state_bounds(bounds["lo"], bounds["hi"])
     key_name, val_name = cols[key_pos], cols[val_pos]
 
