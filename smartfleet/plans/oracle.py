@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) stating the result of the queries that SQL can state.
+"""DuckDB SQL stating the expected result of the queries that SQL can state.
 
 Each ``sql/*.sql`` file is one query over views named after the tables
 (``drive_days``, ``report_lines``, ``feed_messages``); tests run it next to
@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from importlib import resources
 
-# Query name -> file under sql/ holding its reference SQL.
+# Query name -> file under sql/ holding the SQL that states its result.
 ORACLE_FILES = {
     "temperature_stats": "daily_vault_temperature_without_imputation.sql",
     "impute_temperature": "shard_imputed_readings.sql",

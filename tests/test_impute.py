@@ -11,7 +11,7 @@ from smartfleet.operators.impute import fill_values, impute_running
 
 
 def brute_force(rows):
-    """Sequential reference: rows of (key, order, value); returns {(key, order): filled}."""
+    """Sequential brute force: rows of (key, order, value); returns {(key, order): filled}."""
     out, states = {}, {}
     for key, order, x in sorted(rows, key=lambda r: (r[0], r[1])):
         s = states.get(key, 0.0)
