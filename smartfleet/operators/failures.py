@@ -31,24 +31,41 @@ def failure_counts(events: DataFrame, keys: list[str]) -> DataFrame:
     return events.groupBy(*keys).agg(F.count(F.lit(1)).alias("failures"))
 
 
+def group_disks(events) -> Column:
+    """Failure events (model, o, serial) of one group as disks by model.
+
+    Events are sorted by (model, arrival order): a null model first, models
+    in code-point order, serials in arrival order with repeats kept.  Each
+    distinct model then takes its serials.  The models of one vault are few,
+    so the per-model filter is cheap.
+    """
+    ordered = F.array_sort(events)
+    models = F.array_distinct(F.transform(ordered, lambda e: e["model"]))
+    return F.transform(
+        models,
+        lambda m: F.struct(
+            m.alias("model"),
+            F.transform(F.filter(ordered, lambda e: e["model"].eqNullSafe(m)), lambda e: e["serial"]).alias("serials"),
+        ),
+    )
+
+
+def event_entry() -> Column:
+    return F.struct("model", F.col("seq").alias("o"), F.col("serial_number").alias("serial"))
+
+
 def disks_by_model(events: DataFrame, keys: list[str]) -> DataFrame:
     """Per group: failures and ``disks``, one entry per model with its serials.
 
-    Models come in code-point order with a null model first; serials follow
-    arrival order, repeats kept.  Two aggregations: first per (keys, model)
-    -- which splits a hot vault across its models -- then per keys over the
-    few model entries.  ``collect_list`` merges partial buffers, so both run
-    map-side first.
+    One aggregation collects each group's events (``collect_list`` merges
+    partial buffers, so it starts map-side); the disks are then built from
+    the group's list with array functions, without a second shuffle.
     """
-    per_model = events.groupBy(*keys, "model").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.sort_array(F.collect_list(F.struct(F.col("seq").alias("o"), F.col("serial_number").alias("s")))).alias("_l"),
-    )
-    entry = F.struct(F.col("model"), F.transform("_l", lambda e: e["s"]).alias("serials"))
-    return per_model.groupBy(*keys).agg(
-        F.sum("_n").cast("long").alias("failures"),
-        F.sort_array(F.collect_list(entry)).alias("disks"),
+    per_group = events.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("failures"),
+        F.collect_list(event_entry()).alias("_ev"),
     )
+    return per_group.select(*keys, "failures", group_disks(F.col("_ev")).alias("disks"))
 
 
 def rank_column(partition_by: list[str]) -> Column:

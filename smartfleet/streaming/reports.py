@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import round3
+from smartfleet.operators.failures import event_entry, group_disks
 from smartfleet.operators.stats import exact_mean
 from smartfleet.functions.text import q1_line, q2_line
 from smartfleet.schema import TEMPERATURE_HEADER, TOP_K, VAULT_HI, VAULT_LO
@@ -67,25 +68,12 @@ def stream_temperature(
     )
 
 
-def _disks(events: Column) -> Column:
-    """Group a vault's (model, order, serial) events into models with serials in order."""
-    ordered = F.array_sort(events)
-    models = F.array_distinct(F.transform(ordered, lambda e: e["model"]))
-    return F.transform(
-        models,
-        lambda m: F.struct(
-            m.alias("model"),
-            F.transform(F.filter(ordered, lambda e: e["model"].eqNullSafe(m)), lambda e: e["serial"]).alias("serials"),
-        ),
-    )
-
-
 def stream_ranking(events: DataFrame, days: int, offset_days: int, k: int = TOP_K, delay: str = WATERMARK) -> DataFrame:
     """Streaming top-k vaults per closed window: ts, ranking (array in rank order)."""
     watermarked = events.withWatermark("event_time", delay)
     per_vault = watermarked.groupBy(day_window(days, offset_days).alias("window"), "vault_id").agg(
         F.count(F.lit(1)).alias("failures"),
-        F.collect_list(F.struct("model", F.col("seq").alias("o"), F.col("serial_number").alias("serial"))).alias("_ev"),
+        F.collect_list(event_entry()).alias("_ev"),
     )
     entries = per_vault.select(
         "window",
@@ -93,7 +81,7 @@ def stream_ranking(events: DataFrame, days: int, offset_days: int, k: int = TOP_
             (-F.col("failures")).alias("neg"),
             "vault_id",
             "failures",
-            _disks(F.col("_ev")).alias("disks"),
+            group_disks(F.col("_ev")).alias("disks"),
         ).alias("e"),
     )
     per_window = entries.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("e")), 1, k).alias("top"))
