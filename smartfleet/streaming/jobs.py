@@ -296,6 +296,9 @@ def stream_running_ranking(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- latest state ------------------------------------------------------------
 
+# Files of typed reports merged per micro-batch when a backlog is read.
+REPORT_FILES_PER_TRIGGER = 256
+
 
 def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each disk's latest report, merged into a state table batch by batch as reports arrive."""
@@ -305,7 +308,11 @@ def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str
     out = out_dir or work_dir(spark, "latest-state")
     source = table_path(tables_dir, "drive_days")
     schema = drive_days(spark, tables_dir).schema
-    reports = spark.readStream.schema(schema).parquet(stream_path(spark, source))
+    reports = (
+        spark.readStream.schema(schema)
+        .option("maxFilesPerTrigger", REPORT_FILES_PER_TRIGGER)
+        .parquet(stream_path(spark, source))
+    )
     upsert_stream(reports, f"{out}/state", f"{out}/checkpoint")
     return latest_state(spark, f"{out}/state")
 
