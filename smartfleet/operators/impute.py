@@ -137,16 +137,15 @@ def impute_running(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols = df.columns
     key_pos = cols.index(key)
     val_pos = cols.index(value)
-    sorted_rows = (
-        df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
-        .repartitionByRange(n, F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order])
-        .sortWithinPartitions(F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order])
-        .persist(StorageLevel.DISK_ONLY)
-    )
+    sort_cols = [F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order]]
+    cleaned = df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
+    # Without an explicit count the cluster's shuffle settings (and adaptive
+    # execution, which only merges neighbouring ranges) size the partitions.
+    ranged = cleaned.repartitionByRange(partitions, *sort_cols) if partitions else cleaned.repartitionByRange(*sort_cols)
+    sorted_rows = ranged.sortWithinPartitions(*sort_cols).persist(StorageLevel.DISK_ONLY)
     # The checkpoint fixes the partitions both passes see and cuts the
     # lineage.  It is written right after the first job over the rows (the
     # bounds), from the persisted copy, so the rows are sorted only once.
