@@ -137,14 +137,15 @@ def impute_running(
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    cols = df.columns
-    key_pos = cols.index(key)
-    val_pos = cols.index(value)
+    key_name, val_name = key, value
     sort_cols = [F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order]]
     cleaned = df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
     # Without an explicit count the cluster's shuffle settings (and adaptive
     # execution, which only merges neighbouring ranges) size the partitions.
-    ranged = cleaned.repartitionByRange(partitions, *sort_cols) if partitions else cleaned.repartitionByRange(*sort_cols)
+    if partitions:
+        ranged = cleaned.repartitionByRange(partitions, *sort_cols)
+    else:
+        ranged = cleaned.repartitionByRange(*sort_cols)
     sorted_rows = ranged.sortWithinPartitions(*sort_cols).persist(StorageLevel.DISK_ONLY)
     # The checkpoint fixes the partitions both passes see and cuts the
     # lineage.  It is written right after the first job over the rows (the
@@ -153,7 +154,6 @@ def impute_running(
     bounds = staged.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     sorted_rows.unpersist()
     lo, hi = state_bounds(bounds["lo"], bounds["hi"])
-    key_name, val_name = cols[key_pos], cols[val_pos]
 
     def summarize(batches):
         # One pass over the partition's Arrow batches; memory stays at one batch.
