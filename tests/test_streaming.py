@@ -117,3 +117,27 @@ def test_feed_streams_equal_batch_on_closed_windows(spark, data_root):
         batch2 = _closed(batch_feed.q2_report(spark, tables, days), mf).collect()
         norm = lambda rows: sorted((r.ts, r.rank, r.vault_id, r.failures, str(r.disks)) for r in rows)
         assert norm(stream2) == norm(batch2)
+
+
+def test_row_streams_equal_their_batch_forms(spark, data_root):
+    from smartfleet.plans.feed import feed_failures, feed_source, parse_feed_events
+    from smartfleet.plans.reports import failure_ranking_total
+    from smartfleet.sources.feed import feed_records
+
+    tables = f"{data_root}/sf0.01"
+    key = lambda df: sorted(tuple(str(v) for v in r) for r in df.collect())
+
+    alerts = jobs.stream_failure_events(spark, tables)
+    want = parse_feed_events(spark, tables).where("failure").drop("failure")
+    assert key(alerts.select(*want.columns)) == key(want)
+
+    ingested = jobs.stream_ingest_reports(spark, tables)
+    assert ingested.count() == parse_feed_events(spark, tables).count()
+
+    imputed = jobs.stream_impute_readings(spark, tables)
+    want = batch_feed.impute_feed_temperature(spark, tables)
+    assert key(imputed.select(*want.columns)) == key(want)
+
+    running = jobs.stream_running_ranking(spark, tables)
+    total = failure_ranking_total(feed_failures(feed_records(spark, feed_source(tables))))
+    assert key(running.select(*total.columns)) == key(total)
