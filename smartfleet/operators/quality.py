@@ -78,15 +78,26 @@ def arrival_lag(days: DataFrame, chunk_seq: int = 1_000_000) -> DataFrame:
     """
     distinct = days.groupBy("shard", "seq").agg(
         F.max(F.unix_millis("event_time")).alias("t"), F.count(F.lit(1)).alias("copies")
-    ).withColumn("chunk", F.floor(F.col("seq") / chunk_seq))
-    chunk_max = distinct.groupBy("shard", "chunk").agg(F.max("t").alias("cmax"))
-    earlier = Window.partitionBy("shard").orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
-    carry = chunk_max.select("shard", "chunk", F.max("cmax").over(earlier).alias("carry"))
-    within = Window.partitionBy("shard", "chunk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    local = distinct.withColumn("local", F.max("t").over(within))
-    prior = local.join(carry, ["shard", "chunk"]).select(
-        "shard", "t", "copies", F.greatest("local", "carry").alias("prior_max")
     )
+    prior = prior_max_time(distinct, ["shard"], chunk_seq)
     lag = F.floor((F.col("prior_max") - F.col("t")) / F.lit(DAY_MS))
     lag_days = F.when(F.col("prior_max").isNull() | (lag < 0), F.lit(0)).otherwise(lag).cast("int")
     return prior.groupBy("shard", lag_days.alias("lag_days")).agg(F.sum("copies").cast("long").alias("rows"))
+
+
+def prior_max_time(rows: DataFrame, partition_by: list[str], chunk_seq: int = 1_000_000) -> DataFrame:
+    """Largest event time (epoch ms) among rows with a smaller ``seq`` in the same group.
+
+    Input: ``partition_by`` columns, seq, t (epoch ms), copies (rows sharing the
+    seq).  The running maximum is computed per chunk of ``chunk_seq`` seq values
+    with a carry from all earlier chunks (one small row per chunk), so no
+    window spans a whole group.  Output adds ``prior_max`` (null when none).
+    """
+    chunked = rows.withColumn("chunk", F.floor(F.col("seq") / chunk_seq))
+    keys = [*partition_by, "chunk"]
+    chunk_max = chunked.groupBy(*keys).agg(F.max("t").alias("cmax"))
+    earlier = Window.partitionBy(*partition_by).orderBy("chunk").rowsBetween(Window.unboundedPreceding, -1)
+    carry = chunk_max.select(*keys, F.max("cmax").over(earlier).alias("carry"))
+    within = Window.partitionBy(*keys).orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    local = chunked.withColumn("local", F.max("t").over(within))
+    return local.join(carry, keys).withColumn("prior_max", F.greatest("local", "carry")).drop("local", "carry", "chunk")

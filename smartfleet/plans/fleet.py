@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from smartfleet.functions.columns import present_temperature
 from smartfleet.operators.failures import windowed
 from smartfleet.operators.parsing import parse_readings
-from smartfleet.operators.quality import arrival_lag, first_delivered, repeated_reports, resent_records
+from smartfleet.operators.quality import arrival_lag, first_delivered, prior_max_time, repeated_reports, resent_records
 from smartfleet.operators.stats import with_window
-from smartfleet.schema import FAILURE_WINDOWS, PROFILED_COLUMNS
+from smartfleet.schema import DAY_MS, FAILURE_WINDOWS, PROFILED_COLUMNS, TEMPERATURE_WINDOWS
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
 from smartfleet.sources.tables import drive_days, table_path
@@ -221,3 +221,34 @@ def feed_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
             "last_sent",
         )
     )
+
+
+def watermark_losses(spark: SparkSession, tables_dir: str, delay_days: int = 1) -> DataFrame:
+    """Readings per vault and window length that a watermark would drop, given delivery order.
+
+    ``seq`` is the global delivery order.  A streaming report whose watermark
+    trails the largest event time seen by ``delay_days`` drops a reading when
+    the rows delivered before it have already moved the watermark to its
+    window's end.  This takes the finest micro-batching (the watermark moves
+    after every row), so it counts the most rows such a stream can lose;
+    coarser batches lose fewer.  Readings of every vault move the watermark.
+    Output: window_days, vault_id, readings, lost, lost_share.
+    """
+    days = drive_days(spark, tables_dir).where(F.col("vault_id").isNotNull())
+    per_seq = days.groupBy("seq", "vault_id").agg(
+        F.max(F.unix_millis("event_time")).alias("t"), F.count(F.lit(1)).alias("copies")
+    )
+    prior = prior_max_time(per_seq.withColumn("_all", F.lit(0)), ["_all"]).drop("_all")
+    spec = F.array(*[F.struct(F.lit(w).alias("w"), F.lit(o).alias("o")) for w, o in TEMPERATURE_WINDOWS])
+    tagged = prior.select("vault_id", "t", "copies", "prior_max", F.explode(spec).alias("_win"))
+    day = ((F.col("t") - F.pmod("t", F.lit(DAY_MS))) / F.lit(DAY_MS)).cast("long") - F.col("_win.o")
+    end = ((day - F.pmod(day, F.col("_win.w"))) + F.col("_win.o") + F.col("_win.w")) * F.lit(DAY_MS)
+    lost = F.col("prior_max").isNotNull() & (F.col("prior_max") - F.lit(delay_days * DAY_MS) >= end)
+    return (
+        tagged.groupBy(F.col("_win.w").cast("int").alias("window_days"), "vault_id")
+        .agg(
+            F.sum("copies").cast("long").alias("readings"),
+            F.sum(F.when(lost, F.col("copies")).otherwise(0)).cast("long").alias("lost"),
+        )
+        .withColumn("lost_share", F.col("lost") / F.col("readings"))
+    )

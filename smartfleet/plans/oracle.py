@@ -34,6 +34,7 @@ ORACLE_FILES = {
     "model_temperature_profile": "model_temperature_summary.sql",
     "arrival_lateness": "shard_arrival_lag.sql",
     "counter_profile": "model_counter_profile.sql",
+    "watermark_losses": "watermark_losses_by_vault.sql",
     "read_feed": "feed_record_text.sql",
     "unpack_messages": "feed_lines.sql",
     "parse_readings": "feed_readings.sql",
