@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import present_temperature
@@ -252,3 +252,16 @@ def watermark_losses(spark: SparkSession, tables_dir: str, delay_days: int = 1)
         )
         .withColumn("lost_share", F.col("lost") / F.col("readings"))
     )
+
+
+def distinct_disk_ranking(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Top-k vaults per window by distinct failed disks, a disk failing twice counted once.
+
+    The failure ranking counts failure rows, so a disk that reports its
+    failure on two days weighs twice; this ranking counts disks.  Ranked by
+    failed_disks descending, then vault_id; windows as in the failure ranking.
+    """
+    per_vault = distinct_failed_disks(spark, tables_dir)
+    w = Window.partitionBy("window_days", "ts").orderBy(F.col("failed_disks").desc(), F.col("vault_id").asc())
+    ranked = per_vault.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
+    return ranked.select("window_days", "ts", "rank", "vault_id", "failed_disks", "failure_events")

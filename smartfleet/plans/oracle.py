@@ -35,6 +35,7 @@ ORACLE_FILES = {
     "arrival_lateness": "shard_arrival_lag.sql",
     "counter_profile": "model_counter_profile.sql",
     "watermark_losses": "watermark_losses_by_vault.sql",
+    "distinct_disk_ranking": "distinct_disk_rankings_by_window.sql",
     "read_feed": "feed_record_text.sql",
     "unpack_messages": "feed_lines.sql",
     "parse_readings": "feed_readings.sql",
