@@ -430,3 +430,43 @@ def drain_feed(spark: SparkSession, folder: str, last_event_ms: int, vault_id: i
     ).select("key", "value", "topic", "partition", "offset", F.current_timestamp().alias("timestamp"), "timestampType")
     record.coalesce(1).write.mode("append").parquet(folder)
     return flush_ms
+
+
+# -- running temperature totals ----------------------------------------------
+
+
+def running_totals_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
+    """Keep temperature statistics per vault 1000-1020 since the start of the feed.
+
+    Readings are imputed per feed partition (state in the checkpoint); the
+    per-vault aggregation runs in complete mode, so each micro-batch sees the
+    whole table (one row per vault) and rewrites it.  No watermark: every
+    reading counts, whatever its date.
+    """
+    from smartfleet.operators.stats import in_vault_range, stats_columns
+
+    readings = parse_readings(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
+    filled = impute_stream(readings.select(*LINE_KEYS, "event_time", "vault_id", "temperature"), "partition", FEED_ORDER)
+    totals = in_vault_range(filled).groupBy("vault_id").agg(*stats_columns())
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
+
+    q = (
+        totals.writeStream.outputMode("complete")
+        .option("checkpointLocation", checkpoint)
+        .foreachBatch(write)
+        .trigger(availableNow=True)
+        .start()
+    )
+    q.awaitTermination()
+    return q
+
+
+def stream_q1_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imputed temperature statistics per vault since the start of the feed, after the stream drains."""
+    out = work_dir(spark, "stream-running-totals")
+    running_totals_run(spark, table_path(tables_dir, "feed_messages"), f"{out}/totals", f"{out}/checkpoint")
+    latest = spark.read.parquet(f"{out}/totals")
+    last = latest.agg(F.max("batch")).first()[0]
+    return latest.where(F.col("batch") == last).drop("batch")

@@ -141,3 +141,14 @@ def test_row_streams_equal_their_batch_forms(spark, data_root):
     running = jobs.stream_running_ranking(spark, tables)
     total = failure_ranking_total(feed_failures(feed_records(spark, feed_source(tables))))
     assert key(running.select(*total.columns)) == key(total)
+
+
+def test_running_temperature_totals_equal_batch(spark, data_root):
+    from smartfleet.plans.feed import ORDER, feed_readings, feed_source
+    from smartfleet.plans.reports import temperature_totals
+    from smartfleet.sources.feed import feed_records
+
+    tables = f"{data_root}/sf0.01"
+    got = jobs.stream_q1_running_totals(spark, tables)
+    want = temperature_totals(feed_readings(feed_records(spark, feed_source(tables))), "partition", ORDER)
+    assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
