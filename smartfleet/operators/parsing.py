@@ -27,10 +27,6 @@ from smartfleet.schema import (
 _F = "_fields"
 
 
-def _event_time(fields: Column) -> Column:
-    return F.timestamp_millis(int_token(field(fields, FIELD_TIME), "bigint"))
-
-
 def with_fields(lines: DataFrame, line_col: str = "line") -> DataFrame:
     """Add the split fields of each line, computed once per line.
 
