@@ -18,7 +18,8 @@ from smartfleet.schema import DISKS_TYPE, FAILURE_WINDOWS, TEMPERATURE_WINDOWS,
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
 from smartfleet.sources.shard_files import body_lines, stream_shard_files
-from smartfleet.sources.tables import table_path
+from smartfleet.operators.stats import in_vault_range, stats_columns
+from smartfleet.sources.tables import drive_days, stream_path, table_path
 from smartfleet.streaming.impute_state import impute_stream
 from smartfleet.streaming.reports import (
     StreamRun,
@@ -28,7 +29,9 @@ from smartfleet.streaming.reports import (
     stream_temperature,
     temperature_batch_writer,
 )
+from smartfleet.streaming.metrics import LATE_SCHEMA, THROUGHPUT_SCHEMA, as_table, late_rows, stage_rows
 from smartfleet.streaming.sinks import read_batches
+from smartfleet.streaming.upsert import latest_state, upsert_stream
 
 LINE_KEYS = ["partition", "offset", "line_index"]
 FEED_ORDER = ["offset", "line_index"]
@@ -302,9 +305,6 @@ REPORT_FILES_PER_TRIGGER = 256
 
 def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each disk's latest report, merged into a state table batch by batch as reports arrive."""
-    from smartfleet.sources.tables import drive_days, stream_path
-    from smartfleet.streaming.upsert import latest_state, upsert_stream
-
     out = out_dir or work_dir(spark, "latest-state")
     source = table_path(tables_dir, "drive_days")
     schema = drive_days(spark, tables_dir).schema
@@ -329,8 +329,6 @@ def late_rows_runs(
     files (default: the same).
     """
     max_files = max_files or max_per_trigger
-    from smartfleet.streaming.metrics import LATE_SCHEMA, as_table, late_rows
-
     rows = []
     run = new_run(spark, "late-q1-feed")
     rows += late_rows("q1_1d_feed", stream_q1_feed(spark, feed_source, 1, run, max_per_trigger))
@@ -346,8 +344,6 @@ def late_rows_runs(
 
 def stage_throughput_runs(spark: SparkSession, feed_source, max_per_trigger: int | None = None) -> DataFrame:
     """Run the six feed reports as streams and report rows and rows per second per stage and batch."""
-    from smartfleet.streaming.metrics import THROUGHPUT_SCHEMA, as_table, stage_rows
-
     rows = []
     for days, _ in TEMPERATURE_WINDOWS:
         run = new_run(spark, f"throughput-q1-{days}d")
@@ -443,8 +439,6 @@ def running_totals_run(spark: SparkSession, source, table: str, checkpoint: str,
     whole table (one row per vault) and rewrites it.  No watermark: every
     reading counts, whatever its date.
     """
-    from smartfleet.operators.stats import in_vault_range, stats_columns
-
     readings = parse_readings(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
     filled = impute_stream(readings.select(*LINE_KEYS, "event_time", "vault_id", "temperature"), "partition", FEED_ORDER)
     totals = in_vault_range(filled).groupBy("vault_id").agg(*stats_columns())
