@@ -129,3 +129,21 @@ def test_processing_time_streams_are_left_running(spark, data_root):
     finally:
         for run in runs.values():
             run.query.stop()
+
+
+def test_replay_gives_back_every_shard_line_in_order(spark, data_root):
+    tables = f"{data_root}/odd"
+    body = body_lines(report_lines(spark, tables))
+    packed = pack_messages(body).collect()
+    want = {}
+    for r in body.orderBy("shard", "file_name", "line_no").collect():
+        want.setdefault(r.shard, []).append(r.line)
+    got = {}
+    for r in sorted(packed, key=lambda r: (r.shard, r.batch)):
+        got.setdefault(r.shard, []).append(r.value)
+    assert set(got) == set(want)
+    for shard, values in got.items():
+        assert "".join(values).split("\n")[:-1] == want[shard]
+        batches = [r for r in packed if r.shard == shard]
+        assert sorted(r.batch for r in batches) == list(range(len(batches)))
+        assert all(r.lines == 500 for r in batches if r.batch < len(batches) - 1)
