@@ -156,3 +156,31 @@ def validate_lines(lines: DataFrame, keep: list[str], line_col: str = "line") ->
         .when(int_token(field(f, FIELD_VAULT), "int").isNull(), F.lit("vault"))
     )
     return with_fields(lines, line_col).select(*keep, line_col, reason.alias("reason"))
+
+
+def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """Readings with the failure-event columns beside them, from one split of each line.
+
+    Every failure event (39 fields, integer time, flag and vault, flag 1) is
+    also a reading (at least 38 fields, integer time and vault), so one pass
+    serves both reports: rows are the readings; ``is_failure`` marks failure
+    events, whose serial_number and model are kept (null elsewhere).
+    """
+    f = F.col(_F)
+    t = int_token(field(f, FIELD_TIME), "bigint")
+    v = int_token(field(f, FIELD_VAULT), "int")
+    flag = int_token(field(f, FIELD_FAILURE), "int")
+    failed = (F.size(f) == TELEMETRY_FIELDS) & F.coalesce(flag == 1, F.lit(False))
+    return (
+        with_fields(lines, line_col)
+        .where((F.size(f) >= MIN_READING_FIELDS) & t.isNotNull() & v.isNotNull())
+        .select(
+            *keep,
+            F.timestamp_millis(t).alias("event_time"),
+            v.alias("vault_id"),
+            decimal_number(field(f, FIELD_TEMPERATURE)).alias("temperature"),
+            failed.alias("is_failure"),
+            F.when(failed, field(f, FIELD_SERIAL)).alias("serial_number"),
+            F.when(failed, field(f, FIELD_MODEL)).alias("model"),
+        )
+    )

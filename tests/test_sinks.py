@@ -147,3 +147,11 @@ def test_replay_gives_back_every_shard_line_in_order(spark, data_root):
         batches = [r for r in packed if r.shard == shard]
         assert sorted(r.batch for r in batches) == list(range(len(batches)))
         assert all(r.lines == 500 for r in batches if r.batch < len(batches) - 1)
+
+
+def test_report_job_with_both_reports_equals_each_alone(spark, data_root):
+    tables = f"{data_root}/odd"
+    key = lambda df: sorted(tuple(r) for r in df.collect())
+    both = key(feed.report_job(spark, tables, 0))
+    alone = key(feed.report_job(spark, tables, 1)) + key(feed.report_job(spark, tables, 2))
+    assert both == sorted(alone)
