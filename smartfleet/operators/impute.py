@@ -108,6 +108,24 @@ def state_bounds(vmin, vmax) -> tuple[float, float]:
     return lo, hi
 
 
+PARTITION_BYTES = 128 << 20
+
+
+def range_partitions(df: DataFrame) -> int:
+    """Partitions for the sorted rows: about 128 MB each by the optimizer's size estimate.
+
+    At least one per core.  The sorted rows are persisted and checkpointed,
+    and adaptive execution does not re-partition a cached plan, so the count
+    is chosen here rather than left to the session's shuffle default.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    try:
+        size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return cores
+    return max(cores, -(-size // PARTITION_BYTES))
+
+
 def _runs(keys: pd.Series):
     """(start, stop, key text) of the runs of equal keys in one sorted batch."""
     n = len(keys)
@@ -140,12 +158,7 @@ def impute_running(
     key_name, val_name = key, value
     sort_cols = [F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order]]
     cleaned = df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
-    # Without an explicit count the cluster's shuffle settings (and adaptive
-    # execution, which only merges neighbouring ranges) size the partitions.
-    if partitions:
-        ranged = cleaned.repartitionByRange(partitions, *sort_cols)
-    else:
-        ranged = cleaned.repartitionByRange(*sort_cols)
+    ranged = cleaned.repartitionByRange(partitions or range_partitions(cleaned), *sort_cols)
     sorted_rows = ranged.sortWithinPartitions(*sort_cols).persist(StorageLevel.DISK_ONLY)
     # The checkpoint fixes the partitions both passes see and cuts the
     # lineage.  It is written right after the first job over the rows (the

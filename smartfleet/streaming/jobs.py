@@ -31,6 +31,7 @@ from smartfleet.streaming.reports import (
 )
 from smartfleet.streaming.metrics import LATE_SCHEMA, THROUGHPUT_SCHEMA, as_table, late_rows, stage_rows
 from smartfleet.streaming.sinks import read_batches
+from smartfleet.streaming.start import start
 from smartfleet.streaming.upsert import latest_state, upsert_stream
 
 LINE_KEYS = ["partition", "offset", "line_index"]
@@ -62,8 +63,12 @@ def new_run(spark: SparkSession, name: str, out_dir: str | None = None) -> Strea
     return StreamRun(out=out, typed=f"{out}/typed", checkpoint=f"{out}/checkpoint")
 
 
-def feed_stream_lines(spark: SparkSession, source, max_per_trigger: int | None = None) -> DataFrame:
-    return unpack_messages(feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger))
+def feed_stream_lines(
+    spark: SparkSession, source, max_per_trigger: int | None = None, metric: str | None = None
+) -> DataFrame:
+    """Lines of the feed as a stream; with ``metric``, the lines of each micro-batch are counted."""
+    lines = unpack_messages(feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger))
+    return lines.observe(metric, F.count(F.lit(1)).alias("rows")) if metric else lines
 
 
 def file_stream_lines(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
@@ -90,7 +95,7 @@ def run_temperature_stream(
 def stream_q1_feed(
     spark: SparkSession, source, days: int, run: StreamRun, max_per_trigger: int | None = None, trigger: dict | None = None
 ):
-    lines = feed_stream_lines(spark, source, max_per_trigger)
+    lines = feed_stream_lines(spark, source, max_per_trigger, metric=f"q1_{days}d_lines")
     return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS, trigger)
 
 
@@ -131,8 +136,10 @@ def run_ranking_stream(events: DataFrame, days: int, run: StreamRun, trigger: di
     )
 
 
-def feed_failure_stream(spark: SparkSession, source, max_per_trigger: int | None = None) -> DataFrame:
-    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
+def feed_failure_stream(
+    spark: SparkSession, source, max_per_trigger: int | None = None, metric: str | None = None
+) -> DataFrame:
+    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger, metric), LINE_KEYS)
     return events.withColumn("seq", F.struct(*LINE_KEYS))
 
 
@@ -198,13 +205,13 @@ def _union(parts):
 
 def _append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append a row stream to a Parquet table; the file sink's log makes it exactly-once."""
-    q = (
+    q = start(
         df.writeStream.format("parquet")
         .option("path", path)
         .option("checkpointLocation", checkpoint)
         .outputMode("append")
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+        .trigger(**(trigger or {"availableNow": True})),
+        df.sparkSession,
     )
     q.awaitTermination()
     return q
@@ -277,12 +284,12 @@ def running_ranking_run(spark: SparkSession, source, table: str, checkpoint: str
         ranked = top_k(per_vault, [], k).select("rank", "vault_id", "failures", "disks")
         ranked.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
-    q = (
+    q = start(
         per_model.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        spark,
     )
     q.awaitTermination()
     return q
@@ -350,7 +357,7 @@ def stage_throughput_runs(spark: SparkSession, feed_source, max_per_trigger: int
         rows += stage_rows(f"q1_{days}d", stream_q1_feed(spark, feed_source, days, run, max_per_trigger))
     for days, _ in FAILURE_WINDOWS:
         run = new_run(spark, f"throughput-q2-{days}d")
-        events = feed_failure_stream(spark, feed_source, max_per_trigger).observe(
+        events = feed_failure_stream(spark, feed_source, max_per_trigger, f"q2_{days}d_lines").observe(
             f"q2_{days}d_failures", F.count(F.lit(1)).alias("rows")
         )
         rows += stage_rows(f"q2_{days}d", run_ranking_stream(events, days, run))
@@ -446,12 +453,12 @@ def running_totals_run(spark: SparkSession, source, table: str, checkpoint: str,
     def write(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
 
-    q = (
+    q = start(
         totals.writeStream.outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(availableNow=True)
-        .start()
+        .trigger(availableNow=True),
+        spark,
     )
     q.awaitTermination()
     return q

@@ -32,6 +32,7 @@ from smartfleet.operators.stats import exact_mean
 from smartfleet.schema import TEMPERATURE_HEADER, TOP_K, VAULT_HI, VAULT_LO
 from smartfleet.streaming.impute_state import impute_stream
 from smartfleet.streaming.sinks import write_batch_lines, write_batch_table
+from smartfleet.streaming.start import start
 
 WATERMARK = "1 day"
 
@@ -163,7 +164,7 @@ def run_available(df: DataFrame, writer, checkpoint: str, name: str | None = Non
     q = df.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(writer)
     if name:
         q = q.queryName(name)
-    query = q.trigger(**trigger).start()
+    query = start(q.trigger(**trigger), df.sparkSession)
     if trigger.get("availableNow") or trigger.get("once"):
         query.awaitTermination()
     return query

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.operators.upsert import STATE_COLUMNS, merge
 from smartfleet.streaming.sinks import _fs
+from smartfleet.streaming.start import start
 
 
 def _versions(spark: SparkSession, table: str) -> list[int]:
@@ -48,11 +49,11 @@ def upsert_stream(reports: DataFrame, table: str, checkpoint: str, trigger: dict
     def write(batch: DataFrame, batch_id: int) -> None:
         upsert_batch(spark, table, batch, batch_id)
 
-    q = (
+    q = start(
         reports.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(write)
-        .trigger(**(trigger or {"availableNow": True}))
-        .start()
+        .trigger(**(trigger or {"availableNow": True})),
+        spark,
     )
     q.awaitTermination()
     return q
