@@ -123,6 +123,9 @@ def range_partitions(df: DataFrame) -> int:
         size = int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     except Exception:
         return cores
+    if size <= 0 or size >= 1 << 60:
+        # No statistics (Spark then reports an effectively unbounded size).
+        return cores
     return max(cores, -(-size // PARTITION_BYTES))
 
 
