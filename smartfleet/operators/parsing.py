@@ -184,3 +184,12 @@ def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") ->
             F.when(failed, field(f, FIELD_MODEL)).alias("model"),
         )
     )
+
+
+def reading_time(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
+    """Every line with ``event_time`` when it is a reading (as in :func:`parse_readings`), else null."""
+    f = F.col(_F)
+    t = int_token(field(f, FIELD_TIME), "bigint")
+    v = int_token(field(f, FIELD_VAULT), "int")
+    is_reading = (F.size(f) >= MIN_READING_FIELDS) & t.isNotNull() & v.isNotNull()
+    return with_fields(lines, line_col).select(*keep, F.when(is_reading, F.timestamp_millis(t)).alias("event_time"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import present_temperature
 from smartfleet.operators.failures import windowed
-from smartfleet.operators.parsing import parse_readings
+from smartfleet.operators.parsing import reading_time
 from smartfleet.operators.quality import arrival_lag, first_delivered, prior_max_time, repeated_reports, resent_records
 from smartfleet.operators.stats import with_window
 from smartfleet.schema import DAY_MS, FAILURE_WINDOWS, PROFILED_COLUMNS, TEMPERATURE_WINDOWS
@@ -197,17 +197,16 @@ def feed_partition_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.max("timestamp").alias("last_sent"),
     )
     resent = resent_records(records).groupBy("partition").agg(F.count(F.lit(1)).alias("resent_records"))
-    lines = unpack_messages(records)
-    line_counts = lines.groupBy("partition").agg(F.count(F.lit(1)).alias("lines"))
-    readings = parse_readings(lines, ["partition"]).groupBy("partition").agg(
-        F.count(F.lit(1)).alias("readings"),
+    # One pass over the lines counts lines and readings together.
+    line_stats = reading_time(unpack_messages(records), ["partition"]).groupBy("partition").agg(
+        F.count(F.lit(1)).alias("lines"),
+        F.count("event_time").alias("readings"),
         F.min("event_time").alias("first_event"),
         F.max("event_time").alias("last_event"),
     )
     return (
         per_record.join(resent, "partition", "left")
-        .join(line_counts, "partition", "left")
-        .join(readings, "partition", "left")
+        .join(line_stats, "partition", "left")
         .select(
             "partition",
             "records",
