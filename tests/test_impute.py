@@ -100,3 +100,13 @@ def test_rounding_uses_exact_binary_values():
     assert fill_values([44.125], 0.0)[1] == 22.062
     filled, s = fill_values(np.array([float("nan"), 5.349]), 0.0)
     assert filled.tolist() == [0.0, 5.349] and s == 2.675
+
+
+def test_partition_count_follows_the_data(spark, data_root):
+    from smartfleet.operators.impute import range_partitions
+
+    cores = spark.sparkContext.defaultParallelism
+    made_up = _df(spark, [(0, 0, 1.0)]).mapInPandas(lambda it: it, "k int, o long, temperature double")
+    assert range_partitions(made_up) == cores
+    table = spark.read.parquet(f"{data_root}/sf0.01/drive_days.parquet")
+    assert range_partitions(table) >= cores
