@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from smartfleet.operators.failures import disks_by_model, ranking_rows, top_k, windowed
 from smartfleet.operators.impute import impute_running
 from smartfleet.operators.stats import in_vault_range, running_stats, temperature_stats_all
-from smartfleet.schema import FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K
+from smartfleet.schema import FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K, VAULT_HI, VAULT_LO
 
 Q1_COLUMNS = ["window_days", "ts", "vault_id", "count", "mean_s194", "stddev_s194"]
 Q2_COLUMNS = ["window_days", "ts", "rank", "vault_id", "failures", "disks"]
@@ -35,24 +35,28 @@ def temperature_report(
     windows=TEMPERATURE_WINDOWS,
     impute: bool = True,
     label: str = "end",
+    vaults: tuple[int, int] = (VAULT_LO, VAULT_HI),
 ) -> DataFrame:
     """Temperature statistics for each window length, window and vault in range.
 
     With ``impute=False`` missing readings are dropped instead of filled.
     The vault filter runs after imputation, because readings of every vault
-    move the running estimate.  ``label="start"`` labels windows by their start.
+    move the running estimate.  ``label="start"`` labels windows by their start;
+    ``vaults`` is the inclusive vault range reported.
     """
     if impute:
         filled = imputed_readings(readings, key, order)
     else:
         filled = readings.where(F.col("temperature").isNotNull())
-    return temperature_stats_all(in_vault_range(filled), windows, label).select(*Q1_COLUMNS)
+    return temperature_stats_all(in_vault_range(filled, *vaults), windows, label).select(*Q1_COLUMNS)
 
 
-def temperature_totals(readings: DataFrame, key: str, order: list[str]) -> DataFrame:
+def temperature_totals(
+    readings: DataFrame, key: str, order: list[str], vaults: tuple[int, int] = (VAULT_LO, VAULT_HI)
+) -> DataFrame:
     """Statistics per vault in range since the start of the data (imputed)."""
     filled = imputed_readings(readings, key, order)
-    return running_stats(in_vault_range(filled)).select(
+    return running_stats(in_vault_range(filled, *vaults)).select(
         "vault_id", "count", "mean_s194", "stddev_s194"
     )
 

@@ -22,6 +22,7 @@ from smartfleet.operators.stats import in_vault_range, stats_columns
 from smartfleet.sources.tables import drive_days, stream_path, table_path
 from smartfleet.streaming.impute_state import impute_stream
 from smartfleet.streaming.reports import (
+    WATERMARK,
     StreamRun,
     ranking_batch_writer,
     run_available,
@@ -79,7 +80,14 @@ def file_stream_lines(spark: SparkSession, root: str, max_files: int | None = No
 
 
 def run_temperature_stream(
-    lines: DataFrame, key: str, order: list[str], days: int, run: StreamRun, keep: list[str], trigger: dict | None = None
+    lines: DataFrame,
+    key: str,
+    order: list[str],
+    days: int,
+    run: StreamRun,
+    keep: list[str],
+    trigger: dict | None = None,
+    delay: str = WATERMARK,
 ):
     """Start one temperature report stream (one window length) and wait for it.
 
@@ -88,15 +96,21 @@ def run_temperature_stream(
     """
     offset = dict(TEMPERATURE_WINDOWS)[days]
     readings = parse_readings(lines, keep)
-    stats = stream_temperature(readings, key, order, days, offset, metric=f"q1_{days}d_readings")
+    stats = stream_temperature(readings, key, order, days, offset, delay=delay, metric=f"q1_{days}d_readings")
     return run_available(stats, temperature_batch_writer(run, days), run.checkpoint, trigger=trigger)
 
 
 def stream_q1_feed(
-    spark: SparkSession, source, days: int, run: StreamRun, max_per_trigger: int | None = None, trigger: dict | None = None
+    spark: SparkSession,
+    source,
+    days: int,
+    run: StreamRun,
+    max_per_trigger: int | None = None,
+    trigger: dict | None = None,
+    delay: str = WATERMARK,
 ):
     lines = feed_stream_lines(spark, source, max_per_trigger, metric=f"q1_{days}d_lines")
-    return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS, trigger)
+    return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS, trigger, delay)
 
 
 def stream_q1_files_run(spark: SparkSession, root: str, days: int, run: StreamRun, max_files: int | None = None):
@@ -128,11 +142,13 @@ def stream_q1_23d(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- failure ranking ---------------------------------------------------------
 
 
-def run_ranking_stream(events: DataFrame, days: int, run: StreamRun, trigger: dict | None = None):
+def run_ranking_stream(
+    events: DataFrame, days: int, run: StreamRun, trigger: dict | None = None, delay: str = WATERMARK, k: int = TOP_K
+):
     """Start one failure ranking stream (one window length) and wait for it."""
     offset = dict(FAILURE_WINDOWS)[days]
     return run_available(
-        stream_ranking(events, days, offset), ranking_batch_writer(run, days), run.checkpoint, trigger=trigger
+        stream_ranking(events, days, offset, k=k, delay=delay), ranking_batch_writer(run, days), run.checkpoint, trigger=trigger
     )
 
 
@@ -379,6 +395,7 @@ def run_report_streams(
     out_dir: str | None = None,
     max_per_trigger: int | None = None,
     trigger: dict | None = None,
+    delay: str = WATERMARK,
 ) -> dict:
     """Run the temperature report (1), the ranking (2) or both (0) as streams over the feed.
 
@@ -388,7 +405,7 @@ def run_report_streams(
     Running it again with the same ``out_dir`` resumes from the checkpoints.
     With the default trigger each query processes the available input and
     stops; with a ``{"processingTime": ...}`` trigger all queries are started
-    and left running.  Returns the runs (folders and query) by
+    and left running.  ``delay`` is the watermark delay (one day by default).  Returns the runs (folders and query) by
     (query, window_days).
     """
     if query not in (0, 1, 2):
@@ -398,12 +415,12 @@ def run_report_streams(
     if query in (0, 1):
         for days, _ in TEMPERATURE_WINDOWS:
             run = new_run(spark, f"q1-{days}d", f"{out}/q1-{days}d")
-            run.query = stream_q1_feed(spark, source, days, run, max_per_trigger, trigger)
+            run.query = stream_q1_feed(spark, source, days, run, max_per_trigger, trigger, delay)
             runs[(1, days)] = run
     if query in (0, 2):
         for days, _ in FAILURE_WINDOWS:
             run = new_run(spark, f"q2-{days}d", f"{out}/q2-{days}d")
-            run.query = run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run, trigger)
+            run.query = run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run, trigger, delay)
             runs[(2, days)] = run
     return runs
 

@@ -90,3 +90,9 @@ def test_window_labels_by_start(spark):
     (end,) = temperature_report(_readings(spark, rows), "shard", ["seq"], ((3, 2),)).collect()
     (start,) = temperature_report(_readings(spark, rows), "shard", ["seq"], ((3, 2),), label="start").collect()
     assert (start.ts, end.ts) == (1680307200000, 1680566400000)
+
+
+def test_vault_range_is_a_parameter(spark):
+    rows = [(1, 999, 20.0), (2, 1000, 20.0), (3, 1021, 20.0)]
+    got = sorted(r.vault_id for r in temperature_report(_readings(spark, rows), "shard", ["seq"], ((1, 0),), vaults=(999, 1021)).collect())
+    assert got == [999, 1000, 1021]

@@ -152,3 +152,12 @@ def test_running_temperature_totals_equal_batch(spark, data_root):
     got = jobs.stream_q1_running_totals(spark, tables)
     want = temperature_totals(feed_readings(feed_records(spark, feed_source(tables))), "partition", ORDER)
     assert sorted(map(tuple, got.select(*want.columns).collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_longer_watermark_delay_keeps_windows_open(spark):
+    for delay, expected in (("1 day", 1), ("3 days", 0)):
+        folder = tempfile.mkdtemp(prefix="feed-")
+        write_batches(folder, [[tel(1, 1000, 0), tel(3, 1000, 0)]])
+        run = _run(spark, "delay")
+        jobs.stream_q1_feed(spark, folder, 1, run, 1, delay=delay)
+        assert jobs.read_batches(spark, run.typed, jobs.Q1_SCHEMA).count() == expected, delay
