@@ -44,3 +44,11 @@ def test_disks_text_layout(spark):
     )
     got = [r[0] for r in df.select(disks_text("d")).collect()]
     assert got == ["([MA, S1, S3], MB, S2])", "([MA, S1, S1])", "([null, S9])"]
+
+
+def test_temperature_line_layout(spark):
+    from smartfleet.functions.text import q1_line
+
+    df = spark.createDataFrame([(1680393600000, 1000, 3, 25.0, 5.0), (1680393600000, 1001, 1, 2.81, 0.0)], "ts long, v int, n long, m double, s double")
+    got = [r[0] for r in df.select(q1_line("ts", "v", "n", "m", "s")).collect()]
+    assert got == ["1680393600000,1000,3,25.0,5.0", "1680393600000,1001,1,2.81,0.0"]
