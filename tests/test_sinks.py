@@ -155,3 +155,12 @@ def test_report_job_with_both_reports_equals_each_alone(spark, data_root):
     both = key(feed.report_job(spark, tables, 0))
     alone = key(feed.report_job(spark, tables, 1)) + key(feed.report_job(spark, tables, 2))
     assert both == sorted(alone)
+
+
+def test_report_jobs_accept_only_queries_0_1_2(spark, data_root):
+    import pytest
+
+    with pytest.raises(ValueError):
+        feed.report_job(spark, f"{data_root}/sf0.001", 3)
+    with pytest.raises(ValueError):
+        jobs.run_report_streams(spark, f"{data_root}/sf0.001/feed_messages.parquet", 5)
