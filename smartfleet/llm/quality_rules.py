@@ -148,9 +148,3 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in carried.schema)
     return carried.mapInArrow(score, f"{fields}, {SCORE_COLUMNS}")
-
-
-def keep_good_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The documents that pass the quality rules, with their own columns."""
-    passed = score_quality(docs.withColumn("_row", F.struct(*docs.columns)), fit_quality_model(docs, labels))
-    return passed.where("kept").select("_row.*")

@@ -16,6 +16,7 @@ from smartfleet.llm.main_text import extract_main_text
 from smartfleet.llm.passage_attention import fit_attention_model, score_by_attention
 from smartfleet.llm.pseudonyms import pseudonymize
 from smartfleet.llm.quality_rules import fit_quality_model, score_quality
+from smartfleet.llm.repeated_passages import remove_repeats
 from smartfleet.llm.similar_documents import similar_components
 from smartfleet.llm.storage import shared_folder, written
 from smartfleet.llm.web_archive import read_records, write_archive
@@ -93,3 +94,9 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The group of nearly equal documents that every document belongs to."""
     return similar_components(read_table(spark, tables_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What is left of every document without strings of 200 bytes that occur elsewhere too."""
+    left = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -17,16 +17,17 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from smartfleet.llm import text_arrays as ta
 from smartfleet.llm.components import connected_components
+from smartfleet.llm.packing import HASH, binary, joined, packed_hashes, parts_of, unpacked_hashes
 from smartfleet.llm.storage import written
 
 #: Hashes that a task gathers before it sends them on; documents are never split.
 CHUNK_HASHES = 1_500_000
-HASH, PLACE, RARITY = np.dtype("<u8"), np.dtype("<u4"), np.dtype("u1")
+SIZE, PLACE, RARITY = np.dtype("<u4"), np.dtype("<u2"), np.dtype("u1")
 
 
 def ngram_sets(texts: ta.Texts, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -53,15 +54,6 @@ def _set_ids(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
     return halves
 
 
-def _binary(values: np.ndarray, cuts: np.ndarray) -> pa.Array:
-    """A binary column whose cell ``i`` holds the bytes of ``values[cuts[i]:cuts[i + 1]]``."""
-    return pa.Array.from_buffers(pa.binary(), len(cuts) - 1, [None, pa.py_buffer((cuts * values.itemsize).astype(np.int32).tobytes()), pa.py_buffer(np.ascontiguousarray(values).tobytes())])
-
-
-def _joined(column: pa.ChunkedArray, kind: np.dtype) -> np.ndarray:
-    return np.frombuffer(b"".join(column.to_pylist()), kind)
-
-
 def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
     """Per chunk of documents: one row of hashes for each part, and one row (part -1 - chunk) that lists the documents."""
 
@@ -69,12 +61,11 @@ def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
         # Hashes are uniform, so ranges of them are parts of equal size.
         order = np.argsort(hashes)
         hashes, place = hashes[order], place[order]
-        part = ((hashes >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)).astype(np.int64)
-        cuts = np.append(np.searchsorted(part, np.arange(parts + 1)), len(hashes))
+        cuts = parts_of(hashes, parts)
         documents = pa.array([None] * parts + [ids.to_pylist()], pa.list_(pa.int64()))
         listed = lambda a: pa.array([None] * parts + [a.tobytes()], pa.binary())
         return pa.RecordBatch.from_arrays(
-            [pa.array(np.append(np.arange(parts), chunk % parts)), pa.array(np.full(parts + 1, chunk)), _binary(hashes, cuts), _binary(place.astype(PLACE), cuts), documents, listed(sizes.astype(PLACE)), listed(names)],
+            [pa.array(np.append(np.arange(parts), chunk % parts)), pa.array(np.full(parts + 1, chunk)), packed_hashes(hashes, cuts), binary(place.astype(PLACE), cuts), documents, listed(sizes.astype(SIZE)), listed(names)],
             ["part", "chunk", "hashes", "places", "documents", "sizes", "names"],
         )
 
@@ -89,6 +80,9 @@ def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
             for texts in ta.blocks(batch["text"]):
                 text, hashes = ngram_sets(texts, width)
                 n = len(texts)
+                if n_docs + n > np.iinfo(PLACE).max:
+                    yield flush()
+                    chunk, waiting, count, n_docs = chunk + 1, [], 0, 0
                 waiting.append((batch["doc_id"].slice(texts.first_row, n), np.bincount(text, minlength=n), _set_ids(text, hashes, n), text + n_docs, hashes))
                 count, n_docs = count + len(hashes), n_docs + n
                 if count >= CHUNK_HASHES:
@@ -105,13 +99,13 @@ def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
 def _shared_hashes(table: pa.Table) -> pa.Table:
     """Of one part: the hashes that several sets hold, with their rarity, for each chunk."""
     cells = table["hashes"].to_pylist()
-    hashes, places = _joined(table["hashes"], HASH), _joined(table["places"], PLACE)
+    hashes, places = unpacked_hashes(table["hashes"]), joined(table["places"], PLACE)
     _, which, count = np.unique(hashes, return_inverse=True, return_counts=True)
     rarity = np.minimum(8 * np.log2(count), 255).astype(RARITY)[which]
     shared = count[which] > 1
     cuts = np.append(0, np.cumsum([len(c) // HASH.itemsize for c in cells]))
     kept = np.append(0, np.cumsum(shared))[cuts]
-    columns = {"hashes": _binary(hashes[shared], kept), "places": _binary(places[shared], kept), "rarity": _binary(rarity[shared], kept)}
+    columns = {"hashes": packed_hashes(hashes[shared], kept), "places": binary(places[shared], kept), "rarity": binary(rarity[shared], kept)}
     return pa.table([table["chunk"], *columns.values(), table["documents"], table["sizes"], table["names"]], ["chunk", *columns, "documents", "sizes", "names"])
 
 
@@ -120,9 +114,9 @@ def _documents_of(least_percent: int):
 
     def gather(table: pa.Table) -> pa.Table:
         listing = next(r for r in table.select(["documents", "sizes", "names"]).to_pylist() if r["documents"] is not None)
-        sizes = np.frombuffer(listing["sizes"], PLACE).astype(np.int64)
+        sizes = np.frombuffer(listing["sizes"], SIZE).astype(np.int64)
         names = np.frombuffer(listing["names"], "V16")
-        hashes, places, rarity = (_joined(table[c], k) for c, k in (("hashes", HASH), ("places", PLACE), ("rarity", RARITY)))
+        hashes, places, rarity = unpacked_hashes(table["hashes"]), joined(table["places"], PLACE), joined(table["rarity"], RARITY)
         shared = np.bincount(places, minlength=len(sizes))
         # Only one document of each set has to go on, and only if enough of its hashes are shared.
         open_ = np.zeros(len(sizes), bool)
@@ -137,29 +131,45 @@ def _documents_of(least_percent: int):
     return gather
 
 
+def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose whole sets are similar."""
+    content = lambda side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("shared").alias(f"shared_{side}"))
+    compared = pairs.join(content("a"), "a").join(content("b"), "b").withColumn("common", F.size(F.array_intersect("shared_a", "shared_b")))
+    return compared.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+
+
 def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs (a, b) of different sets whose similarity is at least ``percent``."""
+    """Pairs (a, b) of similar sets, enough of them to connect all sets that similarity connects.
+
+    First every set is compared with one hub: the set with the fewest hashes of
+    its own among those that share its last prefix hash.  Sets linked to the
+    same hub are connected and need no comparison with each other, so a large
+    group of near copies costs one comparison a member.
+    """
     # A partner shares at least percent of either size; so many hashes may be missing before the first common one.
-    prefix_size = F.col("n_shingles") - F.ceil(F.col("n_shingles") * percent / 100.0 - 1e-9) + 1 - (F.col("n_shingles") - F.size("shared"))
-    sets = written(sets.withColumn("prefix", F.slice("shared", 1, prefix_size.cast("int"))).withColumn("group", F.xxhash64("prefix", "n_shingles")), "similar-sets")
-    members = sets.select("group", "set_id", "n_shingles", F.size("shared").alias("n_shared"))
-    groups = sets.groupBy("group").agg(F.any_value("prefix").alias("prefix"), F.any_value("n_shingles").alias("n"), F.max(F.size("shared")).alias("most"))
-    entries = groups.select(F.explode("prefix").alias("hash"), "group", "n", "most", "prefix")
-    a, b = entries.alias("a"), entries.alias("b")
-    # Sets of sizes x and y need percent * (x + y) / (100 + percent) common hashes.
-    enough = lambda x, y, m, n: F.least(F.col(m), F.col(n)) * (100 + percent) >= percent * (F.col(x) + F.col(y))
-    once = F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("a.hash")
-    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") < F.col("b.group")) & enough("a.n", "b.n", "a.most", "b.most") & once)
-    pairs = pairs.select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).unionByName(groups.select(F.col("group").alias("left"), F.col("group").alias("right")))
-    x, y = members.alias("x"), members.alias("y")
-    expanded = pairs.join(x, F.col("left") == F.col("x.group")).join(
-        y, (F.col("right") == F.col("y.group")) & ((F.col("left") != F.col("right")) | (F.col("x.set_id") < F.col("y.set_id"))) & enough("x.n_shingles", "y.n_shingles", "x.n_shared", "y.n_shared")
+    prefix_size = F.size("shared") - F.ceil(F.col("n_shingles") * percent / 100.0 - 1e-9) + 1
+    sets = written(sets.withColumn("prefix", F.slice("shared", 1, prefix_size.cast("int"))), "similar-sets")
+    slim = sets.select("set_id", "n_shingles", F.size("shared").alias("n_shared"), "prefix")
+    hubs = slim.select(F.explode("prefix").alias("last"), (F.col("n_shingles") - F.col("n_shared")).alias("own"), "set_id").groupBy("last").agg(F.min(F.struct("own", "set_id"))["set_id"].alias("b"))
+    to_hub = slim.select(F.col("set_id").alias("a"), F.element_at("prefix", -1).alias("last")).join(hubs, "last").where("a != b").select("a", "b")
+    hub_links = written(_linked(to_hub, sets, percent), "similar-sets")
+
+    slim = slim.join(hub_links.select(F.col("a").alias("set_id"), F.col("b").alias("hub")), "set_id", "left").withColumn("hub", F.coalesce("hub", "set_id"))
+    slim = written(slim.withColumn("group", F.xxhash64("prefix", "n_shingles")), "similar-sets")
+    groups = slim.groupBy("group").agg(
+        F.any_value("prefix").alias("prefix"), F.any_value("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"), F.min("hub").alias("hub"), F.max("hub").alias("last_hub")
     )
-    candidates = expanded.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b"))
-    content = lambda side: sets.select(F.col("set_id").alias(side), F.col("n_shingles").alias(f"n_{side}"), F.col("shared").alias(f"shared_{side}"))
-    common = F.size(F.array_intersect("shared_a", "shared_b"))
-    compared = candidates.join(content("a"), "a").join(content("b"), "b").withColumn("common", common)
-    return compared.where(100 * F.col("common") >= percent * (F.col("n_a") + F.col("n_b") - F.col("common"))).select("a", "b")
+    entries = groups.select(F.explode("prefix").alias("hash"), "*")
+    a, b, x, y = entries.alias("a"), entries.alias("b"), slim.alias("x"), slim.alias("y")
+    # Sets of sizes m and n need percent * (m + n) / (100 + percent) common hashes.
+    fits = lambda p, q: F.least(F.col(f"{p}.n_shared"), F.col(f"{q}.n_shared")) * (100 + percent) >= percent * (F.col(f"{p}.n_shingles") + F.col(f"{q}.n_shingles"))
+    once = F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("a.hash")
+    connected = (F.col("a.hub") == F.col("b.last_hub")) & (F.col("a.last_hub") == F.col("b.hub")) & (F.col("a.hub") == F.col("b.hub"))
+    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") < F.col("b.group")) & fits("a", "b") & ~connected & once)
+    pairs = pairs.select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).unionByName(groups.where("hub != last_hub").select(F.col("group").alias("left"), F.col("group").alias("right")))
+    ordered = (F.col("left") != F.col("right")) | (F.col("x.set_id") < F.col("y.set_id"))
+    members = pairs.join(x, F.col("left") == F.col("x.group")).join(y, (F.col("right") == F.col("y.group")) & ordered & (F.col("x.hub") != F.col("y.hub")) & fits("x", "y"))
+    return hub_links.unionByName(_linked(members.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, percent))
 
 
 def similar_components(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
@@ -183,3 +193,15 @@ def similar_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     by_set = named.join(smallest, "component").select("set_id", "component_id")
     linked = rows.where("n_shingles > 0").join(by_set, "set_id").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
     return linked.unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
+
+
+def drop_similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
+    """``docs`` with one document of every group of linked ones: the one with the smallest id.
+
+    Of repeated rows one stays.  Different texts with one id stay or go
+    together, and documents without an id stay.
+    """
+    same_row = Window.partitionBy("doc_id", "text").orderBy(F.lit(0))
+    stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
+    gone = similar_components(docs, percent).groupBy("doc_id").agg(stays.alias("stays")).where("not stays").select("doc_id")
+    return docs.join(gone, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)

@@ -20,6 +20,7 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 _BYTE_CODES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 BLOCK_BYTES = 2 << 20
+BLOCK_TEXTS = 1 << 15
 
 #: Bytes of words between ASCII white space (0x09-0x0D and 0x20).
 NON_SPACE = np.ones(256, bool)
@@ -54,7 +55,7 @@ class Texts:
 
 
 def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
-    """Cut a string column into blocks of whole texts; null counts as empty.
+    """Cut a string column into blocks of at most ``BLOCK_TEXTS`` whole texts; null counts as empty.
 
     A block exceeds ``block_bytes`` only when a single text does.
     """
@@ -67,6 +68,7 @@ def blocks(column: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Texts]:
     row = 0
     while row < len(column):
         last = max(row + 1, int(np.searchsorted(bounds, bounds[row] + block_bytes, side="right")) - 1)
+        last = min(last, row + BLOCK_TEXTS, len(column))
         yield Texts(row, data[bounds[row] : bounds[last]], bounds[row : last + 1] - bounds[row])
         row = last
 
