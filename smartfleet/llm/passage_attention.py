@@ -21,12 +21,15 @@ from smartfleet.llm.logistic import sigmoid
 PASSAGE_WORDS = 64
 BUCKET_BITS = 8
 #: Character 3-grams in the first half, words in the second.
-FEATURES = 2 << BUCKET_BITS
+BUCKETS = 2 << BUCKET_BITS
+#: And words repeated in the passage, 3-word runs repeated in the text, and the text's length.
+FEATURES = BUCKETS + 3
 
 
 def encode_passages(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
-    """First passage of every text, and the square-rooted n-gram shares of each passage.
+    """First passage of every text, and the features of each passage.
 
+    These are the square roots of its n-gram shares, and how much it repeats.
     A text without words, an empty one too, is a single passage.
     """
     w = ta.words(texts, ta.NON_SPACE)
@@ -43,10 +46,16 @@ def encode_passages(texts: ta.Texts) -> tuple[np.ndarray, np.ndarray]:
     passage = np.where((word >= 0) & (w.text[word] == text), word_passage[word], first[text]) if len(w.text) else first[text]
     grams = data[start] | data[start + 1] << np.uint32(8) | data[start + 2] << np.uint32(16)
     chars = ((grams * np.uint32(2654435761)) >> np.uint32(32 - BUCKET_BITS)).astype(np.int64)
-    tokens = (w.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + FEATURES // 2
+    tokens = (w.hashes >> np.uint64(64 - BUCKET_BITS)).astype(np.int64) + BUCKETS // 2
     total = per_text.sum()
-    shares = np.bincount(np.concatenate([passage * FEATURES + chars, word_passage * FEATURES + tokens]), minlength=total * FEATURES).reshape(total, 2, -1).astype(np.float32)
-    return first, np.sqrt(shares / np.maximum(shares.sum(2, keepdims=True), 1)).reshape(total, FEATURES)
+    shares = np.bincount(np.concatenate([passage * BUCKETS + chars, word_passage * BUCKETS + tokens]), minlength=total * BUCKETS).reshape(total, 2, -1).astype(np.float32)
+    shares = np.sqrt(shares / np.maximum(shares.sum(2, keepdims=True), 1)).reshape(total, BUCKETS)
+    run, runs = ta.ngrams(w, 3)
+    later = lambda keys, place: np.bincount(np.delete(place, np.unique(keys, return_index=True)[1]), minlength=total)
+    repeats = np.stack([later(ta.tagged(w.hashes, word_passage), word_passage), later(ta.tagged(runs, w.text[run]), word_passage[run])], 1)
+    repeats = repeats / np.maximum(np.bincount(word_passage, minlength=total), 1)[:, None]
+    length = np.repeat(np.log1p(n_words) / 8, per_text)[:, None]
+    return first, np.concatenate([shares, repeats, length], 1).astype(np.float32)
 
 
 @dataclass
