@@ -42,8 +42,10 @@ def reply_paths(messages: DataFrame) -> DataFrame:
     leaves = links.alias("m").join(answered, same("m", "k", "message_id"), "left_anti")
     paths = leaves.select("tree_id", F.col("message_id").alias("leaf_id"), "message_id", F.lit(0).cast("long").alias("height"))
     step, n_messages = 1, links.count()
+    # Only messages with someone that far above them take part in the next round.
+    links = links.where("up is not null")
     while True:
-        above = paths.alias("p").join(links.alias("l"), same("p", "l", "message_id")).where("l.up is not null")
+        above = paths.alias("p").join(links.alias("l"), same("p", "l", "message_id"))
         above = written(above.select("p.tree_id", "p.leaf_id", F.col("l.up").alias("message_id"), (F.col("p.height") + step).alias("height")), "reply-paths")
         if above.isEmpty():
             return paths
@@ -51,7 +53,7 @@ def reply_paths(messages: DataFrame) -> DataFrame:
             endless = above.select("tree_id", "leaf_id").distinct().alias("e")
             return paths.alias("p").join(endless, F.col("p.tree_id").eqNullSafe(F.col("e.tree_id")) & (F.col("p.leaf_id") == F.col("e.leaf_id")), "left_anti")
         paths = paths.unionByName(above)
-        links = written(links.alias("a").join(links.alias("l"), same("a", "l", "up"), "left").select("a.tree_id", "a.message_id", F.col("l.up").alias("up")), "reply-links")
+        links = written(links.alias("a").join(links.alias("l"), same("a", "l", "up")).select("a.tree_id", "a.message_id", F.col("l.up").alias("up")), "reply-links")
         step *= 2
 
 
