@@ -79,7 +79,7 @@ class _WindowIndex:
 
     def __init__(self, rows: list, docs: DataFrame) -> None:
         self.length = np.array([len(r.words) // 8 for r in rows], np.int64)
-        self.words = np.zeros((len(rows), self.length.max(initial=0)), HASHES)
+        self.words = np.zeros((len(rows), self.length.max(initial=1)), HASHES)
         for i, r in enumerate(rows):
             self.words[i, : self.length[i]] = np.frombuffer(r.words, HASHES)
         inside = np.arange(self.words.shape[1]) < self.length[:, None]
