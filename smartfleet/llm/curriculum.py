@@ -79,14 +79,16 @@ def plan_curriculum(
         docs.select(*kept, (word_count(F.col("text")) if size is None else size).alias("size")).withColumn("_order", order).withColumn("_part", F.floor((F.col("_order") / 2.0**64 + 0.5) * parts).cast("long")),
         "curriculum",
     )
+    # Sources as text that is never null: the sums and the join then need the rows only once by source and part.
+    named = lambda source: F.coalesce(F.concat(F.lit("="), source), F.lit(""))
     sizes = sized.groupBy("source", "_part").agg(F.sum("size").alias("part_size"))
     earlier = Window.partitionBy("source").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     part_starts = sizes.select("source", "_part", F.coalesce(F.sum("part_size").over(earlier), F.lit(0)).alias("_part_start"))
     plan = part_starts.alias("p").join(source_targets(sizes, weights, budget, max_passes).alias("t"), F.col("p.source").eqNullSafe(F.col("t.source")))
-    plan = plan.select(F.col("p.source").alias("_source"), F.col("_part").alias("_plan_part"), "_part_start", "source_size", "target", (F.col("_slope") * slope).alias("_slope"))
-    within = Window.partitionBy("source", "_part").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
-    placed = sized.withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))
-    placed = placed.join(plan, placed["source"].eqNullSafe(plan["_source"]) & (placed["_part"] == plan["_plan_part"]))
+    plan = plan.select(named(F.col("p.source")).alias("_plan_source"), F.col("_part").alias("_plan_part"), "_part_start", "source_size", "target", (F.col("_slope") * slope).alias("_slope"))
+    within = Window.partitionBy("_source", "_part").orderBy("_order", "doc_id", "size").rowsBetween(Window.unboundedPreceding, -1)
+    placed = sized.withColumn("_source", named(F.col("source"))).withColumn("_before", F.coalesce(F.sum("size").over(within), F.lit(0)))
+    placed = placed.join(plan, (placed["_source"] == plan["_plan_source"]) & (placed["_part"] == plan["_plan_part"]))
     start = F.col("_part_start") + F.col("_before")
     goal = F.round("target").cast("long")
     passes = F.sequence(F.lit(0), F.lit(int(-(-max_passes // 1)) - 1))
