@@ -7,9 +7,12 @@ from pyspark.sql import functions as F
 
 from smartfleet.schema import DAY_MS
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+# ``\z`` is the very end; ``$`` would also match before a last carriage return.
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
+#: Milliseconds that a timestamp, which counts microseconds in 64 bits, can hold.
+MAX_TIME_MS = (2**63 - 1) // 1000
 # A plain decimal number, optionally in exponent form, spaces around allowed.
-_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+_DECIMAL_PATTERN = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*\z"
 
 
 def _col(c) -> Column:
@@ -36,6 +39,12 @@ def int_token(token, type_name: str = "int") -> Column:
     return F.when(t.rlike(_INT_PATTERN), t.try_cast(type_name))
 
 
+def time_token(token) -> Column:
+    """Epoch milliseconds that fit a timestamp, else null."""
+    t = int_token(token, "bigint")
+    return F.when(t.between(-MAX_TIME_MS, MAX_TIME_MS), t)
+
+
 def decimal_number(token) -> Column:
     """A finite decimal number or null (empty, unparsable, NaN or infinite)."""
     t = _col(token)

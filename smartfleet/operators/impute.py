@@ -161,6 +161,9 @@ def impute_running(
     key_name, val_name = key, value
     sort_cols = [F.col(key).asc_nulls_first(), *[F.col(c).asc() for c in order]]
     cleaned = df.withColumn(value, F.when(~F.isnan(value), F.col(value)))
+    # pandas cannot hold times after 2262; they pass through it as microseconds.
+    times = [f.name for f in df.schema if isinstance(f.dataType, T.TimestampType)]
+    cleaned = cleaned.withColumns({c: F.unix_micros(c) for c in times})
     ranged = cleaned.repartitionByRange(partitions or range_partitions(cleaned), *sort_cols)
     sorted_rows = ranged.sortWithinPartitions(*sort_cols).persist(StorageLevel.DISK_ONLY)
     # The checkpoint fixes the partitions both passes see and cuts the
@@ -249,7 +252,8 @@ def impute_running(
             pdf[flag] = raw.isna().to_numpy()
             yield pdf
 
-    return staged.mapInPandas(fill, out_schema)
+    filled = staged.mapInPandas(fill, out_schema)
+    return filled.withColumns({c: F.timestamp_micros(c) for c in times})
 
 
 def _resolve_starts(staged: DataFrame, summary, key_name: str, val_name: str) -> dict:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from smartfleet.functions.columns import decimal_number, field, int_token, split_fields
+from smartfleet.functions.columns import decimal_number, field, int_token, split_fields, time_token
 from smartfleet.schema import (
     FIELD_FAILURE,
     FIELD_MODEL,
@@ -56,7 +56,7 @@ def parse_readings(lines: DataFrame, keep: list[str], line_col: str = "line", on
     vault stops the job instead of being dropped.
     """
     f = F.col(_F)
-    t = int_token(field(f, FIELD_TIME), "bigint")
+    t = time_token(field(f, FIELD_TIME))
     v = int_token(field(f, FIELD_VAULT), "int")
     split = with_fields(lines, line_col)
     if on_malformed == "fail":
@@ -84,7 +84,7 @@ def parse_events(
     integers; ``failure`` is true when the flag equals 1.
     """
     f = F.col(_F)
-    t = int_token(field(f, FIELD_TIME), "bigint")
+    t = time_token(field(f, FIELD_TIME))
     flag = int_token(field(f, FIELD_FAILURE), "int")
     v = int_token(field(f, FIELD_VAULT), "int")
     cols = [
@@ -119,7 +119,7 @@ def scan_telemetry(lines: DataFrame, keep: list[str], line_col: str = "line") ->
     or null.
     """
     f = F.col(_F)
-    t = int_token(field(f, FIELD_TIME), "bigint")
+    t = time_token(field(f, FIELD_TIME))
     v = int_token(field(f, FIELD_VAULT), "int")
     numeric = [
         decimal_number(field(f, i)).alias(name)
@@ -151,7 +151,7 @@ def validate_lines(lines: DataFrame, keep: list[str], line_col: str = "line") ->
     reason = (
         F.when(F.col(line_col) == "", F.lit("blank"))
         .when(F.size(f) != TELEMETRY_FIELDS, F.lit("field_count"))
-        .when(int_token(field(f, FIELD_TIME), "bigint").isNull(), F.lit("time"))
+        .when(time_token(field(f, FIELD_TIME)).isNull(), F.lit("time"))
         .when(int_token(field(f, FIELD_FAILURE), "int").isNull(), F.lit("flag"))
         .when(int_token(field(f, FIELD_VAULT), "int").isNull(), F.lit("vault"))
     )
@@ -167,7 +167,7 @@ def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") ->
     events, whose serial_number and model are kept (null elsewhere).
     """
     f = F.col(_F)
-    t = int_token(field(f, FIELD_TIME), "bigint")
+    t = time_token(field(f, FIELD_TIME))
     v = int_token(field(f, FIELD_VAULT), "int")
     flag = int_token(field(f, FIELD_FAILURE), "int")
     failed = (F.size(f) == TELEMETRY_FIELDS) & F.coalesce(flag == 1, F.lit(False))
@@ -189,7 +189,7 @@ def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") ->
 def reading_time(lines: DataFrame, keep: list[str], line_col: str = "line") -> DataFrame:
     """Every line with ``event_time`` when it is a reading (as in :func:`parse_readings`), else null."""
     f = F.col(_F)
-    t = int_token(field(f, FIELD_TIME), "bigint")
+    t = time_token(field(f, FIELD_TIME))
     v = int_token(field(f, FIELD_VAULT), "int")
     is_reading = (F.size(f) >= MIN_READING_FIELDS) & t.isNotNull() & v.isNotNull()
     return with_fields(lines, line_col).select(*keep, F.when(is_reading, F.timestamp_millis(t)).alias("event_time"))

@@ -25,9 +25,12 @@ def exact_mean(value: str = "temperature") -> Column:
     A double sum changes in its last bits with the order partial sums meet,
     and a mean that lies on a rounding tie (30.4125) would then round either
     way.  The sum is taken exactly as a decimal, converted to the nearest
-    double and divided by the count.
+    double and divided by the count.  Values too large for that decimal, or a
+    sum that is, fall back to the plain average.
     """
-    return F.sum(F.col(value).cast("decimal(38,10)")).cast("double") / F.count(F.lit(1))
+    exact = F.col(value).try_cast("decimal(38,10)")
+    mean = F.try_sum(exact).cast("double") / F.count(F.lit(1))
+    return F.coalesce(F.when(F.count(exact) == F.count(F.lit(1)), mean), F.avg(value))
 
 
 def stats_columns(value: str = "temperature") -> list:

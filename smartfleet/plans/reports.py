@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from smartfleet.operators.failures import disks_by_model, ranking_rows, top_k, windowed
+from smartfleet.operators.failures import disks_by_model, failure_counts, ranking_rows, top_k, windowed
 from smartfleet.operators.impute import impute_running
 from smartfleet.operators.stats import in_vault_range, running_stats, temperature_stats_all
 from smartfleet.schema import FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K, VAULT_HI, VAULT_LO
@@ -61,17 +61,23 @@ def temperature_totals(
     )
 
 
+def _ranked_with_disks(events: DataFrame, window: list[str], k: int) -> DataFrame:
+    """Count failures first and collect the disks of the k vaults kept only."""
+    vault = [*window, "vault_id"]
+    top = top_k(failure_counts(events, vault), window, k)
+    disks = disks_by_model(events.join(top.select(*vault), vault, "left_semi"), vault)
+    return top.join(disks.select(*vault, "disks"), vault)
+
+
 def failure_ranking(events: DataFrame, windows=FAILURE_WINDOWS, k: int = TOP_K) -> DataFrame:
     """Top-k vaults by failures for each window length and window, with failed disks."""
     tagged = windowed(events.select("seq", "event_time", "vault_id", "model", "serial_number"), windows)
-    per_vault = disks_by_model(tagged, ["window_days", "ts", "vault_id"])
-    return top_k(per_vault, ["window_days", "ts"], k).select(*Q2_COLUMNS)
+    return _ranked_with_disks(tagged, ["window_days", "ts"], k).select(*Q2_COLUMNS)
 
 
 def failure_ranking_total(events: DataFrame, k: int = TOP_K) -> DataFrame:
     """Top-k vaults by failures over all events, with failed disks."""
-    per_vault = disks_by_model(events.select("seq", "vault_id", "model", "serial_number"), ["vault_id"])
-    return top_k(per_vault, [], k).select("rank", "vault_id", "failures", "disks")
+    return _ranked_with_disks(events.select("seq", "vault_id", "model", "serial_number"), [], k).select("rank", "vault_id", "failures", "disks")
 
 
 def ranking_lines(ranked: DataFrame) -> DataFrame:

@@ -42,24 +42,20 @@ class KafkaFeed:
         return opts
 
 
-# Default micro-batch bounds when reading a backlog as a stream: records of a
-# Kafka topic (up to 500 lines each) or files of a folder of feed records.
-# They bound the rows one key brings to a stateful step in one micro-batch.
-KAFKA_RECORDS_PER_TRIGGER = 20_000
-FEED_FILES_PER_TRIGGER = 256
-
-
 def _raw(spark: SparkSession, source, streaming: bool, max_per_trigger: int | None) -> DataFrame:
+    # Without an explicit limit a backlog is one micro-batch: the watermark moves
+    # between micro-batches, and partitions that lag would lose rows to it.
     ensure_utc(spark)
     if isinstance(source, KafkaFeed):
         reader = spark.readStream if streaming else spark.read
         reader = reader.format("kafka").options(**source.options(streaming))
-        if streaming:
-            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger or KAFKA_RECORDS_PER_TRIGGER)
+        if streaming and max_per_trigger:
+            reader = reader.option("maxOffsetsPerTrigger", max_per_trigger)
         return reader.load()
     if streaming:
         reader = spark.readStream.schema(FEED_SCHEMA)
-        reader = reader.option("maxFilesPerTrigger", max_per_trigger or FEED_FILES_PER_TRIGGER)
+        if max_per_trigger:
+            reader = reader.option("maxFilesPerTrigger", max_per_trigger)
         return reader.parquet(stream_path(spark, source))
     return spread(spark.read.parquet(source))
 

@@ -13,11 +13,16 @@ from pyspark.sql import functions as F
 from smartfleet.sources.feed import KafkaFeed
 
 
+def in_send_order(records: DataFrame) -> DataFrame:
+    """Records of each feed partition in one task and by offset, so that Kafka's offsets follow them."""
+    return records.repartition("partition").sortWithinPartitions("partition", "offset")
+
+
 def publish(records: DataFrame, target) -> None:
     """Write feed records (key, value, topic, partition, offset) to Kafka or to a folder."""
     if isinstance(target, KafkaFeed):
         (
-            records.select("key", "value", "partition")
+            in_send_order(records).select("key", "value", "partition")
             .write.format("kafka")
             .option("kafka.bootstrap.servers", target.bootstrap_servers)
             .option("topic", target.topic)

@@ -86,17 +86,17 @@ def read_shard_files(spark: SparkSession, root: str) -> DataFrame:
     return _files_to_lines(files)
 
 
-# Default bound on shard files per micro-batch; a file holds at most a few
-# thousand lines, so a batch and each shard's part of it stay bounded.
-SHARD_FILES_PER_TRIGGER = 1000
-
-
 def stream_shard_files(
     spark: SparkSession, root: str, max_files_per_trigger: int | None = None
 ) -> DataFrame:
-    """Shard files as a file stream; new files are taken in modification-time order."""
+    """Shard files as a file stream; new files are taken in modification-time order.
+
+    Without ``max_files_per_trigger`` all files that wait are one micro-batch,
+    so that the watermark drops none of their lines.
+    """
     ensure_utc(spark)
     reader = spark.readStream.option("latestFirst", False)
-    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger or SHARD_FILES_PER_TRIGGER)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     files = reader.text(shard_glob(root), wholetext=True)
     return _files_to_lines(files)
