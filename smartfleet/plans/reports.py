@@ -64,9 +64,8 @@ def temperature_totals(
 def _ranked_with_disks(events: DataFrame, window: list[str], k: int) -> DataFrame:
     """Count failures first and collect the disks of the k vaults kept only."""
     vault = [*window, "vault_id"]
-    top = top_k(failure_counts(events, vault), window, k)
-    disks = disks_by_model(events.join(top.select(*vault), vault, "left_semi"), vault)
-    return top.join(disks.select(*vault, "disks"), vault)
+    top = top_k(failure_counts(events, vault), window, k).select(*vault, "rank")
+    return disks_by_model(events.join(top, vault), [*vault, "rank"])
 
 
 def failure_ranking(events: DataFrame, windows=FAILURE_WINDOWS, k: int = TOP_K) -> DataFrame:
