@@ -4,8 +4,9 @@ Each micro-batch hands a key's new rows to the state function, which sorts
 them in arrival order, continues the recurrence from the stored state and
 stores the new state.  The state (one double per key) lives in the
 checkpoint, so any split of the input into micro-batches and any restart
-gives the same rows.  A batch's rows of one key are bounded by the trigger
-size (``maxOffsetsPerTrigger`` / ``maxFilesPerTrigger``).
+gives the same rows.  All rows that one key has in a micro-batch are held in
+memory; a limit on the micro-batch bounds them, but lets the watermark of a
+report drop rows of partitions that lag.
 """
 
 from __future__ import annotations
