@@ -163,14 +163,16 @@ def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") ->
 
     Every failure event (39 fields, integer time, flag and vault, flag 1) is
     also a reading (at least 38 fields, integer time and vault), so one pass
-    serves both reports: rows are the readings; ``is_failure`` marks failure
-    events, whose serial_number and model are kept (null elsewhere).
+    serves both reports: rows are the readings; ``is_event`` marks disk events
+    and ``is_failure`` failure events, whose serial_number and model are kept
+    (null elsewhere).
     """
     f = F.col(_F)
     t = time_token(field(f, FIELD_TIME))
     v = int_token(field(f, FIELD_VAULT), "int")
     flag = int_token(field(f, FIELD_FAILURE), "int")
-    failed = (F.size(f) == TELEMETRY_FIELDS) & F.coalesce(flag == 1, F.lit(False))
+    event = (F.size(f) == TELEMETRY_FIELDS) & flag.isNotNull()
+    failed = event & (flag == 1)
     return (
         with_fields(lines, line_col)
         .where((F.size(f) >= MIN_READING_FIELDS) & t.isNotNull() & v.isNotNull())
@@ -179,7 +181,8 @@ def parse_reports(lines: DataFrame, keep: list[str], line_col: str = "line") ->
             F.timestamp_millis(t).alias("event_time"),
             v.alias("vault_id"),
             decimal_number(field(f, FIELD_TEMPERATURE)).alias("temperature"),
-            failed.alias("is_failure"),
+            event.alias("is_event"),
+            F.coalesce(failed, F.lit(False)).alias("is_failure"),
             F.when(failed, field(f, FIELD_SERIAL)).alias("serial_number"),
             F.when(failed, field(f, FIELD_MODEL)).alias("model"),
         )

@@ -54,6 +54,9 @@ ORACLE_FILES = {
     "q2_report_files": "shard_file_failure_rankings.sql",
     "duplicate_feed_records": "resent_feed_records.sql",
     "feed_partition_summary": "feed_partition_health.sql",
+    "failure_warning_counters": "counter_rises_before_failures.sql",
+    "model_survival_curves": "model_survival_by_age.sql",
+    "stream_error_counter_alerts": "new_counter_highs.sql",
 }
 
 

@@ -87,20 +87,23 @@ def decode_records(records: DataFrame) -> DataFrame:
     )
 
 
-def unpack_messages(records: DataFrame) -> DataFrame:
+def unpack_messages(records: DataFrame, keep: list[str] | None = None) -> DataFrame:
     """One row per telemetry line of each record: partition, offset, line_index, line.
 
     The value is split on line feeds; ``line_index`` is the position among the
     pieces, empty pieces counted; empty pieces yield no row.  A re-sent record
-    yields its lines again under its own offset.
+    yields its lines again under its own offset.  ``keep`` names further columns
+    of the record to carry along.
     """
+    keep = keep or []
     text = F.col("value").cast("string")
     return (
         records.select(
+            *keep,
             "partition",
             "offset",
             F.posexplode(F.split(text, "\n", -1)).alias("line_index", "line"),
         )
         .where(F.col("line") != "")
-        .select("partition", "offset", F.col("line_index").cast("int").alias("line_index"), "line")
+        .select(*keep, "partition", "offset", F.col("line_index").cast("int").alias("line_index"), "line")
     )

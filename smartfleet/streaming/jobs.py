@@ -219,7 +219,7 @@ def _union(parts):
 # -- row streams -------------------------------------------------------------
 
 
-def _append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
+def append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None = None):
     """Append a row stream to a Parquet table; the file sink's log makes it exactly-once."""
     q = start(
         df.writeStream.format("parquet")
@@ -239,7 +239,7 @@ def stream_impute_readings_run(spark: SparkSession, source, table: str, checkpoi
     filled = impute_stream(readings, "partition", FEED_ORDER).select(
         *LINE_KEYS, "event_time", "vault_id", "temperature", "imputed"
     )
-    return _append_table(filled, table, checkpoint)
+    return append_table(filled, table, checkpoint)
 
 
 def stream_impute_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -252,7 +252,7 @@ def stream_impute_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_failure_events_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
     """Append every failure of the feed to an alert table, once."""
     events = parse_failures(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
-    return _append_table(
+    return append_table(
         events.select(*LINE_KEYS, "event_time", "serial_number", "model", "vault_id"), table, checkpoint
     )
 
@@ -267,7 +267,7 @@ def stream_failure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def stream_ingest_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
     """Append typed daily reports parsed from the feed to ``table``."""
     events = parse_events(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS, with_temperature=True)
-    return _append_table(events, table, checkpoint)
+    return append_table(events, table, checkpoint)
 
 
 def stream_ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
