@@ -97,6 +97,7 @@ def run_temperature_stream(
     offset = dict(TEMPERATURE_WINDOWS)[days]
     readings = parse_readings(lines, keep)
     stats = stream_temperature(readings, key, order, days, offset, delay=delay, metric=f"q1_{days}d_readings")
+    stats = stats.observe(f"q1_{days}d_results", F.count(F.lit(1)).alias("rows"))
     return run_available(stats, temperature_batch_writer(run, days), run.checkpoint, trigger=trigger)
 
 
@@ -147,9 +148,10 @@ def run_ranking_stream(
 ):
     """Start one failure ranking stream (one window length) and wait for it."""
     offset = dict(FAILURE_WINDOWS)[days]
-    return run_available(
-        stream_ranking(events, days, offset, k=k, delay=delay), ranking_batch_writer(run, days), run.checkpoint, trigger=trigger
+    ranked = stream_ranking(events, days, offset, k=k, delay=delay, metric=f"q2_{days}d_results").observe(
+        f"q2_{days}d_ranked", F.coalesce(F.sum(F.size("ranking")), F.lit(0)).alias("rows")
     )
+    return run_available(ranked, ranking_batch_writer(run, days), run.checkpoint, trigger=trigger)
 
 
 def feed_failure_stream(

@@ -70,8 +70,13 @@ def stream_temperature(
     )
 
 
-def stream_ranking(events: DataFrame, days: int, offset_days: int, k: int = TOP_K, delay: str = WATERMARK) -> DataFrame:
-    """Streaming top-k vaults per closed window: ts, ranking (array in rank order)."""
+def stream_ranking(
+    events: DataFrame, days: int, offset_days: int, k: int = TOP_K, delay: str = WATERMARK, metric: str = "results"
+) -> DataFrame:
+    """Streaming top-k vaults per closed window: ts, ranking (array in rank order).
+
+    ``metric`` counts the vaults of closed windows before they are ranked.
+    """
     watermarked = events.withWatermark("event_time", delay)
     per_vault = watermarked.groupBy(day_window(days, offset_days).alias("window"), "vault_id").agg(
         F.count(F.lit(1)).alias("failures"),
@@ -85,7 +90,7 @@ def stream_ranking(events: DataFrame, days: int, offset_days: int, k: int = TOP_
             "failures",
             group_disks(F.col("_ev")).alias("disks"),
         ).alias("e"),
-    )
+    ).observe(metric, F.count(F.lit(1)).alias("rows"))
     per_window = entries.groupBy("window").agg(F.slice(F.sort_array(F.collect_list("e")), 1, k).alias("top"))
     return per_window.select(
         F.unix_millis(F.col("window.end")).alias("ts"),
