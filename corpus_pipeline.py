@@ -27,8 +27,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of every group of nearly equal ones."""
-    return drop_similar_documents(docs)
+    """Keep one document of every group that shares four fifths of its runs of five words."""
+    return drop_similar_documents(docs, percent=80, width=5)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -195,7 +195,7 @@ def similar_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     return linked.unionByName(rows.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
-def drop_similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
+def drop_similar_documents(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """``docs`` with one document of every group of linked ones: the one with the smallest id.
 
     Of repeated rows one stays.  Different texts with one id stay or go
@@ -203,5 +203,5 @@ def drop_similar_documents(docs: DataFrame, percent: int = 90) -> DataFrame:
     """
     same_row = Window.partitionBy("doc_id", "text").orderBy(F.lit(0))
     stays = F.bool_or(F.col("doc_id") == F.col("component_id"))
-    gone = similar_components(docs, percent).groupBy("doc_id").agg(stays.alias("stays")).where("not stays").select("doc_id")
+    gone = similar_components(docs, percent, width).groupBy("doc_id").agg(stays.alias("stays")).where("not stays").select("doc_id")
     return docs.join(gone, "doc_id", "left_anti").withColumn("_copy", F.row_number().over(same_row)).where("_copy = 1").select(*docs.columns)
