@@ -159,16 +159,18 @@ def _similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     groups = slim.groupBy("group").agg(
         F.any_value("prefix").alias("prefix"), F.any_value("n_shingles").alias("n_shingles"), F.max("n_shared").alias("n_shared"), F.min("hub").alias("hub"), F.max("hub").alias("last_hub")
     )
-    entries = groups.select(F.explode("prefix").alias("hash"), "*")
+    # Entries leave the prefix itself behind: it grows with the text, and so would every one of them.
+    entries = groups.select(F.posexplode("prefix").alias("place", "hash"), *[c for c in groups.columns if c != "prefix"])
     a, b, x, y = entries.alias("a"), entries.alias("b"), slim.alias("x"), slim.alias("y")
     # Sets of sizes m and n need percent * (m + n) / (100 + percent) common hashes.
-    fits = lambda p, q: F.least(F.col(f"{p}.n_shared"), F.col(f"{q}.n_shared")) * (100 + percent) >= percent * (F.col(f"{p}.n_shingles") + F.col(f"{q}.n_shingles"))
-    once = F.get(F.array_intersect("a.prefix", "b.prefix"), F.lit(0)) == F.col("a.hash")
+    enough = lambda common, p, q: common * (100 + percent) >= percent * (F.col(f"{p}.n_shingles") + F.col(f"{q}.n_shingles"))
+    # From their first common hash on, two sets share no more than what follows it in either.
+    follow = lambda p: F.col(f"{p}.n_shared") - F.col(f"{p}.place")
     connected = (F.col("a.hub") == F.col("b.last_hub")) & (F.col("a.last_hub") == F.col("b.hub")) & (F.col("a.hub") == F.col("b.hub"))
-    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") < F.col("b.group")) & fits("a", "b") & ~connected & once)
-    pairs = pairs.select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).unionByName(groups.where("hub != last_hub").select(F.col("group").alias("left"), F.col("group").alias("right")))
+    pairs = a.join(b, (F.col("a.hash") == F.col("b.hash")) & (F.col("a.group") < F.col("b.group")) & enough(F.least(follow("a"), follow("b")), "a", "b") & ~connected)
+    pairs = pairs.select(F.col("a.group").alias("left"), F.col("b.group").alias("right")).distinct().unionByName(groups.where("hub != last_hub").select(F.col("group").alias("left"), F.col("group").alias("right")))
     ordered = (F.col("left") != F.col("right")) | (F.col("x.set_id") < F.col("y.set_id"))
-    members = pairs.join(x, F.col("left") == F.col("x.group")).join(y, (F.col("right") == F.col("y.group")) & ordered & (F.col("x.hub") != F.col("y.hub")) & fits("x", "y"))
+    members = pairs.join(x, F.col("left") == F.col("x.group")).join(y, (F.col("right") == F.col("y.group")) & ordered & (F.col("x.hub") != F.col("y.hub")) & enough(F.least("x.n_shared", "y.n_shared"), "x", "y"))
     return hub_links.unionByName(_linked(members.select(F.col("x.set_id").alias("a"), F.col("y.set_id").alias("b")), sets, percent))
 
 

@@ -102,12 +102,13 @@ def test_repeated_strings_equal_a_plain_search(odd):
         assert Counter((r.n_bytes, r.n_removed, r.n_spans, bytes(r.kept)) for r in remove_repeats(odd, length).collect()) == expected
 
 
-def shingles(text: str | None) -> frozenset:
+def shingles(text: str | None, width: int) -> frozenset:
     words = re.findall(r"[^\x20\x09-\x0D]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
-    return frozenset(zip(words, words[1:], words[2:])) if len(words) > 2 else frozenset([tuple(words)] if words else [])
+    return frozenset(tuple(words[i : i + width]) for i in range(max(1, len(words) - width + 1))) if words else frozenset()
 
 
-def test_components_equal_comparing_all_pairs(spark):
+@pytest.mark.parametrize("percent, width", [(90, 3), (80, 5)])
+def test_components_equal_comparing_all_pairs(spark, percent, width):
     """A chain of near copies, many copies with one or two changed words, and unrelated texts."""
     texts, chain = [*ODD_TEXTS], list(prose(21, 150))
     for i in range(12):
@@ -118,17 +119,17 @@ def test_components_equal_comparing_all_pairs(spark):
         copy[(i * 37) % 120] = f"new{i}"
         copy[(i * 53) % 120] = f"new{i}" if i % 2 else copy[(i * 53) % 120]
         texts.append(" ".join(copy))
-    sets = [shingles(t) for t in texts]
+    sets = [shingles(t, width) for t in texts]
     component = list(range(len(texts)))
     for _ in texts:
         for i, a in enumerate(sets):
             for j, b in enumerate(sets[:i]):
-                if a and 100 * len(a & b) >= 90 * len(a | b):
+                if a and 100 * len(a & b) >= percent * len(a | b):
                     component[i] = component[j] = min(component[i], component[j])
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
-    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(docs).collect()}
+    found = {r.doc_id: (r.n_shingles, r.component_id) for r in similar_components(docs, percent, width).collect()}
     assert found == {i: (len(s), c) for i, (s, c) in enumerate(zip(sets, component))}
-    assert {r.doc_id for r in drop_similar_documents(docs).collect()} == {i for i, c in enumerate(component) if i == c}
+    assert {r.doc_id for r in drop_similar_documents(docs, percent, width).collect()} == {i for i, c in enumerate(component) if i == c}
 
 
 def test_empty_tables_give_empty_results(spark):
