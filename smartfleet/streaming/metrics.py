@@ -1,19 +1,28 @@
 """Per-batch figures of streaming queries: late rows and stage throughput.
 
-Spark reports, for every micro-batch, its input rows and rate, its duration,
-the watermark and, per stateful operator, the rows dropped because their
-window had closed (``numRowsDroppedByWatermark``).  ``observe`` nodes in the
-report plans add named row counters per stage.  These helpers turn a query's
-progress into a small table (one row per batch, or per batch and stage).
+Spark reports, for every micro-batch, its input rows and rate, its duration and
+the watermark.  ``observe`` nodes in the report plans add named row counters per
+stage.  These helpers turn a query's progress into a small table (one row per
+batch, or per batch and stage).
+
+Spark's own ``numRowsDroppedByWatermark`` counts late rows after they are summed
+up per task and group, so the plans also observe how many rows reach each window.
 """
 
 from __future__ import annotations
 
 import json
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from smartfleet.functions.columns import epoch_ms, window_end_ms
+
+#: Windows that one micro-batch can reach before neighbouring ones are counted together.
+OBSERVED_WINDOWS = 10_000
+
 LATE_SCHEMA = T.StructType(
     [
         T.StructField("report", T.StringType()),
@@ -41,14 +50,35 @@ def _progress(query) -> list[dict]:
     return [json.loads(p.json) for p in query.recentProgress]
 
 
+def rows_by_window(days: int, offset_days: int) -> Column:
+    """Observable number of rows (y) for each window end in epoch ms (x)."""
+    return F.histogram_numeric(window_end_ms(epoch_ms("event_time"), days, offset_days), F.lit(OBSERVED_WINDOWS)).alias("by_window")
+
+
+def _millis(timestamp: str) -> int:
+    return round(datetime.fromisoformat(timestamp).timestamp() * 1000)
+
+
 def late_rows(report: str, query) -> list[tuple]:
-    """Rows dropped by the watermark per micro-batch of ``query``."""
-    out = []
+    """Rows dropped by the watermark per micro-batch of ``query``.
+
+    A row is late when its window had ended by the watermark of the batch before.
+    In the first batch of a resumed query that watermark is unknown, and Spark's
+    own count, which may take several rows of a group for one, stands in.
+    """
+    out, watermarks = [], {-1: 0}
     for p in _progress(query):
         ops = p.get("stateOperators") or []
-        dropped = sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)
         state = sum(int(o.get("numRowsTotal", 0)) for o in ops)
         wm = (p.get("eventTime") or {}).get("watermark")
+        closed = watermarks.get(int(p["batchId"]) - 1)
+        reached = [w for m in (p.get("observedMetrics") or {}).values() for w in m.get("by_window") or []]
+        if closed is None:
+            dropped = sum(int(o.get("numRowsDroppedByWatermark", 0)) for o in ops)
+        else:
+            dropped = sum(int(w["y"]) for w in reached if w["x"] <= closed)
+        if wm:
+            watermarks[int(p["batchId"])] = _millis(wm)
         out.append((report, int(p["batchId"]), int(p.get("numInputRows", 0)), dropped, state, wm))
     return out
 
@@ -62,6 +92,8 @@ def stage_rows(report: str, query) -> list[tuple]:
         stages = {"input": int(p.get("numInputRows", 0))}
         for name, metrics in (p.get("observedMetrics") or {}).items():
             for key, value in metrics.items():
+                if key == "by_window":
+                    continue
                 stages[f"{name}.{key}"] = int(value)
         sink = p.get("sink") or {}
         if "numOutputRows" in sink and int(sink["numOutputRows"]) >= 0:

@@ -4,8 +4,8 @@ Temperature report: lines -> readings -> per-key imputation (state in the
 checkpoint) -> one-day watermark on event time -> vault range filter ->
 tumbling window statistics, append mode.  A window is emitted once the
 watermark (largest event time seen minus the delay) passes its end, and rows
-reaching an already closed window are dropped and counted by Spark as
-``numRowsDroppedByWatermark``.
+reaching an already closed window are dropped.  The rows that reach each window
+are observed, from which ``metrics.late_rows`` counts those dropped.
 
 Failure ranking: lines -> failure events -> watermark (only failures move it)
 -> per (window, vault) failures and events -> per window top k, chained in
@@ -31,6 +31,7 @@ from smartfleet.functions.text import q1_line, q2_line
 from smartfleet.operators.stats import exact_mean
 from smartfleet.schema import TEMPERATURE_HEADER, TOP_K, VAULT_HI, VAULT_LO
 from smartfleet.streaming.impute_state import impute_stream
+from smartfleet.streaming.metrics import rows_by_window
 from smartfleet.streaming.sinks import write_batch_lines, write_batch_table
 from smartfleet.streaming.start import start
 
@@ -55,7 +56,7 @@ def stream_temperature(
     """Streaming temperature statistics: ts, vault_id, count, mean_s194, stddev_s194."""
     filled = impute_stream(readings.select(key, *order, "event_time", "vault_id", "temperature"), key, order)
     watermarked = filled.withWatermark("event_time", delay).observe(metric, F.count(F.lit(1)).alias("rows"))
-    in_range = watermarked.where(F.col("vault_id").between(VAULT_LO, VAULT_HI))
+    in_range = watermarked.where(F.col("vault_id").between(VAULT_LO, VAULT_HI)).observe(f"{metric}_reached", rows_by_window(days, offset_days))
     stats = in_range.groupBy(day_window(days, offset_days).alias("w"), "vault_id").agg(
         F.count(F.lit(1)).alias("count"),
         exact_mean("temperature").alias("_mean"),
@@ -77,7 +78,7 @@ def stream_ranking(
 
     ``metric`` counts the vaults of closed windows before they are ranked.
     """
-    watermarked = events.withWatermark("event_time", delay)
+    watermarked = events.withWatermark("event_time", delay).observe(f"{metric}_reached", rows_by_window(days, offset_days))
     per_vault = watermarked.groupBy(day_window(days, offset_days).alias("window"), "vault_id").agg(
         F.count(F.lit(1)).alias("failures"),
         F.collect_list(event_entry()).alias("_ev"),

@@ -66,15 +66,21 @@ def test_closing_windows_and_top_two(spark):
 
 
 def test_late_rows_are_counted_and_dropped(spark):
+    """Fifty late rows of one vault count as fifty; rows of the batch in which a window closes are kept."""
+    late = [tel(1, 1003)] * 50 + [tel(2, 1004), tel(5, 1003)]
+    batches = [[tel(1, 1001)], [tel(5, 1001)], [tel(1, 1002)], late, [tel(9, 1001)]]
     folder = tempfile.mkdtemp(prefix="feed-")
-    write_batches(folder, [[tel(1, 1)], [tel(5, 1)], [tel(1, 2)], [tel(1, 3)], [tel(9, 1)]])
-    run = _run(spark, "late")
-    query = jobs.run_ranking_stream(jobs.feed_failure_stream(spark, folder, 1), 1, run)
-    rows = jobs.read_batches(spark, run.typed, jobs.Q2_SCHEMA).collect()
-    day1 = sorted(r.vault_id for r in rows if r.ts == BASE + DAY)
-    assert day1 == [1, 2]
-    assert sum(r[3] for r in late_rows("q2", query)) >= 1
-    assert all(r.ts != BASE + 9 * DAY for r in rows)
+    write_batches(folder, batches)
+    ranking, temperature = _run(spark, "late"), _run(spark, "late")
+    queries = [
+        jobs.run_ranking_stream(jobs.feed_failure_stream(spark, folder, 1), 1, ranking),
+        jobs.stream_q1_feed(spark, folder, 1, temperature, 1),
+    ]
+    for run, schema, query in zip((ranking, temperature), (jobs.Q2_SCHEMA, jobs.Q1_SCHEMA), queries):
+        rows = jobs.read_batches(spark, run.typed, schema).collect()
+        assert sorted(r.vault_id for r in rows if r.ts == BASE + DAY) == [1001, 1002]
+        assert all(r.ts != BASE + 9 * DAY for r in rows)
+        assert [r[3] for r in late_rows("report", query)][:5] == [0, 0, 0, 51, 0]
 
 
 def test_other_vaults_move_the_temperature_watermark(spark):
