@@ -10,9 +10,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
+from smartfleet.operators.upsert import STATE_COLUMNS, merge
 from smartfleet.plans import feed as batch_feed
+from smartfleet.sources.tables import drive_days
 from smartfleet.streaming import jobs
 from smartfleet.streaming.metrics import late_rows
+from smartfleet.streaming.upsert import latest_state, upsert_stream
 
 DAY = 86_400_000
 BASE = 19448 * DAY  # 2023-04-01
@@ -167,3 +170,18 @@ def test_longer_watermark_delay_keeps_windows_open(spark):
         run = _run(spark, "delay")
         jobs.stream_q1_feed(spark, folder, 1, run, 1, delay=delay)
         assert jobs.read_batches(spark, run.typed, jobs.Q1_SCHEMA).count() == expected, delay
+
+
+def test_latest_state_over_batches_repeats_and_a_restart(spark, data_root):
+    """Reports in four batches, one of them sent twice, with a restart in between, give the state of one merge."""
+    reports = drive_days(spark, f"{data_root}/sf0.001").persist()
+    folder, out = tempfile.mkdtemp(prefix="reports-"), tempfile.mkdtemp(prefix="state-")
+    for parts in ((2, 0), (3, 2, 1)):
+        for part in parts:
+            reports.where(F.pmod(F.xxhash64("serial_number", "seq"), F.lit(4)) == part).coalesce(1).write.mode("append").parquet(folder)
+        stream = spark.readStream.schema(reports.schema).option("maxFilesPerTrigger", 1).parquet(folder)
+        upsert_stream(stream, f"{out}/state", f"{out}/checkpoint")
+    versions = [name for name in os.listdir(f"{out}/state") if name.startswith("version=")]
+    assert len(versions) == 5
+    rows = lambda df: sorted(map(str, df.select(*STATE_COLUMNS).collect()))
+    assert rows(latest_state(spark, f"{out}/state")) == rows(merge(None, reports))
