@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from smartfleet.operators.failures import top_k
+from smartfleet.operators.failures import disks_by_model, failure_counts, top_k
 from smartfleet.operators.parsing import parse_events, parse_failures, parse_readings
 from smartfleet.schema import DISKS_TYPE, FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K
 from smartfleet.session import work_dir
@@ -31,7 +31,7 @@ from smartfleet.streaming.reports import (
     temperature_batch_writer,
 )
 from smartfleet.streaming.metrics import LATE_SCHEMA, THROUGHPUT_SCHEMA, as_table, late_rows, stage_rows
-from smartfleet.streaming.sinks import read_batches
+from smartfleet.streaming.sinks import batch_path, earlier_batches, read_batches, write_batch_table
 from smartfleet.streaming.start import start
 from smartfleet.streaming.upsert import latest_state, upsert_stream
 
@@ -280,35 +280,32 @@ def stream_ingest_reports(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def running_ranking_run(spark: SparkSession, source, table: str, checkpoint: str, k: int = TOP_K, max_per_trigger: int | None = None):
-    """Keep a failure ranking since the start of the data, rewritten after each micro-batch.
+    """Keep a failure ranking since the start of the data, written anew after each micro-batch.
 
-    The stream keeps, per vault and model, the failure count and the failed
-    serials with their arrival order (complete mode: every micro-batch sees
-    the whole table, which holds one entry per failure event).  Each
-    micro-batch folds the models into vaults, ranks them and rewrites the
-    ranking.
+    Every micro-batch appends its failures to ``<table>-events`` and adds them
+    to the counts per vault in ``<table>-counts``.  The vaults are ranked by these
+    counts, and only the ``k`` vaults kept have their disks read from the
+    events.  A batch that runs again replaces what it wrote.
     """
-    events = feed_failure_stream(spark, source, max_per_trigger)
-    per_model = events.groupBy("vault_id", "model").agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.collect_list(F.struct(F.col("seq").alias("o"), F.col("serial_number").alias("s"))).alias("_l"),
-    )
+    events = feed_failure_stream(spark, source, max_per_trigger).select("seq", "vault_id", "model", "serial_number")
+    events_table, counts_table = f"{table}-events", f"{table}-counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        entry = F.struct(F.col("model"), F.transform(F.sort_array("_l"), lambda e: e["s"]).alias("serials"))
-        per_vault = batch.groupBy("vault_id").agg(
-            F.sum("_n").cast("long").alias("failures"), F.sort_array(F.collect_list(entry)).alias("disks")
-        )
-        ranked = top_k(per_vault, [], k).select("rank", "vault_id", "failures", "disks")
-        ranked.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
-
-    q = start(
-        per_model.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True),
-        spark,
-    )
+        session = batch.sparkSession
+        write_batch_table(batch, events_table, batch_id)
+        counts = failure_counts(session.read.schema(batch.schema).parquet(batch_path(events_table, batch_id)), ["vault_id"])
+        if earlier_batches(session, counts_table, batch_id):
+            earlier = session.read.parquet(counts_table).where(F.col("batch") < batch_id)
+            last = earlier.agg(F.max("batch")).first()[0]
+            both = counts.unionByName(earlier.where(F.col("batch") == last).drop("batch"))
+            counts = both.groupBy("vault_id").agg(F.sum("failures").alias("failures"))
+        write_batch_table(counts, counts_table, batch_id)
+        top = top_k(session.read.schema(counts.schema).parquet(batch_path(counts_table, batch_id)), [], k).select("vault_id", "rank")
+        so_far = session.read.parquet(events_table).where(F.col("batch") <= batch_id)
+        ranked = disks_by_model(so_far.join(top, "vault_id"), ["rank", "vault_id"])
+        write_batch_table(ranked.select("rank", "vault_id", "failures", "disks"), table, batch_id)
+
+    q = start(events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(write).trigger(availableNow=True), spark)
     q.awaitTermination()
     return q
 

@@ -152,6 +152,18 @@ def test_row_streams_equal_their_batch_forms(spark, data_root):
     assert key(running.select(*total.columns)) == key(total)
 
 
+def test_running_ranking_adds_up_over_batches_and_a_restart(spark):
+    folder, out = tempfile.mkdtemp(prefix="feed-"), tempfile.mkdtemp(prefix="running-")
+    batches = [[tel(1, 1, serial="a"), tel(1, 2, serial="b")], [tel(2, 2, serial="c")], [tel(1, 3, serial="d")] * 3]
+    write_batches(f"{out}/staged", batches)
+    for arrived in ((0, 1), (2,)):
+        for i in arrived:
+            shutil.copy2(f"{out}/staged/batch-{i:03d}.parquet", folder)
+        jobs.running_ranking_run(spark, folder, f"{out}/ranking", f"{out}/checkpoint", k=2, max_per_trigger=1)
+    ranking = spark.read.parquet(f"{out}/ranking").where("batch = 2").orderBy("rank").collect()
+    assert [(r.rank, r.vault_id, r.failures, r.disks[0].serials) for r in ranking] == [(1, 3, 3, ["d", "d", "d"]), (2, 2, 2, ["b", "c"])]
+
+
 def test_running_temperature_totals_equal_batch(spark, data_root):
     from smartfleet.plans.feed import ORDER, feed_readings, feed_source
     from smartfleet.plans.reports import temperature_totals
