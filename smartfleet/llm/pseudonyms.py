@@ -13,7 +13,6 @@ import hashlib
 import re
 import string
 from collections.abc import Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +35,14 @@ PATTERN = re.compile(
       | (?<![\w-])(?P<card>[0-9](?:[ -]?[0-9]){12,18})(?![\w]|-[0-9])""",
     re.VERBOSE,
 )
+#: Country code of a phone number, with the zero that is dialled only inside the country.
+COUNTRY = re.compile(r"\+(?P<code>[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|[0-9]{3}|[0-9]{1,2})(?:[ .-]?\(0\))?")
+#: Fewest and most digits after the country code; 7 to 12 where a country is not listed.
+PHONE_DIGITS = {code: (least, most) for least, most, codes in [
+    (10, 10, "1 7 30 52 57 58 90 91 98"), (9, 9, "27 31 33 34 40 41 48 56 61 93 94 351 380 420 421 966"), (8, 8, "45 65 370 371 386 852"),
+    (8, 9, "32 36 51 66 385 971 972"), (9, 10, "44 81 84 92"), (8, 10, "20 60 63 64 82"), (10, 11, "54 55 86"), (6, 11, "39 49"),
+    (7, 10, "46 95"), (7, 9, "353 354 359"), (8, 12, "62"), (6, 8, "53"), (5, 12, "358"), (5, 13, "43"), (5, 8, "47"), (4, 11, "352"),
+] for code in codes.split()}
 #: Every kind holds a digit or an at sign; texts without either are passed on as they are.
 MARKS = np.zeros(256, bool)
 MARKS[list(b"0123456789@")] = True
@@ -142,8 +149,27 @@ def _date(text: str, key: bytes) -> str | None:
     return new.strftime("%Y-%m-%d" if year_first else separator.join(("%m", "%d", "%Y") if swapped else ("%d", "%m", "%Y")))
 
 
+def _phone_end(text: str, start: int, end: int) -> int:
+    """Where the phone number at ``start`` ends, ``end`` at the latest.
+
+    It ends with a group of digits, at a length its country uses if there is one,
+    and before the next address, date or other number.
+    """
+    if not (country := COUNTRY.match(text, start, end)):
+        return end
+    least, most = PHONE_DIGITS.get(country["code"], (7, 12))
+    n, ends = 0, []
+    for group in re.compile("[0-9]+").finditer(text, country.end(), end):
+        if n >= min(least, 7) and PATTERN.match(text, group.start()):
+            break
+        n += len(group.group())
+        ends.append((n, group.end()))
+    usual = [at for n, at in ends if least <= n <= most]
+    return max(usual or [at for n, at in ends if 7 <= n <= 14], default=end)
+
+
 def _phone(text: str, key: bytes) -> str | None:
-    country = re.match(r"\+[0-9]{1,3}(?=[ .(-])|\+1|", text).group()
+    country = found.group() if (found := COUNTRY.match(text)) else ""
     digits = re.sub("[^0-9]", "", text[len(country) :])
     if not 7 <= len(digits) <= 14:
         return None
@@ -167,10 +193,18 @@ def _ssn(text: str, key: bytes) -> str:
 KINDS = {"email": _email, "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "phone": _phone, "ssn": _ssn, "card": _card}
 
 
-def _replacement(match: re.Match, key: bytes, counts: list[int]) -> str:
-    new = KINDS[match.lastgroup](match.group(), key)
-    counts[0] += new is not None
-    return match.group() if new is None else new
+def _replaced(text: str, key: bytes) -> tuple[str, int]:
+    """``text`` with pseudonyms, and how many."""
+    parts, done, at, count = [], 0, 0, 0
+    while match := PATTERN.search(text, at):
+        kind, (start, at) = match.lastgroup, match.span()
+        if kind == "phone":
+            at = _phone_end(text, start, at)
+        new = KINDS[kind](text[start:at], key)
+        if new is not None:
+            parts += text[done:start], new
+            done, count = at, count + 1
+    return "".join([*parts, text[done:]]), count
 
 
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
@@ -194,9 +228,7 @@ def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
                 if len(marked := np.flatnonzero(texts.sums(MARKS[texts.data]))):
                     values = new.to_pylist()
                     for i in marked:
-                        count = [0]
-                        values[i] = PATTERN.sub(partial(_replacement, key=key, counts=count), values[i])
-                        counts[i] = count[0]
+                        values[i], counts[i] = _replaced(values[i], key)
                     new = pa.array(values, new.type)
                 columns = [new if name == "text" else c for name, c in zip(rows.schema.names, rows.columns)]
                 yield pa.RecordBatch.from_arrays([*columns, pa.array(counts)], [*rows.schema.names, "n_pseudonyms"])
