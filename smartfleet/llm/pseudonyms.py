@@ -43,6 +43,13 @@ PHONE_DIGITS = {code: (least, most) for least, most, codes in [
     (8, 9, "32 36 51 66 385 971 972"), (9, 10, "44 81 84 92"), (8, 10, "20 60 63 64 82"), (10, 11, "54 55 86"), (6, 11, "39 49"),
     (7, 10, "46 95"), (7, 9, "353 354 359"), (8, 12, "62"), (6, 8, "53"), (5, 12, "358"), (5, 13, "43"), (5, 8, "47"), (4, 11, "352"),
 ] for code in codes.split()}
+#: Groups that a card or IBAN may consist of inside a longer run of groups, and what they form without separators.
+#: One number in ten passes the check of cards, and tables of numbers have many parts. Such a part therefore has to
+#: have groups of three digits or more and, unless it is one group or starts the run, first digits and a length of a card network.
+PART = {
+    "card": (re.compile("[0-9]{3,}(?![0-9])(?:[ -][0-9]{3,}(?![0-9]))*"), re.compile("4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})|(?:5[0-8]|2[2-7])[0-9]{14}|3[47][0-9]{13}|3[0689][0-9]{12}|(?:35|6[0-9])[0-9]{14,17}")),
+    "iban": (re.compile("[0-9A-Z]+(?: [0-9A-Z]+)*"), re.compile("[A-Z]{2}[0-9]{2}[0-9A-Z]{11,30}")),
+}
 #: Every kind holds a digit or an at sign; texts without either are passed on as they are.
 MARKS = np.zeros(256, bool)
 MARKS[list(b"0123456789@")] = True
@@ -193,14 +200,43 @@ def _ssn(text: str, key: bytes) -> str:
 KINDS = {"email": _email, "secret": _secret, "iban": _iban, "ip": _ip, "date": _date, "phone": _phone, "ssn": _ssn, "card": _card}
 
 
+def _part_end(text: str, start: int, end: int, kind: str, key: bytes, network: bool = True) -> int | None:
+    """Where the longest valid card or IBAN of whole groups ends that starts at ``start``, ``end`` at the latest."""
+    groups, whole = PART[kind]
+    end = found.end() if (found := groups.match(text, start, end)) else start
+    for at in range(end, start + 12, -1):
+        if at == end or text[at] in " -":
+            plain = re.sub("[ -]", "", text[start:at])
+            if (whole.fullmatch(plain) if network and not text[start:at].isdigit() else len(plain) > 12) and KINDS[kind](text[start:at], key):
+                return at
+    return None
+
+
 def _replaced(text: str, key: bytes) -> tuple[str, int]:
-    """``text`` with pseudonyms, and how many."""
-    parts, done, at, count = [], 0, 0, 0
+    """``text`` with pseudonyms, and how many.
+
+    Cards and IBANs may stand among other numbers and words.  The parts of a
+    match are tried too, and if none is valid, the search goes on behind its
+    first group.
+    """
+    parts, done, at, count, tried = [], 0, 0, 0, 0
     while match := PATTERN.search(text, at):
         kind, (start, at) = match.lastgroup, match.span()
         if kind == "phone":
             at = _phone_end(text, start, at)
-        new = KINDS[kind](text[start:at], key)
+        if kind not in PART:
+            new = KINDS[kind](text[start:at], key)
+        elif end := _part_end(text, start, at, kind, key):
+            at, new = end, KINDS[kind](text[start:end], key)
+        else:
+            groups = [start + g.start() for g in re.finditer("[0-9A-Z]+", match.group())]
+            new, end = None, at
+            if start >= tried and not any(_part_end(text, g, at, kind, key) for g in groups[1:]):
+                if not KINDS[kind](match.group(), key):
+                    end = _part_end(text, start, at, kind, key, network=False)
+                new = end and KINDS[kind](text[start:end], key)
+            tried = max(tried, at)
+            at = end if new else groups[1] if len(groups) > 1 else at
         if new is not None:
             parts += text[done:start], new
             done, count = at, count + 1
