@@ -1,12 +1,13 @@
 """Remove long byte strings that occur more than once in a corpus.
 
-Ranks of strings grow by doubling: positions whose half-length string is unique
-are settled, the others are ranked again at the full length.  Ranking every byte
-would exchange many times the corpus, so the first round ranks one anchor for
-each run of neighbouring positions: the smallest half-length string inside their
-full-length strings.  Equal strings have equal anchors, so no repeat is missed.
-An anchor's whole surroundings are ranked along with it; where those repeat, all
-positions of the run do.  Only what is left is ranked position by position.
+Repeats are found by counting 64-bit hashes of strings, not by sorting suffixes
+or by prefix doubling: ranking every byte position would exchange about ten bytes
+for each byte of text in every round.  Counted first is one anchor for each run of
+neighbouring positions: the smallest half-length string inside their full-length
+strings.  Equal strings have equal anchors, so no repeat is missed.  An anchor's
+whole surroundings are counted along with it; where those repeat, all positions
+of the run do.  Only for what is left are full-length strings counted position
+by position.
 """
 
 from __future__ import annotations
