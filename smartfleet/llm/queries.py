@@ -6,6 +6,8 @@ or conversation; digests stand for texts, so that results stay small.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,12 +15,14 @@ from smartfleet.llm.chat_trees import as_reply_chains, format_conversations, los
 from smartfleet.llm.curriculum import plan_curriculum, word_count
 from smartfleet.llm.decontamination import find_benchmark_passages
 from smartfleet.llm.main_text import extract_main_text
+from smartfleet.llm.piece_encoding import decode_pieces, encode_pieces
 from smartfleet.llm.passage_attention import fit_attention_model, score_by_attention
 from smartfleet.llm.pseudonyms import pseudonymize
 from smartfleet.llm.quality_rules import fit_quality_model, score_quality
 from smartfleet.llm.repeated_passages import remove_repeats
 from smartfleet.llm.similar_documents import similar_components
 from smartfleet.llm.storage import shared_folder, written
+from smartfleet.llm.text_frames import fill_in_middle, frame_digests
 from smartfleet.llm.web_archive import read_records, write_archive
 from smartfleet.sources.tables import read_table
 
@@ -100,3 +104,20 @@ def repeated_passages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What is left of every document without strings of 200 bytes that occur elsewhere too."""
     left = remove_repeats(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
     return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How every document is cut and rearranged for fill-in-middle training, read back from its frames."""
+    found = frame_digests(fill_in_middle(read_table(spark, tables_dir, "documents").select("doc_id", "text")))
+    return found.withColumnRenamed("n_units", "n")
+
+
+def piece_ids(spark: SparkSession, tables_dir: str, model_path: str | None = None) -> DataFrame:
+    """SentencePiece ids of every document, and the text decoded from them.
+
+    ``model_path`` defaults to piece_bpe_32k.model in the folder that TOKENIZER_DIR names.
+    """
+    model_path = model_path or os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    encoded = encode_pieces(read_table(spark, tables_dir, "documents").select("doc_id", "text"), model_path)
+    digested = encoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), F.sha2(F.array_join("ids", " "), 256).alias("ids_sha256"), "ids")
+    return decode_pieces(digested, model_path).select("doc_id", "n_tokens", "ids_sha256", F.sha2("text", 256).alias("decoded_sha256"))
