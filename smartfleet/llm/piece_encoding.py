@@ -29,11 +29,16 @@ SPACE = "▁"
 BATCH_IDS, KNOWN_WORDS, KNOWN_LENGTH = 1 << 20, 1 << 19, 64
 
 
+@lru_cache(maxsize=1)
+def sentencepiece_model(model_path: str) -> SentencePieceProcessor:
+    return SentencePieceProcessor(model_file=model_path)
+
+
 class PrefixTable(dict):
-    """Ids of the words met so far; a word not met yet is encoded through its prefixes."""
+    """Ids of the words met so far, 4 bytes each; a word not met yet is encoded through its prefixes."""
 
     def __init__(self, model_path: str) -> None:
-        self.library = SentencePieceProcessor(model_file=model_path)
+        self.library = sentencepiece_model(model_path)
         numbers = [i for i in range(self.library.get_piece_size()) if not (self.library.is_control(i) or self.library.is_unknown(i) or self.library.is_byte(i))]
         self.numbers = {self.library.id_to_piece(i): i for i in numbers}
         self.scores = {piece: self.library.get_score(i) for piece, i in self.numbers.items()}
@@ -77,20 +82,21 @@ class PrefixTable(dict):
         by_bytes = [self.library.piece_to_id(f"<0x{b:02X}>") for b in character.encode()]
         return by_bytes if all(map(self.library.is_byte, by_bytes)) else [self.library.unk_id()]
 
-    def __missing__(self, word: str) -> array:
+    def __missing__(self, word: str) -> bytes:
         pieces, numbers = self.pieces(word), self.numbers
         try:
-            ids = array("i", [numbers[piece] for piece in pieces])
+            ids = array("i", [numbers[piece] for piece in pieces]).tobytes()
         except KeyError:
-            ids = array("i", chain.from_iterable([numbers[piece]] if piece in numbers else self.other_ids(piece) for piece in pieces))
+            ids = array("i", chain.from_iterable([numbers[piece]] if piece in numbers else self.other_ids(piece) for piece in pieces)).tobytes()
         if len(word) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_WORDS:
                 self.clear()
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> Iterator[int]:
-        return chain.from_iterable(map(self.__getitem__, self.words(self.library.normalize(text))))
+    def encode(self, text: str) -> bytes:
+        """The ids of a text, 4 bytes each."""
+        return b"".join(map(self.__getitem__, self.words(self.library.normalize(text))))
 
 
 @lru_cache(maxsize=1)
@@ -109,17 +115,16 @@ def encode_pieces(docs: DataFrame, model_path: str, end: bool = True) -> DataFra
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = prefix_table(model_path)
+        last = array("i", [table.library.eos_id()] if end else []).tobytes()
         for batch in batches:
-            ids, cuts, first = array("i"), [0], 0
+            ids, cuts, first = bytearray(), [0], 0
             for row, text in enumerate(batch["text"], 1):
-                ids.extend(table.encode(text.as_py() or ""))
-                if end:
-                    ids.append(table.library.eos_id())
-                cuts.append(len(ids))
-                if len(ids) >= BATCH_IDS or row == len(batch):
+                ids += table.encode(text.as_py() or "") + last
+                cuts.append(len(ids) // 4)
+                if cuts[-1] >= BATCH_IDS or row == len(batch):
                     lists = pa.ListArray.from_arrays(pa.array(cuts, pa.int32()), pa.array(np.frombuffer(ids, np.int32)))
                     yield pa.RecordBatch.from_arrays([batch["_row"].slice(first, row - first), lists], ["_row", "ids"])
-                    ids, cuts, first = array("i"), [0], row
+                    ids, cuts, first = bytearray(), [0], row
 
     return _row_by_row(docs, "text", "ids", "array<int>", encode)
 
@@ -131,7 +136,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        library = prefix_table(model_path).library
+        library = sentencepiece_model(model_path)
         for batch in batches:
             texts = [library.decode(ids.values.to_pylist()) if ids.is_valid and len(ids) else "" for ids in batch["ids"]]
             yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(texts, pa.string())], ["_row", "text"])

@@ -6,6 +6,7 @@ import hashlib
 import os
 import re
 
+import numpy as np
 import pytest
 import zstandard
 from pyspark.sql import functions as F
@@ -47,7 +48,7 @@ def test_ids_of_mixed_pieces_equal_the_library(model_path):
     parts = [*"abeht19.é日▁\n😀", " ", "  ", " " * 17, "the", "ing", "er", "==", "____", "###"]
     for seed in range(4000):
         text = "".join(parts[(seed * 31 + i * i * 7 + i * (seed % 29)) % len(parts)] for i in range(seed % 15))
-        assert list(table.encode(text)) == table.library.encode(text), text
+        assert np.frombuffer(table.encode(text), np.int32).tolist() == table.library.encode(text), text
 
 
 @pytest.mark.parametrize("frame_bytes", [4, 50, 1 << 16])
