@@ -46,9 +46,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], budget: float, ma
     )
     left = budget * F.sum("source_size").over(everything) - F.coalesce(F.sum("_most").over(before), F.lit(0.0))
     open_weight = F.sum("_weight").over(everything) - F.coalesce(F.sum("_weight").over(before), F.lit(0.0))
-    levels = sources.withColumn("_level", left / open_weight)
+    levels = sources.withColumn("_level", left / open_weight).withColumn("_place", F.row_number().over(by_level))
     # The first source that its level does not fill settles the level of all later ones.
-    settled = F.min(F.when(F.col("_level") < F.col("_full"), F.struct("_full", "_level"))).over(everything)["_level"]
+    settled = F.min(F.when(F.col("_level") < F.col("_full"), F.struct("_place", "_level"))).over(everything)["_level"]
     target = F.least(F.col("_most"), F.coalesce(settled * F.col("_weight"), F.col("_most")))
     return levels.select("source", "source_size", target.alias("target"), (turn % 3 - 1).cast("double").alias("_slope"))
 
