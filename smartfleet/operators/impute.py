@@ -62,27 +62,28 @@ def step_state(values, s: float) -> float:
     return s
 
 
-def fill_values(values, s: float):
-    """Filled values (a float array) and the final state, from state ``s``.
+def running_states(values, s: float) -> np.ndarray:
+    """The state after each of ``values`` (NaN = missing), from state ``s``.
 
     Only present values move the state, so the sequential loop runs over
     them alone; each missing value then takes the state left by the last
     present value before it (or the incoming state), found in one
     vectorized step.
     """
-    arr = np.asarray(values, dtype="float64")
-    present = ~np.isnan(arr)
+    present = ~np.isnan(values)
     states = [s]
     append = states.append
-    for x in arr[present].tolist():
+    for x in values[present].tolist():
         s = round((x + s) / 2.0, 3)
         append(s)
-    out = arr.copy()
-    missing = ~present
-    if missing.any():
-        last_present = np.cumsum(present)
-        out[missing] = np.asarray(states, dtype="float64")[last_present[missing]]
-    return out, s
+    return np.asarray(states, dtype="float64")[np.cumsum(present)]
+
+
+def fill_values(values, s: float):
+    """Filled values (a float array) and the final state, from state ``s``."""
+    arr = np.asarray(values, dtype="float64")
+    states = running_states(arr, s)
+    return np.where(np.isnan(arr), states, arr), float(states[-1]) if len(arr) else s
 
 
 def _key_text(v) -> str:
@@ -149,12 +150,18 @@ def impute_running(
     value: str = "temperature",
     flag: str = "imputed",
     partitions: int | None = None,
+    initial: dict | None = None,
+    state: str | None = None,
 ) -> DataFrame:
     """Fill ``value`` by the running estimate per ``key`` in ``order``.
 
     Returns the rows of ``df`` (all its columns) with ``value`` never null and
     a boolean ``flag`` marking filled rows.  Missing means null or NaN.  Rows
     equal in ``key`` and ``order`` must be identical copies; each is processed.
+
+    ``initial`` maps keys to the state that earlier rows left (0 for others);
+    ``state`` names a column for the state after each row.  With both, rows that
+    come in pieces are filled as if they had come at once.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -172,7 +179,9 @@ def impute_running(
     staged = sorted_rows.checkpoint(eager=False)
     bounds = staged.agg(F.min(value).alias("lo"), F.max(value).alias("hi")).first()
     sorted_rows.unpersist()
-    lo, hi = state_bounds(bounds["lo"], bounds["hi"])
+    initial = {_key_text(k): s for k, s in (initial or {}).items()}
+    known = [x for x in (bounds["lo"], bounds["hi"], *initial.values()) if x is not None]
+    lo, hi = state_bounds(min(known, default=None), max(known, default=None))
 
     def summarize(batches):
         # One pass over the partition's Arrow batches; memory stays at one batch.
@@ -189,7 +198,7 @@ def impute_running(
                 elif k != last_key:
                     if in_first:
                         first_end, in_first = (a if met else None), False
-                    segments, last_key, s = segments + 1, k, 0.0
+                    segments, last_key, s = segments + 1, k, initial.get(k, 0.0)
                 chunk = vals[start:stop]
                 if in_first:
                     if not met:
@@ -226,7 +235,7 @@ def impute_running(
         )
 
     summary = sorted(staged.mapInPandas(summarize, _SUMMARY).collect(), key=lambda r: r["pid"])
-    starts = _resolve_starts(staged, summary, key_name, val_name)
+    starts = _resolve_starts(staged, summary, key_name, val_name, initial)
 
     out_schema = T.StructType(
         [
@@ -234,6 +243,7 @@ def impute_running(
             for f in staged.schema.fields
         ]
         + [T.StructField(flag, T.BooleanType(), False)]
+        + ([T.StructField(state, T.DoubleType(), False)] if state else [])
     )
 
     def fill(batches):
@@ -242,21 +252,24 @@ def impute_running(
         for pdf in batches:
             raw = pdf[val_name].astype("float64")
             vals = raw.to_numpy()
-            filled = np.empty(len(vals), dtype="float64")
+            states = np.empty(len(vals), dtype="float64")
             for start, stop, k in _runs(pdf[key_name]):
                 if k != current:
-                    s = starts.get(pid, 0.0) if current is None else 0.0
+                    s = starts[pid] if current is None else initial.get(k, 0.0)
                     current = k
-                filled[start:stop], s = fill_values(vals[start:stop], s)
-            pdf[val_name] = pd.Series(filled, index=pdf.index, dtype="float64")
+                states[start:stop] = running_states(vals[start:stop], s)
+                s = float(states[stop - 1])
+            pdf[val_name] = pd.Series(np.where(np.isnan(vals), states, vals), index=pdf.index, dtype="float64")
             pdf[flag] = raw.isna().to_numpy()
+            if state:
+                pdf[state] = states
             yield pdf
 
     filled = staged.mapInPandas(fill, out_schema)
     return filled.withColumns({c: F.timestamp_micros(c) for c in times})
 
 
-def _resolve_starts(staged: DataFrame, summary, key_name: str, val_name: str) -> dict:
+def _resolve_starts(staged: DataFrame, summary, key_name: str, val_name: str, initial: dict) -> dict:
     """Incoming state of each partition's first key, from the per-partition summaries."""
     ends = {r["pid"]: r["last_end"] for r in summary}
     starts: dict[int, float] = {}
@@ -266,7 +279,7 @@ def _resolve_starts(staged: DataFrame, summary, key_name: str, val_name: str) ->
         for r in summary:
             pid = r["pid"]
             if r["first_key"] != prev_key:
-                start, start_known = 0.0, True
+                start, start_known = initial.get(r["first_key"], 0.0), True
             else:
                 start, start_known = prev_end, known
             if start_known:
