@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import epoch_ms
 from smartfleet.operators.disk_history import finite
-from smartfleet.operators.parsing import scan_telemetry, validate_lines
+from smartfleet.operators.parsing import scan_telemetry, validate_lines, with_fields
 from smartfleet.plans.feed import feed_source
 from smartfleet.schema import PROFILED_COLUMNS
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
-from smartfleet.sources.shard_files import strip_cr
+from smartfleet.sources.shard_files import read_shard_files, strip_cr
 from smartfleet.sources.tables import drive_days, report_lines
 
 # Where a line came from and when, in the order in which deliveries count.
@@ -81,16 +81,26 @@ def _shard_file(shard: Column) -> Column:
     return F.concat(F.lit("reports-cluster"), shard.cast("string"), F.lit(".csv"))
 
 
-def _number_text(name: str) -> Column:
-    """Shortest text of a finite double, such as ``66090.0`` or ``1.5452484E8``; else empty."""
-    return F.coalesce(finite(name).cast("string"), F.lit(""))
+def number_text(name: str) -> Column:
+    """Shortest text of a finite double that reads back to it, such as ``66090.0`` or ``1.5452484E8``; else empty.
+
+    Some Java versions print a few values with more digits than needed; texts
+    that long are looked for again with fewer.
+    """
+    value = finite(name)
+    text = value.cast("string")
+    printed = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda d: F.call_function("format_string", F.concat(F.lit("%."), d.cast("string"), F.lit("E")), value))
+    shortest = F.get(F.filter(printed, lambda t: t.cast("double") == value), F.lit(0))
+    scientific = F.regexp_replace(shortest, "E(-?)[+]?0*", "E$1")
+    plain = F.regexp_replace(shortest.cast("decimal(38,20)").cast("string"), "([.][0-9]+?)0+$", "$1")
+    return F.coalesce(F.when(F.length(text) >= 16, F.when(text.contains("E"), scientific).otherwise(plain)), text, F.lit(""))
 
 
 def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The typed reports as CSV lines of three shard files, in delivery order.
 
-    Writes ``shards/file_name=<name>`` (text parts in order, the header first)
-    and ``rejected`` (reports whose serial number or model would break a line);
+    Writes the files side by side in ``shards``, each with a header line, and
+    ``rejected`` (reports whose serial number or model would break a line);
     returns the lines with their numbers, the header being line 1.
     """
     out = out_dir or work_dir(spark, "replay-shards")
@@ -100,7 +110,7 @@ def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | No
 
     names = ["event_time", "serial_number", "model", "failure", "vault_id"]
     text = [epoch_ms("event_time").cast("string"), *[F.col(c).cast("string") for c in names[1:]]]
-    fields = [*[F.coalesce(c, F.lit("")) for c in text], *[_number_text(c) for c in PROFILED_COLUMNS]]
+    fields = [*[F.coalesce(c, F.lit("")) for c in text], *[number_text(c) for c in PROFILED_COLUMNS]]
     body = days.where(~breaks).select(
         _shard_file(F.pmod("shard", F.lit(REPLAY_SHARDS))).alias("file_name"), "seq", F.concat_ws(",", *fields).alias("line")
     )
@@ -108,11 +118,55 @@ def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | No
         _shard_file(F.col("id")).alias("file_name"), F.lit(None).cast("long").alias("seq"), F.lit(",".join([*names, *PROFILED_COLUMNS])).alias("line")
     )
     numbered = number_lines(headers.unionByName(body), f"{out}/ordered")
-    in_order = numbered.repartitionByRange("file_name", "line_no").sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(f"{out}/shards")
+    write_flat_files(numbered, f"{out}/parts", f"{out}/shards")
     return numbered.where("line_no > 1")
 
 
+def write_flat_files(lines: DataFrame, parts: str, folder: str) -> None:
+    """Write ``lines`` (file_name, line_no, line) as one text file each in ``folder``, by way of ``parts``.
+
+    One task writes a file, since a file has one writer; it takes the lines from
+    a sort that spills to disk.
+    """
+    spark = lines.sparkSession
+    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
+    in_order.select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(parts)
+    path = spark._jvm.org.apache.hadoop.fs.Path
+    files = path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(path(folder))
+    for part in files.globStatus(path(f"{parts}/file_name=*/part-*")):
+        name = part.getPath().getParent().getName().removeprefix("file_name=")
+        if not files.rename(part.getPath(), path(f"{folder}/{name}")):
+            raise FileExistsError(f"{folder}/{name}")
+
+
+def typed_replay_lines(lines: DataFrame) -> DataFrame:
+    """Typed reports of numbered shard lines as the export writes them; empty fields are null."""
+    field = lambda i: F.nullif(F.get("_fields", F.lit(i)), F.lit(""))
+    return with_fields(lines.where("line_no > 1")).select(
+        "file_name",
+        "line_no",
+        F.timestamp_millis(field(0).cast("long")).alias("event_time"),
+        F.get("_fields", F.lit(1)).alias("serial_number"),
+        field(2).alias("model"),
+        field(3).cast("int").alias("failure"),
+        field(4).cast("int").alias("vault_id"),
+        *[field(i).cast("double").alias(name) for i, name in enumerate(PROFILED_COLUMNS, 5)],
+    )
+
+
+def restore_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the typed reports as three shard files, and load these back into a table of typed reports.
+
+    The files are read in splits; every line keeps its number in its file.
+    """
+    out = out_dir or work_dir(spark, "restored-shards")
+    export_replay_shards(spark, tables_dir, out)
+    restored = typed_replay_lines(read_shard_files(spark, f"{out}/shards", flat=True))
+    restored.write.mode("overwrite").parquet(f"{out}/restored")
+    return spark.read.schema(restored.schema).parquet(f"{out}/restored")
+
+
 def number_lines(lines: DataFrame, table: str) -> DataFrame:
     """Number each file's lines from 1 by ``seq``, nulls first, without gathering a file in one task.
 

@@ -1,13 +1,16 @@
 """CSV shard files: header skipping, shard tagging and file streams.
 
 A shard file has a header on line 1 followed by telemetry lines in arrival
-order.  Files live in one directory per delivery shard (``dcK/name.csv``), so
-the shard is the first component of the file's relative path.
+order.  Many files live in one directory per delivery shard (``dcK/name.csv``),
+so the shard is the first component of the file's relative path; or each shard
+is one large file (``reports-clusterK.csv``) in a common folder.  Large files are
+read in splits; a line's number comes from its place in the split and the lines
+of the splits before.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smartfleet.session import ensure_utc
@@ -47,6 +50,33 @@ def union_shards(lines: DataFrame) -> DataFrame:
     return body_lines(lines)
 
 
+def _relative_name(folders: int) -> Column:
+    """Path of a row's file relative to ``folders`` directories above it."""
+    return F.regexp_extract(F.col("_metadata.file_path"), "((?:[^/]+/){%d}[^/]+)$" % folders, 1)
+
+
+def number_split_lines(text: DataFrame, folders: int = 1) -> DataFrame:
+    """Lines of text files read in splits, numbered within each file: file_name, line_no, line, modified_at.
+
+    ``text`` is what Spark's text source gives.  One task reads a split from
+    start to end, so row ids grow with the lines in it.  Only one row per split
+    is exchanged, which says where the split starts and what number its first line has.
+    """
+    split = text.select(
+        _relative_name(folders).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified_at"),
+        F.col("_metadata.file_block_start").alias("_start"),
+        F.monotonically_increasing_id().alias("_id"),
+        F.col("value").alias("line"),
+    )
+    sizes = split.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+    earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select("file_name", "_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
+    # One row per split of about 128 MB: 100 TB make 800,000 of them, some 50 MB.
+    placed = split.join(F.broadcast(starts), ["file_name", "_start"])
+    return placed.select("file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line", "modified_at")
+
+
 def _files_to_lines(files: DataFrame) -> DataFrame:
     """Whole-file rows to one row per line: file_name, line_no, line, modified_at.
 
@@ -55,7 +85,7 @@ def _files_to_lines(files: DataFrame) -> DataFrame:
     """
     pieces = F.split(F.col("value"), "\n", -1)
     exploded = files.select(
-        F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+/[^/]+)$", 1).alias("file_name"),
+        _relative_name(1).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.size(pieces).alias("_pieces"),
         F.posexplode(pieces).alias("_pos", "line"),
@@ -74,16 +104,14 @@ def shard_glob(root: str) -> str:
     return f"{root.rstrip('/')}/*/*.csv"
 
 
-def read_shard_files(spark: SparkSession, root: str) -> DataFrame:
-    """Read every ``root/<shard>/*.csv`` file into numbered lines.
+def read_shard_files(spark: SparkSession, root: str, flat: bool = False) -> DataFrame:
+    """Read every ``root/<shard>/*.csv`` file, or with ``flat`` every ``root/*.csv``, into numbered lines.
 
-    Files are read whole so that line numbers are exact; files are bounded in
-    size by the producer (a few thousand lines), so one file is one task's
-    work at most.
+    The files must not change while they are read.
     """
     ensure_utc(spark)
-    files = spark.read.text(shard_glob(root), wholetext=True)
-    return _files_to_lines(files)
+    text = spark.read.text(f"{root.rstrip('/')}/*.csv" if flat else shard_glob(root), lineSep="\n")
+    return number_split_lines(text, folders=0 if flat else 1)
 
 
 def stream_shard_files(

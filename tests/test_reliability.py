@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.plans import audit, history, reliability
 from smartfleet.schema import PROFILED_COLUMNS
+from smartfleet.sources.shard_files import read_shard_files
 from smartfleet.sources.tables import drive_days
 from tests.compare import duckdb_rows
 
@@ -74,13 +75,43 @@ def test_exported_lines_are_numbered_in_delivery_order(spark, data_root, tmp_pat
         assert len(r.line.split(",")) == 5 + len(PROFILED_COLUMNS)
     assert by_file == want
     for name, lines in want.items():
-        parts = sorted((tmp_path / "shards" / f"file_name={name}").glob("part-*"))
-        written = "".join(p.read_text() for p in parts).splitlines()
+        written = (tmp_path / "shards" / name).read_text().splitlines()
         assert written[0].startswith("event_time,serial_number")
         assert [line.split(",")[:3] for line in written[1:]] == lines
         assert {r.line_no for r in got if r.file_name == name} == set(range(2, len(lines) + 2))
 
 
+def test_restored_reports_equal_the_exported_ones(spark, data_root, tmp_path):
+    """Read in splits of 10 kB, every value and line number is as it was; NaN, infinite and empty become null."""
+    tables, whole = f"{data_root}/odd", spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10k")
+    try:
+        got = history.restore_replay_shards(spark, tables, str(tmp_path))
+        assert read_shard_files(spark, f"{tmp_path}/shards", flat=True).rdd.getNumPartitions() > 3
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    finite = ", ".join(f"CASE WHEN isfinite({c}) THEN {c} END" for c in PROFILED_COLUMNS)
+    want = duckdb_rows(
+        tables,
+        f"""
+        SELECT 'reports-cluster' || shard % 3 || '.csv', 1 + row_number() OVER (PARTITION BY shard % 3 ORDER BY seq),
+               epoch_ms(event_time), serial_number, nullif(model, ''), failure, vault_id, {finite}
+        FROM drive_days WHERE NOT regexp_matches(serial_number || coalesce(model, ''), '[,\n\r]')
+        """,
+    )
+    rows = {tuple(r) for r in got.withColumn("event_time", F.unix_millis("event_time")).collect()}
+    assert rows == set(want) and len(rows) == len(want)
+
+
+def test_numbers_have_the_fewest_digits_that_read_back(spark):
+    values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63]
+    texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(history.number_text("v")).collect()]
+    digits = lambda text: len(text.upper().split("E")[0].replace(".", "").strip("-0"))
+    for value, text in zip(values, texts):
+        assert float(text) == value and digits(text) == digits(repr(value)), text
+        assert ("E" in text) == (value != 0 and not 1e-3 <= abs(value) < 1e7) and "." in text
+
+
 def test_audit_counts_every_stage(spark, data_root):
     rows = {(r.query, r.window_days, r.stage): r.rows for r in audit.report_run_audit(spark, f"{data_root}/sf0.001").collect()}
     assert len(rows) == 3 * 5 + 3 * 6

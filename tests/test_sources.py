@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+from smartfleet.plans.files import temperature_report_files
 from smartfleet.sources.shard_files import body_lines, read_shard_files
 
 
@@ -40,3 +41,25 @@ def test_shard_files_read_back_as_numbered_lines(spark):
         ("dc0", "dc0/b.csv", 2, "x,y"),
         ("dc0", "dc0/b.csv", 3, "last"),
     ]
+
+
+def test_one_large_file_gives_the_report_of_many_small_ones(spark, tmp_path):
+    """Made-up telemetry in one file read in many splits, and the same lines in small files."""
+    day = 19448 * 86_400_000
+    lines = [",".join([str(day + i % 4 * 86_400_000), "S", "M", "0", str(1000 + i % 3), *[""] * 20, ["", "31.0", "é", "40.5"][i * i % 7 % 4], *[""] * 13]) for i in range(3000)]
+    large, small = tmp_path / "large" / "dc0", tmp_path / "small" / "dc0"
+    for folder in (large, small):
+        folder.mkdir(parents=True)
+    (large / "all.csv").write_text("header\n" + "\n".join(lines), encoding="utf-8")
+    for k in range(0, 3000, 500):
+        (small / f"part-{k:04d}.csv").write_text("header\n" + "\n".join(lines[k : k + 500]) + "\n", encoding="utf-8")
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "7k")
+    try:
+        one = read_shard_files(spark, str(tmp_path / "large"))
+        assert one.rdd.getNumPartitions() > 10
+        assert [(r.line_no, r.line) for r in one.orderBy("line_no").collect()] == list(enumerate(["header", *lines], 1))
+        reports = [sorted(map(tuple, temperature_report_files(read_shard_files(spark, str(tmp_path / name))).collect())) for name in ("large", "small")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert reports[0] == reports[1] and reports[0]
