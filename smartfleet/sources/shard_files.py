@@ -77,29 +77,6 @@ def number_split_lines(text: DataFrame, folders: int = 1) -> DataFrame:
     return placed.select("file_name", (F.col("_before") + F.col("_id") - F.col("_first") + 1).alias("line_no"), "line", "modified_at")
 
 
-def _files_to_lines(files: DataFrame) -> DataFrame:
-    """Whole-file rows to one row per line: file_name, line_no, line, modified_at.
-
-    The file name is the path relative to the root (``shard/file.csv``).  A
-    file's final line feed does not make an extra empty line.
-    """
-    pieces = F.split(F.col("value"), "\n", -1)
-    exploded = files.select(
-        _relative_name(1).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("modified_at"),
-        F.size(pieces).alias("_pieces"),
-        F.posexplode(pieces).alias("_pos", "line"),
-    )
-    return exploded.where(
-        ~((F.col("_pos") == F.col("_pieces") - 1) & (F.col("line") == ""))
-    ).select(
-        "file_name",
-        (F.col("_pos") + 1).cast("int").alias("line_no"),
-        "line",
-        "modified_at",
-    )
-
-
 def shard_glob(root: str) -> str:
     return f"{root.rstrip('/')}/*/*.csv"
 
@@ -114,17 +91,14 @@ def read_shard_files(spark: SparkSession, root: str, flat: bool = False) -> Data
     return number_split_lines(text, folders=0 if flat else 1)
 
 
-def stream_shard_files(
-    spark: SparkSession, root: str, max_files_per_trigger: int | None = None
-) -> DataFrame:
-    """Shard files as a file stream; new files are taken in modification-time order.
+def stream_shard_text(spark: SparkSession, root: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Shard files as a stream of raw lines; new files are taken in modification-time order.
 
-    Without ``max_files_per_trigger`` all files that wait are one micro-batch,
-    so that the watermark drops none of their lines.
+    Each micro-batch gives numbered lines with :func:`number_split_lines`.
+    Without ``max_files_per_trigger`` all files that wait are one micro-batch.
     """
     ensure_utc(spark)
-    reader = spark.readStream.option("latestFirst", False)
+    reader = spark.readStream.option("latestFirst", False).option("lineSep", "\n")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.text(shard_glob(root), wholetext=True)
-    return _files_to_lines(files)
+    return reader.text(shard_glob(root)).select("value", "_metadata")

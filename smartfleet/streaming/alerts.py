@@ -17,7 +17,8 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from smartfleet.operators.parsing import scan_telemetry
 from smartfleet.session import work_dir
 from smartfleet.sources.tables import table_path
-from smartfleet.streaming.jobs import FEED_ORDER, LINE_KEYS, append_table, feed_stream_lines
+from smartfleet.streaming.jobs import append_table, feed_stream_lines
+from smartfleet.streaming.live import FEED_LINES
 
 ERROR_COUNTERS = ("c09", "c22", "c23", "c28", "c29")
 
@@ -30,7 +31,7 @@ _HIGHS = ", ".join(f"{c} double" for c in ERROR_COUNTERS)
 
 def new_highs(key, batches, state):
     """Alerts of one disk's new reports; its reports of one micro-batch are few."""
-    reports = pd.concat(list(batches)).sort_values(FEED_ORDER)
+    reports = pd.concat(list(batches)).sort_values(FEED_LINES[1:])
     highs = list(state.get) if state.exists else [0.0] * len(ERROR_COUNTERS)
     for i, counter in enumerate(ERROR_COUNTERS):
         values = reports[counter].fillna(-np.inf).to_numpy()
@@ -38,7 +39,7 @@ def new_highs(key, batches, state):
         above = values > seen[:-1]
         highs[i] = float(seen[-1])
         if above.any():
-            alerts = reports.loc[above, [*LINE_KEYS, "serial_number", "event_ms", "vault_id"]]
+            alerts = reports.loc[above, [*FEED_LINES, "serial_number", "event_ms", "vault_id"]]
             alerts.insert(3, "counter", counter)
             yield alerts.assign(previous=seen[:-1][above], value=values[above])
     state.update(tuple(highs))
@@ -46,14 +47,14 @@ def new_highs(key, batches, state):
 
 def counter_alerts(lines: DataFrame) -> DataFrame:
     """Streaming feed lines to alerts: the line, counter, disk, high before and new value."""
-    reports = scan_telemetry(lines, LINE_KEYS).where(F.col("failure").isNotNull() & (F.greatest(*ERROR_COUNTERS) > 0))
+    reports = scan_telemetry(lines, FEED_LINES).where(F.col("failure").isNotNull() & (F.greatest(*ERROR_COUNTERS) > 0))
     # Times travel as milliseconds: pandas timestamps end in 2262.
-    rows = reports.select(*LINE_KEYS, "serial_number", F.unix_millis("event_time").alias("event_ms"), "vault_id", *ERROR_COUNTERS)
+    rows = reports.select(*FEED_LINES, "serial_number", F.unix_millis("event_time").alias("event_ms"), "vault_id", *ERROR_COUNTERS)
     alerts = rows.groupBy("partition", "serial_number").applyInPandasWithState(
         new_highs, _ALERTS, _HIGHS, "append", GroupStateTimeout.NoTimeout
     )
     return alerts.select(
-        *LINE_KEYS, "counter", "serial_number", F.timestamp_millis("event_ms").alias("event_time"), "vault_id", "previous", "value"
+        *FEED_LINES, "counter", "serial_number", F.timestamp_millis("event_ms").alias("event_time"), "vault_id", "previous", "value"
     )
 
 

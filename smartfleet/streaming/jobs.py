@@ -3,219 +3,143 @@
 Each job runs its query with ``availableNow`` (process what is there, then
 stop) against a checkpoint, so running it again later continues where it
 stopped: no lost rows, no repeated output, imputation state kept.  The
-``(spark, tables_dir)`` jobs return what the sink holds after the run.
+``(spark, tables_dir)`` jobs return what the sink holds after the run.  The
+windowed reports are those of :mod:`smartfleet.streaming.live`.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from smartfleet.operators.failures import disks_by_model, failure_counts, top_k
-from smartfleet.operators.parsing import parse_events, parse_failures, parse_readings
-from smartfleet.schema import DISKS_TYPE, FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K
+from smartfleet.operators.parsing import parse_events, parse_failures
+from smartfleet.schema import FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
-from smartfleet.sources.shard_files import body_lines, stream_shard_files
-from smartfleet.operators.stats import in_vault_range, stats_columns
 from smartfleet.sources.tables import drive_days, stream_path, table_path
-from smartfleet.streaming.impute_state import impute_stream
-from smartfleet.streaming.reports import (
-    WATERMARK,
-    StreamRun,
-    ranking_batch_writer,
-    run_available,
-    stream_ranking,
-    stream_temperature,
-    temperature_batch_writer,
-)
-from smartfleet.streaming.metrics import LATE_SCHEMA, THROUGHPUT_SCHEMA, as_table, late_rows, stage_rows
-from smartfleet.streaming.sinks import batch_path, earlier_batches, read_batches, write_batch_table
+from smartfleet.streaming.live import FEED_LINES, FILE_LINES, LiveReports
+from smartfleet.streaming.sinks import batch_path, earlier_batches, write_batch_table
 from smartfleet.streaming.start import start
 from smartfleet.streaming.upsert import latest_state, upsert_stream
 
-LINE_KEYS = ["partition", "offset", "line_index"]
-FEED_ORDER = ["offset", "line_index"]
-FILE_ORDER = ["file_name", "line_no"]
-
-Q1_SCHEMA = T.StructType(
-    [
-        T.StructField("ts", T.LongType()),
-        T.StructField("vault_id", T.IntegerType()),
-        T.StructField("count", T.LongType()),
-        T.StructField("mean_s194", T.DoubleType()),
-        T.StructField("stddev_s194", T.DoubleType()),
-    ]
-)
-Q2_SCHEMA = T.StructType(
-    [
-        T.StructField("ts", T.LongType()),
-        T.StructField("rank", T.IntegerType()),
-        T.StructField("vault_id", T.IntegerType()),
-        T.StructField("failures", T.LongType()),
-        T.StructField("disks", DISKS_TYPE),
-    ]
-)
-
-
-def new_run(spark: SparkSession, name: str, out_dir: str | None = None) -> StreamRun:
-    out = out_dir or work_dir(spark, name)
-    return StreamRun(out=out, typed=f"{out}/typed", checkpoint=f"{out}/checkpoint")
-
-
-def feed_stream_lines(
-    spark: SparkSession, source, max_per_trigger: int | None = None, metric: str | None = None
-) -> DataFrame:
-    """Lines of the feed as a stream; with ``metric``, the lines of each micro-batch are counted."""
-    lines = unpack_messages(feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger))
-    return lines.observe(metric, F.count(F.lit(1)).alias("rows")) if metric else lines
-
-
-def file_stream_lines(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    return body_lines(stream_shard_files(spark, root, max_files))
-
-
-# -- temperature report ------------------------------------------------------
-
-
-def run_temperature_stream(
-    lines: DataFrame,
-    key: str,
-    order: list[str],
-    days: int,
-    run: StreamRun,
-    keep: list[str],
-    trigger: dict | None = None,
-    delay: str = WATERMARK,
-):
-    """Start one temperature report stream (one window length) and wait for it.
-
-    The default trigger processes what is available and stops; pass e.g.
-    ``{"processingTime": "120 seconds"}`` to keep it running.
-    """
-    offset = dict(TEMPERATURE_WINDOWS)[days]
-    readings = parse_readings(lines, keep)
-    stats = stream_temperature(readings, key, order, days, offset, delay=delay, metric=f"q1_{days}d_readings")
-    stats = stats.observe(f"q1_{days}d_results", F.count(F.lit(1)).alias("rows"))
-    return run_available(stats, temperature_batch_writer(run, days), run.checkpoint, trigger=trigger)
+Q1_ROW = ["ts", "vault_id", "count", "mean_s194", "stddev_s194"]
+Q2_ROW = ["ts", "rank", "vault_id", "failures", "disks"]
+
+
+def feed_stream_lines(spark: SparkSession, source, max_per_trigger: int | None = None) -> DataFrame:
+    """Lines of the feed as a stream."""
+    return unpack_messages(feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger))
 
 
-def stream_q1_feed(
-    spark: SparkSession,
-    source,
-    days: int,
-    run: StreamRun,
-    max_per_trigger: int | None = None,
-    trigger: dict | None = None,
-    delay: str = WATERMARK,
-):
-    lines = feed_stream_lines(spark, source, max_per_trigger, metric=f"q1_{days}d_lines")
-    return run_temperature_stream(lines, "partition", FEED_ORDER, days, run, LINE_KEYS, trigger, delay)
+# -- windowed reports --------------------------------------------------------
 
 
-def stream_q1_files_run(spark: SparkSession, root: str, days: int, run: StreamRun, max_files: int | None = None):
-    lines = file_stream_lines(spark, root, max_files)
-    return run_temperature_stream(lines, "shard", FILE_ORDER, days, run, ["shard", *FILE_ORDER])
+def windows_of(query: int, days: int | None = None) -> dict:
+    """The windows of one report, or of both (0), as options of ``LiveReports``; ``days`` picks one length."""
+    if query not in (0, 1, 2):
+        raise ValueError(f"query must be 0, 1 or 2, not {query!r}")
+    chosen = lambda windows, other: () if query == other else tuple(w for w in windows if days in (None, w[0]))
+    return {"temperature": chosen(TEMPERATURE_WINDOWS, 2), "failures": chosen(FAILURE_WINDOWS, 1)}
 
 
-def _stream_q1_tables(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    run = new_run(spark, f"stream-q1-{days}d")
-    stream_q1_feed(spark, table_path(tables_dir, "feed_messages"), days, run)
-    return read_batches(spark, run.typed, Q1_SCHEMA)
+def closed_feed_report(spark: SparkSession, tables_dir: str, query: int, days: int) -> DataFrame:
+    """Rows of one report whose window has closed by the latest event of the feed."""
+    reports = LiveReports(work_dir(spark, f"stream-q{query}-{days}d"), close_by="fastest", **windows_of(query, days))
+    reports.run(spark, table_path(tables_dir, "feed_messages"))
+    closed = reports.closed(spark)
+    return closed.select(*Q1_ROW) if query == 1 else closed.withColumnRenamed("count", "failures").select(*Q2_ROW)
 
 
 def stream_q1_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-day temperature report from the feed stream; closed windows only."""
-    return _stream_q1_tables(spark, tables_dir, 1)
+    return closed_feed_report(spark, tables_dir, 1, 1)
 
 
 def stream_q1_3d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3-day temperature report from the feed stream; closed windows only."""
-    return _stream_q1_tables(spark, tables_dir, 3)
+    return closed_feed_report(spark, tables_dir, 1, 3)
 
 
 def stream_q1_23d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """23-day temperature report from the feed stream; closed windows only."""
-    return _stream_q1_tables(spark, tables_dir, 23)
-
-
-# -- failure ranking ---------------------------------------------------------
-
-
-def run_ranking_stream(
-    events: DataFrame, days: int, run: StreamRun, trigger: dict | None = None, delay: str = WATERMARK, k: int = TOP_K
-):
-    """Start one failure ranking stream (one window length) and wait for it."""
-    offset = dict(FAILURE_WINDOWS)[days]
-    ranked = stream_ranking(events, days, offset, k=k, delay=delay, metric=f"q2_{days}d_results").observe(
-        f"q2_{days}d_ranked", F.coalesce(F.sum(F.size("ranking")), F.lit(0)).alias("rows")
-    )
-    return run_available(ranked, ranking_batch_writer(run, days), run.checkpoint, trigger=trigger)
-
-
-def feed_failure_stream(
-    spark: SparkSession, source, max_per_trigger: int | None = None, metric: str | None = None
-) -> DataFrame:
-    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger, metric), LINE_KEYS)
-    return events.withColumn("seq", F.struct(*LINE_KEYS))
-
-
-def file_failure_stream(spark: SparkSession, root: str, max_files: int | None = None) -> DataFrame:
-    events = parse_failures(file_stream_lines(spark, root, max_files), FILE_ORDER)
-    return events.withColumn("seq", F.struct(*FILE_ORDER))
-
-
-def _stream_q2_tables(spark: SparkSession, tables_dir: str, days: int) -> DataFrame:
-    run = new_run(spark, f"stream-q2-{days}d")
-    run_ranking_stream(feed_failure_stream(spark, table_path(tables_dir, "feed_messages")), days, run)
-    return read_batches(spark, run.typed, Q2_SCHEMA)
+    return closed_feed_report(spark, tables_dir, 1, 23)
 
 
 def stream_q2_1d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """1-day failure ranking from the feed stream; closed windows only."""
-    return _stream_q2_tables(spark, tables_dir, 1)
+    return closed_feed_report(spark, tables_dir, 2, 1)
 
 
 def stream_q2_3d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """3-day failure ranking from the feed stream; closed windows only."""
-    return _stream_q2_tables(spark, tables_dir, 3)
+    return closed_feed_report(spark, tables_dir, 2, 3)
 
 
 def stream_q2_23d(spark: SparkSession, tables_dir: str) -> DataFrame:
     """23-day failure ranking from the feed stream; closed windows only."""
-    return _stream_q2_tables(spark, tables_dir, 23)
+    return closed_feed_report(spark, tables_dir, 2, 23)
 
 
 def stream_q1_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
-    """Temperature reports for 1, 3 and 23 days from a folder of shard files picked up as a stream.
-
-    One query per window length (each keeps its own imputation state);
-    returns the typed rows tagged with window_days.
-    """
-    parts = []
-    for days, _ in TEMPERATURE_WINDOWS:
-        run = new_run(spark, f"stream-q1-files-{days}d", f"{out_dir}/{days}" if out_dir else None)
-        stream_q1_files_run(spark, root, days, run)
-        parts.append(read_batches(spark, run.typed, Q1_SCHEMA).select(F.lit(days).alias("window_days"), "*"))
-    return _union(parts)
+    """Temperature reports for 1, 3 and 23 days from a folder of shard files picked up as a stream."""
+    reports = LiveReports(out_dir or work_dir(spark, "stream-q1-files"), close_by="fastest", lines=FILE_LINES, **windows_of(1))
+    reports.run(spark, root)
+    return reports.closed(spark).select("window_days", *Q1_ROW)
 
 
 def stream_q2_files(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Failure rankings for 1, 3 and 23 days from a folder of shard files picked up as a stream."""
+    reports = LiveReports(out_dir or work_dir(spark, "stream-q2-files"), close_by="fastest", lines=FILE_LINES, **windows_of(2))
+    reports.run(spark, root)
+    return reports.closed(spark).withColumnRenamed("count", "failures").select("window_days", *Q2_ROW)
+
+
+def run_report_streams(spark: SparkSession, source, query: int = 0, out_dir: str | None = None, max_per_trigger: int | None = None, trigger: dict | None = None, **options) -> tuple:
+    """Run the temperature report (1), the ranking (2) or both (0) for 1, 3 and 23 days as one stream over the feed.
+
+    With the default trigger the query processes the available input and stops;
+    with a ``{"processingTime": ...}`` trigger it is left running.  Running it again
+    with the same ``out_dir`` resumes.  ``options`` go to ``LiveReports``.
+    Returns the reports and the query.
+    """
+    reports = LiveReports(out_dir or work_dir(spark, "report-streams"), **windows_of(query), **options)
+    return reports, reports.run(spark, source, max_per_trigger, trigger)
+
+
+def late_rows_runs(spark: SparkSession, feed: str, files: str, max_per_trigger: int = 1, max_files: int = 1) -> DataFrame:
+    """Run all reports over a feed folder and over shard files in small batches, and count late rows.
+
+    The fastest partition closes windows here.  One row per source, batch and
+    report with late rows: source, batch, stage, rows.
+    """
     parts = []
-    for days, _ in FAILURE_WINDOWS:
-        run = new_run(spark, f"stream-q2-files-{days}d", f"{out_dir}/{days}" if out_dir else None)
-        run_ranking_stream(file_failure_stream(spark, root), days, run)
-        parts.append(read_batches(spark, run.typed, Q2_SCHEMA).select(F.lit(days).alias("window_days"), "*"))
-    return _union(parts)
+    for source, path, lines, limit in (("feed", feed, FEED_LINES, max_per_trigger), ("files", files, FILE_LINES, max_files)):
+        reports = LiveReports(work_dir(spark, f"late-{source}"), close_by="fastest", lines=lines)
+        reports.run(spark, path, limit)
+        parts.append(reports.progress(spark).where("stage like 'late%'").select(F.lit(source).alias("source"), "batch", "stage", "rows"))
+    return parts[0].unionByName(parts[1])
 
 
-def _union(parts):
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+def stage_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows and rows per second per stage and micro-batch of the six feed reports."""
+    reports = LiveReports(work_dir(spark, "stage-throughput"))
+    reports.run(spark, table_path(tables_dir, "feed_messages"))
+    return reports.progress(spark)
+
+
+def stream_impute_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imputed feed readings appended to a table as the feed streams in."""
+    reports = LiveReports(work_dir(spark, "stream-impute"), temperature=(), failures=())
+    reports.run(spark, table_path(tables_dir, "feed_messages"))
+    return spark.read.parquet(reports.table("readings")).select(*FEED_LINES, "event_time", "vault_id", "temperature", "imputed")
+
+
+def stream_q1_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Imputed temperature statistics per vault since the start of the feed, after the stream drains."""
+    reports = LiveReports(work_dir(spark, "stream-running-totals"), **windows_of(1, 1))
+    reports.run(spark, table_path(tables_dir, "feed_messages"))
+    return reports.temperature_totals(spark)
 
 
 # -- row streams -------------------------------------------------------------
@@ -235,27 +159,11 @@ def append_table(df: DataFrame, path: str, checkpoint: str, trigger: dict | None
     return q
 
 
-def stream_impute_readings_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
-    """Append the feed's readings, missing temperatures filled per partition, to ``table``."""
-    readings = parse_readings(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
-    filled = impute_stream(readings, "partition", FEED_ORDER).select(
-        *LINE_KEYS, "event_time", "vault_id", "temperature", "imputed"
-    )
-    return append_table(filled, table, checkpoint)
-
-
-def stream_impute_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Imputed feed readings appended to a table as the feed streams in."""
-    out = work_dir(spark, "stream-impute")
-    stream_impute_readings_run(spark, table_path(tables_dir, "feed_messages"), f"{out}/table", f"{out}/checkpoint")
-    return spark.read.parquet(f"{out}/table")
-
-
 def stream_failure_events_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
     """Append every failure of the feed to an alert table, once."""
-    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
+    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger), FEED_LINES)
     return append_table(
-        events.select(*LINE_KEYS, "event_time", "serial_number", "model", "vault_id"), table, checkpoint
+        events.select(*FEED_LINES, "event_time", "serial_number", "model", "vault_id"), table, checkpoint
     )
 
 
@@ -268,7 +176,7 @@ def stream_failure_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def stream_ingest_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
     """Append typed daily reports parsed from the feed to ``table``."""
-    events = parse_events(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS, with_temperature=True)
+    events = parse_events(feed_stream_lines(spark, source, max_per_trigger), FEED_LINES, with_temperature=True)
     return append_table(events, table, checkpoint)
 
 
@@ -287,7 +195,7 @@ def running_ranking_run(spark: SparkSession, source, table: str, checkpoint: str
     counts, and only the ``k`` vaults kept have their disks read from the
     events.  A batch that runs again replaces what it wrote.
     """
-    events = feed_failure_stream(spark, source, max_per_trigger).select("seq", "vault_id", "model", "serial_number")
+    events = parse_failures(feed_stream_lines(spark, source, max_per_trigger), FEED_LINES).select(F.struct(*FEED_LINES).alias("seq"), "vault_id", "model", "serial_number")
     events_table, counts_table = f"{table}-events", f"{table}-counts"
 
     def write(batch: DataFrame, batch_id: int) -> None:
@@ -331,89 +239,7 @@ def drive_latest_state_upsert(spark: SparkSession, tables_dir: str, out_dir: str
     return latest_state(spark, f"{out}/state")
 
 
-# -- per-batch metrics -------------------------------------------------------
-
-
-def late_rows_runs(
-    spark: SparkSession, feed_source, files_root: str | None, max_per_trigger: int = 1, max_files: int | None = None
-) -> DataFrame:
-    """Run the 1-day reports over a feed folder (and shard files) in small batches; report late rows.
-
-    ``max_per_trigger`` bounds feed files per micro-batch, ``max_files`` shard
-    files (default: the same).
-    """
-    max_files = max_files or max_per_trigger
-    rows = []
-    run = new_run(spark, "late-q1-feed")
-    rows += late_rows("q1_1d_feed", stream_q1_feed(spark, feed_source, 1, run, max_per_trigger))
-    run = new_run(spark, "late-q2-feed")
-    rows += late_rows("q2_1d_feed", run_ranking_stream(feed_failure_stream(spark, feed_source, max_per_trigger), 1, run))
-    if files_root:
-        run = new_run(spark, "late-q1-files")
-        rows += late_rows("q1_1d_files", stream_q1_files_run(spark, files_root, 1, run, max_files))
-        run = new_run(spark, "late-q2-files")
-        rows += late_rows("q2_1d_files", run_ranking_stream(file_failure_stream(spark, files_root, max_files), 1, run))
-    return as_table(spark, rows, LATE_SCHEMA)
-
-
-def stage_throughput_runs(spark: SparkSession, feed_source, max_per_trigger: int | None = None) -> DataFrame:
-    """Run the six feed reports as streams and report rows and rows per second per stage and batch."""
-    rows = []
-    for days, _ in TEMPERATURE_WINDOWS:
-        run = new_run(spark, f"throughput-q1-{days}d")
-        rows += stage_rows(f"q1_{days}d", stream_q1_feed(spark, feed_source, days, run, max_per_trigger))
-    for days, _ in FAILURE_WINDOWS:
-        run = new_run(spark, f"throughput-q2-{days}d")
-        events = feed_failure_stream(spark, feed_source, max_per_trigger, f"q2_{days}d_lines").observe(
-            f"q2_{days}d_failures", F.count(F.lit(1)).alias("rows")
-        )
-        rows += stage_rows(f"q2_{days}d", run_ranking_stream(events, days, run))
-    return as_table(spark, rows, THROUGHPUT_SCHEMA)
-
-
-def stage_throughput(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rows and rows per second per stage and micro-batch of the six feed reports."""
-    return stage_throughput_runs(spark, table_path(tables_dir, "feed_messages"))
-
-
-# -- report job and draining -------------------------------------------------
-
-
-def run_report_streams(
-    spark: SparkSession,
-    source,
-    query: int = 0,
-    out_dir: str | None = None,
-    max_per_trigger: int | None = None,
-    trigger: dict | None = None,
-    delay: str = WATERMARK,
-) -> dict:
-    """Run the temperature report (1), the ranking (2) or both (0) as streams over the feed.
-
-    One streaming query per report and window length, each with its own
-    checkpoint: the two reports advance their watermarks on different rows
-    (every reading against failures only), so they cannot share one.
-    Running it again with the same ``out_dir`` resumes from the checkpoints.
-    With the default trigger each query processes the available input and
-    stops; with a ``{"processingTime": ...}`` trigger all queries are started
-    and left running.  ``delay`` is the watermark delay (one day by default).  Returns the runs (folders and query) by
-    (query, window_days).
-    """
-    if query not in (0, 1, 2):
-        raise ValueError(f"query must be 0, 1 or 2, not {query!r}")
-    out = out_dir or work_dir(spark, "report-streams")
-    runs = {}
-    if query in (0, 1):
-        for days, _ in TEMPERATURE_WINDOWS:
-            run = new_run(spark, f"q1-{days}d", f"{out}/q1-{days}d")
-            run.query = stream_q1_feed(spark, source, days, run, max_per_trigger, trigger, delay)
-            runs[(1, days)] = run
-    if query in (0, 2):
-        for days, _ in FAILURE_WINDOWS:
-            run = new_run(spark, f"q2-{days}d", f"{out}/q2-{days}d")
-            run.query = run_ranking_stream(feed_failure_stream(spark, source, max_per_trigger), days, run, trigger, delay)
-            runs[(2, days)] = run
-    return runs
+# -- draining --------------------------------------------------------------
 
 
 def flush_line(event_ms: int, vault_id: int) -> str:
@@ -427,7 +253,7 @@ def drain_feed(spark: SparkSession, folder: str, last_event_ms: int, vault_id: i
     """Append one flush record to a feed folder so that every real window can close.
 
     A finite stream stops with its last windows open, because the watermark
-    trails the largest event time.  The flush line is dated the longest
+    trails the largest event time (``close_by="fastest"``).  The flush line is dated the longest
     window plus the delay after the last real event, moves both watermarks
     (it is a reading and a failure) and lands in a window that itself never
     closes, so it is never emitted.  Its vault (0 by default) lies outside
@@ -441,41 +267,3 @@ def drain_feed(spark: SparkSession, folder: str, last_event_ms: int, vault_id: i
     ).select("key", "value", "topic", "partition", "offset", F.current_timestamp().alias("timestamp"), "timestampType")
     record.coalesce(1).write.mode("append").parquet(folder)
     return flush_ms
-
-
-# -- running temperature totals ----------------------------------------------
-
-
-def running_totals_run(spark: SparkSession, source, table: str, checkpoint: str, max_per_trigger: int | None = None):
-    """Keep temperature statistics per vault 1000-1020 since the start of the feed.
-
-    Readings are imputed per feed partition (state in the checkpoint); the
-    per-vault aggregation runs in complete mode, so each micro-batch sees the
-    whole table (one row per vault) and rewrites it.  No watermark: every
-    reading counts, whatever its date.
-    """
-    readings = parse_readings(feed_stream_lines(spark, source, max_per_trigger), LINE_KEYS)
-    filled = impute_stream(readings.select(*LINE_KEYS, "event_time", "vault_id", "temperature"), "partition", FEED_ORDER)
-    totals = in_vault_range(filled).groupBy("vault_id").agg(*stats_columns())
-
-    def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id:012d}")
-
-    q = start(
-        totals.writeStream.outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .foreachBatch(write)
-        .trigger(availableNow=True),
-        spark,
-    )
-    q.awaitTermination()
-    return q
-
-
-def stream_q1_running_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Imputed temperature statistics per vault since the start of the feed, after the stream drains."""
-    out = work_dir(spark, "stream-running-totals")
-    running_totals_run(spark, table_path(tables_dir, "feed_messages"), f"{out}/totals", f"{out}/checkpoint")
-    latest = spark.read.parquet(f"{out}/totals")
-    last = latest.agg(F.max("batch")).first()[0]
-    return latest.where(F.col("batch") == last).drop("batch")

@@ -1,15 +1,15 @@
-"""All six reports from one read of the feed, kept up to date batch by batch.
+"""All six reports from one read of the feed or of shard files, kept up to date batch by batch.
 
 Every micro-batch is parsed once and leaves its results in tables below one
 folder, each batch in a folder of its own, so a batch that runs again replaces
 what it wrote:
 
 * ``readings``: imputed readings, with the running estimate after each
-* ``partitions``: per feed partition, that estimate and the latest times seen
+* ``partitions``: per feed partition or shard, that estimate and the latest times seen
 * ``failures``: failure events
 * ``stats`` and ``counts``: running totals per window and vault of the two reports
 * ``reports``: report rows that the batch changed
-* ``closed``: report rows of windows that the batch closed, written once
+* ``closed``: report rows of windows that the batch closed, written once, and as text in ``Q<n>-W-<days>``
 * ``progress``: rows and seconds of every stage, late rows included
 
 No state lives in Spark's state store: a batch starts from the tables of the
@@ -21,6 +21,7 @@ to hold a window, a vault or a feed partition.  Late rows correct ``reports``.
 from __future__ import annotations
 
 import time
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -30,17 +31,22 @@ from smartfleet.operators.failures import disks_by_model, failure_counts, top_k,
 from smartfleet.operators.impute import impute_running
 from smartfleet.operators.parsing import parse_reports
 from smartfleet.operators.stats import in_vault_range
-from smartfleet.schema import DAY_MS, DISKS_TYPE, FAILURE_WINDOWS, TEMPERATURE_WINDOWS, TOP_K
+from smartfleet.schema import DAY_MS, DISKS_TYPE, FAILURE_WINDOWS, TEMPERATURE_HEADER, TEMPERATURE_WINDOWS, TOP_K
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
+from smartfleet.sources.shard_files import body_lines, number_split_lines, stream_shard_text
+from smartfleet.sources.sinks import folder_name, q1_lines, q2_lines
 from smartfleet.sources.tables import table_path
-from smartfleet.streaming.sinks import batch_path, write_batch_table
+from smartfleet.streaming.sinks import batch_path, batches_done, write_batch_lines, write_batch_table
 from smartfleet.streaming.start import start
 
-LINE_KEYS = ["partition", "offset", "line_index"]
+#: How lines arrive: the partition that keeps its own estimate and watermark, then the order within it.
+FEED_LINES, FILE_LINES = ["partition", "offset", "line_index"], ["shard", "file_name", "line_no"]
 WINDOW = ["window_days", "ts"]
 REPORT_KEYS = ["query", *WINDOW, "slot"]
 REPORT_COLUMNS = ["query", *WINDOW, "vault_id", "rank", "count", "mean_s194", "stddev_s194", "disks"]
+REPORT_SCHEMA = f"query int, window_days int, ts bigint, vault_id int, rank int, count bigint, mean_s194 double, stddev_s194 double, disks {DISKS_TYPE.simpleString()}"
+PARTITION = {"key": "string", "state": "double", "reading_ms": "bigint", "failure_ms": "bigint"}
 #: Batches after which a table of changes is written whole, so that readers never go further back.
 WHOLE_EVERY = 50
 
@@ -68,7 +74,7 @@ def written(rows: DataFrame, folder: str, batch_id: int) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(batch_path(folder, batch_id))
 
 
-def merged_stats(readings: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def merged_stats(readings: DataFrame, earlier: DataFrame | None, windows) -> DataFrame:
     """Totals of every window and vault that ``readings`` reach, ``earlier`` ones included.
 
     ``total`` is the exact sum, or null once a value does not fit; ``spread`` is
@@ -76,7 +82,7 @@ def merged_stats(readings: DataFrame, earlier: DataFrame | None) -> DataFrame:
     """
     keys = [*WINDOW, "vault_id"]
     exact = F.col("temperature").try_cast("decimal(38,10)")
-    new = windowed(in_vault_range(readings), TEMPERATURE_WINDOWS).groupBy(*keys).agg(
+    new = windowed(in_vault_range(readings), windows).groupBy(*keys).agg(
         F.count(F.lit(1)).alias("added"),
         F.when(F.count(exact) == F.count(F.lit(1)), F.try_sum(exact)).alias("total"),
         F.avg("temperature").alias("mean"),
@@ -107,20 +113,20 @@ def temperature_rows(stats: DataFrame) -> DataFrame:
     )
 
 
-def merged_counts(events: DataFrame, earlier: DataFrame | None) -> DataFrame:
+def merged_counts(events: DataFrame, earlier: DataFrame | None, windows) -> DataFrame:
     """Failures of every window and vault that ``events`` reach, ``earlier`` ones included; ``added`` counts the new."""
     keys = [*WINDOW, "vault_id"]
-    new = failure_counts(windowed(events, FAILURE_WINDOWS), keys).withColumnRenamed("failures", "added")
+    new = failure_counts(windowed(events, windows), keys).withColumnRenamed("failures", "added")
     if earlier is None:
         return new.withColumn("failures", F.col("added"))
     old = earlier.select(*keys, F.col("failures").alias("_failures"))
     return new.join(old, keys, "left").select(*keys, "added", (F.col("added") + F.coalesce("_failures", F.lit(0))).alias("failures"))
 
 
-def ranking_rows(counts: DataFrame, events: DataFrame, k: int) -> DataFrame:
+def ranked_rows(counts: DataFrame, events: DataFrame, windows, k: int) -> DataFrame:
     """Report rows of the ``k`` vaults with most failures in each window of ``counts``; only their disks are gathered."""
     ranked = top_k(counts, WINDOW, k).select(*WINDOW, "vault_id", "rank")
-    disks = disks_by_model(windowed(events, FAILURE_WINDOWS).join(ranked, [*WINDOW, "vault_id"]), [*WINDOW, "vault_id", "rank"])
+    disks = disks_by_model(windowed(events, windows).join(ranked, [*WINDOW, "vault_id"]), [*WINDOW, "vault_id", "rank"])
     nothing = F.lit(None).cast("double")
     return disks.select(F.lit(2).alias("query"), *WINDOW, "vault_id", "rank", F.col("failures").alias("count"), nothing.alias("mean_s194"), nothing.alias("stddev_s194"), "disks", F.col("rank").alias("slot"))
 
@@ -128,103 +134,178 @@ def ranking_rows(counts: DataFrame, events: DataFrame, k: int) -> DataFrame:
 class LiveReports:
     """The tables below ``out`` and the step that brings them up to date with a batch.
 
-    A window is closed once the watermark passes its end.  Every feed partition
-    has a watermark of its own, ``delay_days`` behind its latest event.  With
+    A window is closed once the watermark passes its end.  Every partition has a
+    watermark of its own, ``delay_days`` behind its latest event.  With
     ``close_by="slowest"`` the smallest counts, so that a partition that lags
-    loses no row, however small the batches; ``partitions`` names those that have to
-    be waited for even before their first row.  With ``"fastest"`` the largest
+    loses no row, however small the batches; ``partitions`` names those that have
+    to be waited for even before their first row.  With ``"fastest"`` the largest
     counts, and only failures move that of the ranking.
+
+    ``temperature`` and ``failures`` are the windows of the two reports, as
+    (days, offset); with none, a report is left out.
     """
 
-    def __init__(self, out: str, close_by: str = "slowest", partitions: tuple[int, ...] = (), delay_days: int = 1, k: int = TOP_K) -> None:
+    def __init__(
+        self, out: str, close_by: str = "slowest", partitions: tuple = (), delay_days: int = 1, k: int = TOP_K,
+        temperature=TEMPERATURE_WINDOWS, failures=FAILURE_WINDOWS, lines: list[str] = FEED_LINES,
+    ) -> None:
         if close_by not in ("slowest", "fastest"):
             raise ValueError(f"close_by must be 'slowest' or 'fastest', not {close_by!r}")
-        self.out, self.close_by, self.partitions, self.delay_days, self.k = out.rstrip("/"), close_by, partitions, delay_days, k
+        self.out, self.close_by, self.partitions, self.delay_days, self.k = out.rstrip("/"), close_by, set(map(str, partitions)), delay_days, k
+        self.temperature, self.failures, self.lines = temperature, failures, lines
 
     def table(self, name: str) -> str:
         return f"{self.out}/{name}"
 
-    def watermarks(self, partitions: dict[int, dict]) -> dict[int, int | None]:
-        """For each query, the time in epoch ms up to which windows are closed; None before there is one."""
+    def watermarks(self, partitions: dict[str, dict]) -> dict[int, int | None]:
+        """For each report, the time in epoch ms up to which windows are closed; None before there is one."""
         readings = [p["reading_ms"] for p in partitions.values()]
         failures = [p["failure_ms"] for p in partitions.values() if p["failure_ms"] is not None]
         if self.close_by == "slowest":
-            found = [min(readings, default=None)] * 2 if set(self.partitions) <= set(partitions) else [None, None]
+            found = [min(readings, default=None)] * 2 if self.partitions <= set(partitions) else [None, None]
         else:
             found = [max(readings, default=None), max(failures, default=None)]
         return {query: t if t is None else t - self.delay_days * DAY_MS for query, t in enumerate(found, 1)}
 
     def update(self, batch: DataFrame, batch_id: int) -> None:
-        """Bring all tables up to date with the feed records of one batch."""
-        spark, began = batch.sparkSession, time.monotonic()
-        earlier = lambda name, keys: newest(spark, self.table(name), keys, batch_id) if batch_id else None
-        lines = Observation()
-        parsed = parse_reports(unpack_messages(batch).observe(lines, F.count(F.lit(1)).alias("rows")), LINE_KEYS)
-        parsed = written(parsed.drop("is_event"), self.table("parsed"), batch_id)
-        events = written(parsed.where("is_failure").drop("is_failure", "temperature").withColumn("seq", F.struct(*LINE_KEYS)), self.table("failures"), batch_id)
-
-        # One row for each feed partition.
-        known = {r.partition: r.asDict() for r in spark.read.parquet(batch_path(self.table("partitions"), batch_id - 1)).collect()} if batch_id else {}
+        """Bring all tables up to date with one batch of feed records."""
+        self.update_lines(unpack_messages(batch), batch_id)
+
+    def update_files(self, batch: DataFrame, batch_id: int) -> None:
+        """Bring all tables up to date with one batch of shard files, as rows of Spark's text source."""
+        self.update_lines(body_lines(number_split_lines(batch)), batch_id)
+
+    def update_lines(self, lines: DataFrame, batch_id: int) -> None:
+        spark, began, seen = lines.sparkSession, time.monotonic(), Observation()
+        parsed = parse_reports(lines.observe(seen, F.count(F.lit(1)).alias("rows")), self.lines).drop("is_event")
+        parsed = written(parsed, self.table("parsed"), batch_id)
+        known = {r.key: r.asDict() for r in spark.read.parquet(batch_path(self.table("partitions"), batch_id - 1)).collect()} if batch_id else {}
         before = self.watermarks(known)
-        states = {p: r["state"] for p, r in known.items()}
-        filled = impute_running(parsed.drop("serial_number", "model"), "partition", LINE_KEYS[1:], initial=states, state="state")
-        readings = written(filled, self.table("readings"), batch_id)
+        readings = self.imputed(parsed, known, batch_id)
+        self.note_partitions(readings, known, batch_id)
+        changed = {}
+        if self.temperature:
+            changed[1] = self.changed_totals("stats", merged_stats, readings, self.temperature, batch_id)
+        if self.failures:
+            events = parsed.where("is_failure").drop("is_failure", "temperature").withColumn("seq", F.struct(*self.lines))
+            events = written(events, self.table("failures"), batch_id)
+            changed[2] = self.changed_totals("counts", merged_counts, events, self.failures, batch_id)
+        counted = [("lines", seen.get["rows"]), ("readings", readings.count())]
+        for query, totals in changed.items():
+            late = totals.where(F.col("ts") <= before[query]).groupBy("window_days").agg(F.sum("added")).collect() if before[query] is not None else []
+            counted += [(f"late_q{query}_{days}d", rows) for days, rows in late]
+        if changed:
+            counted += self.publish(changed, before, self.watermarks(known), batch_id)
+        seconds = time.monotonic() - began
+        rows = spark.createDataFrame([(stage, n, seconds) for stage, n in counted], "stage string, rows bigint, seconds double")
+        write_batch_table(rows.coalesce(1), self.table("progress"), batch_id)
+
+    def imputed(self, parsed: DataFrame, known: dict[str, dict], batch_id: int) -> DataFrame:
+        """The batch's readings; where only failures are reported, temperatures stay as they are."""
+        key, *order = self.lines
+        rows = parsed.drop("serial_number", "model")
+        if self.failures and not self.temperature:
+            return rows.withColumn("state", F.lit(0.0))
+        states = {k: r["state"] for k, r in known.items()}
+        return written(impute_running(rows, key, order, initial=states, state="state"), self.table("readings"), batch_id)
+
+    def note_partitions(self, readings: DataFrame, known: dict[str, dict], batch_id: int) -> None:
+        """Bring ``known``, one entry for each partition, up to date and write it."""
+        key, *order = self.lines
         t = F.unix_millis("event_time")
-        reached = readings.groupBy("partition").agg(F.max_by("state", F.struct(*LINE_KEYS[1:])).alias("state"), F.max(t).alias("reading_ms"), F.max(F.when(F.col("is_failure"), t)).alias("failure_ms"))
+        reached = readings.groupBy(F.col(key).cast("string").alias("key")).agg(
+            F.max_by("state", F.struct(*order)).alias("state"), F.max(t).alias("reading_ms"), F.max(F.when(F.col("is_failure"), t)).alias("failure_ms")
+        )
         for row in reached.collect():
-            old = known.get(row.partition, {})
-            latest = {c: max((x for x in (row[c], old.get(c)) if x is not None), default=None) for c in ("reading_ms", "failure_ms")}
-            known[row.partition] = {"partition": row.partition, "state": row.state, **latest}
-        schema = "partition int, state double, reading_ms bigint, failure_ms bigint"
-        write_batch_table(spark.createDataFrame([tuple(p[c.split()[0]] for c in schema.split(", ")) for p in known.values()], schema).coalesce(1), self.table("partitions"), batch_id)
-
+            old = known.get(row.key, {})
+            latest = [max((t for t in (row[c], old.get(c)) if t is not None), default=None) for c in ("reading_ms", "failure_ms")]
+            known[row.key] = dict(zip(PARTITION, (row.key, row.state, *latest)))
+        schema = ", ".join(map(" ".join, PARTITION.items()))
+        write_batch_table(readings.sparkSession.createDataFrame([tuple(p.values()) for p in known.values()], schema).coalesce(1), self.table("partitions"), batch_id)
+
+    def changed_totals(self, name: str, merge, rows: DataFrame, windows, batch_id: int) -> DataFrame:
+        """Totals of the windows and vaults that ``rows`` reach."""
         keys = [*WINDOW, "vault_id"]
-        stats = write_changes(merged_stats(readings, earlier("stats", keys)), self.table("stats"), keys, batch_id)
-        counts = write_changes(merged_counts(events, earlier("counts", keys)), self.table("counts"), keys, batch_id)
-        changes = temperature_rows(stats)
-        reach = counts.agg(F.min("ts"), F.max("ts")).first()
-        if reach[0] is not None:
-            span = F.col("event_time").between(*[F.timestamp_millis(F.lit(ms)) for ms in (reach[0] - max(FAILURE_WINDOWS)[0] * DAY_MS, reach[1])])
-            rivals = newest(spark, self.table("counts"), keys, batch_id + 1).join(counts.select(*WINDOW).distinct(), WINDOW, "left_semi")
-            failures = spark.read.parquet(*[batch_path(self.table("failures"), i) for i in range(batch_id + 1)]).where(span)
-            changes = changes.unionByName(ranking_rows(rivals, failures, self.k))
-        reports = write_changes(changes, self.table("reports"), REPORT_KEYS, batch_id)
-
-        after = self.watermarks(known)
+        earlier = newest(rows.sparkSession, self.table(name), keys, batch_id) if batch_id else None
+        return write_changes(merge(rows, earlier, windows), self.table(name), keys, batch_id)
+
+    def publish(self, changed: dict[int, DataFrame], before: dict, after: dict, batch_id: int) -> list[tuple[str, int]]:
+        """Write the report rows that the batch changed and those that it closed; count both."""
+        parts = []
+        if 1 in changed:
+            parts.append(temperature_rows(changed[1]))
+        if 2 in changed:
+            parts.append(self.rankings(changed[2], batch_id))
+        spark = parts[0].sparkSession
+        reports = write_changes(reduce(DataFrame.unionByName, parts), self.table("reports"), REPORT_KEYS, batch_id)
         closes = F.lit(False)
         for query, until in after.items():
             if until is not None:
-                closes = closes | ((F.col("query") == query) & (F.col("ts") <= until) & (F.col("ts") > (before[query] if before[query] is not None else -(2**63))))
-        closed = written(newest(spark, self.table("reports"), REPORT_KEYS, batch_id + 1).where(closes).select(*REPORT_COLUMNS), self.table("closed"), batch_id)
-
-        late = lambda changed, query: changed.where(F.col("ts") <= before[query]).groupBy("window_days").agg(F.sum("added")).collect() if before[query] is not None else []
-        rows = [("lines", lines.get["rows"]), ("readings", readings.count()), ("failures", events.count()), ("changed", reports.count()), ("closed", closed.count())]
-        rows += [(f"late_q{query}_{days}d", n) for query, changed in ((1, stats), (2, counts)) for days, n in late(changed, query)]
-        seconds = time.monotonic() - began
-        write_batch_table(spark.createDataFrame([(stage, n, seconds) for stage, n in rows], "stage string, rows bigint, seconds double").coalesce(1), self.table("progress"), batch_id)
+                since = F.lit(True) if before[query] is None else F.col("ts") > before[query]
+                closes = closes | ((F.col("query") == query) & (F.col("ts") <= until) & since)
+        closed = newest(spark, self.table("reports"), REPORT_KEYS, batch_id + 1).where(closes).select(*REPORT_COLUMNS)
+        closed = written(closed, self.table("closed"), batch_id)
+        for query, days in closed.select("query", "window_days").distinct().collect():
+            rows = closed.where((F.col("query") == query) & (F.col("window_days") == days))
+            lines = q1_lines(rows) if query == 1 else q2_lines(rows.withColumnRenamed("count", "failures"))
+            order, header = (["ts", "vault_id"], TEMPERATURE_HEADER) if query == 1 else (["ts"], None)
+            write_batch_lines(lines, self.table(folder_name(query, days)), batch_id, order, header)
+        return [("changed", reports.count()), ("closed", closed.count())]
+
+    def rankings(self, counts: DataFrame, batch_id: int) -> DataFrame:
+        """The rankings of all windows in ``counts``; of earlier failures, only those near these windows are read."""
+        spark, keys = counts.sparkSession, [*WINDOW, "vault_id"]
+        rivals = newest(spark, self.table("counts"), keys, batch_id + 1).join(counts.select(*WINDOW).distinct(), WINDOW, "left_semi")
+        first, last = counts.agg(F.min("ts"), F.max("ts")).first()
+        longest = max(days for days, _ in self.failures) * DAY_MS
+        near = F.unix_millis("event_time").between((first or 0) - longest, last or 0)
+        failures = spark.read.parquet(*[batch_path(self.table("failures"), i) for i in range(batch_id + 1)]).where(near)
+        return ranked_rows(rivals, failures, self.failures, self.k)
 
     def run(self, spark: SparkSession, source, max_per_trigger: int | None = None, trigger: dict | None = None):
-        """Start the stream over a feed folder or topic; by default it stops once the feed is drained.
+        """Start the stream over a feed folder or topic, or over a folder of shard files.
 
-        Run again with the same folder, it goes on where it stopped.
+        By default it stops once all input is used.  Run again with the same
+        ``out``, it goes on where it stopped.
         """
-        stream = feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger).writeStream
-        query = start(stream.option("checkpointLocation", self.table("checkpoint")).foreachBatch(self.update).trigger(**(trigger or {"availableNow": True})), spark)
+        if self.lines == FILE_LINES:
+            stream, update = stream_shard_text(spark, source, max_per_trigger), self.update_files
+        else:
+            stream, update = feed_records(spark, source, streaming=True, max_per_trigger=max_per_trigger), self.update
+        writer = stream.writeStream.option("checkpointLocation", self.table("checkpoint")).foreachBatch(update)
+        query = start(writer.trigger(**(trigger or {"availableNow": True})), spark)
         if not trigger:
             query.awaitTermination()
         return query
 
-    def last_batch(self, spark: SparkSession) -> int:
-        """The last batch that was finished: progress is written last."""
-        return spark.read.parquet(self.table("progress")).agg(F.max("batch")).first()[0]
+    def end(self, spark: SparkSession) -> int:
+        """Number of batches that are finished: their progress is written last."""
+        return batches_done(spark, self.table("progress"))
 
     def current(self, spark: SparkSession) -> DataFrame:
         """All report rows as they stand, open windows included."""
-        return newest(spark, self.table("reports"), REPORT_KEYS, self.last_batch(spark) + 1).select(*REPORT_COLUMNS)
+        end = self.end(spark)
+        return newest(spark, self.table("reports"), REPORT_KEYS, end).select(*REPORT_COLUMNS) if end else spark.createDataFrame([], REPORT_SCHEMA)
 
     def closed(self, spark: SparkSession) -> DataFrame:
         """The report rows of closed windows, as they were when their window closed."""
-        return spark.read.parquet(self.table("closed")).where(F.col("batch") <= self.last_batch(spark)).select(*REPORT_COLUMNS)
+        end = self.end(spark)
+        return spark.read.parquet(*[batch_path(self.table("closed"), i) for i in range(end)]) if end else spark.createDataFrame([], REPORT_SCHEMA)
+
+    def temperature_totals(self, spark: SparkSession) -> DataFrame:
+        """Temperature statistics per vault since the start, added up from the shortest windows."""
+        days = min(days for days, _ in self.temperature)
+        windows = newest(spark, self.table("stats"), [*WINDOW, "vault_id"], self.end(spark)).where(F.col("window_days") == days)
+        mean = F.sum(F.col("mean") * F.col("count")) / F.sum("count")
+        middle = windows.groupBy("vault_id").agg(mean.alias("middle"))
+        apart = F.col("mean") - F.col("middle")
+        totals = windows.join(middle, "vault_id").groupBy("vault_id").agg(
+            F.sum("count").alias("count"),
+            F.when(F.count("total") == F.count(F.lit(1)), F.try_sum("total")).alias("total"),
+            F.first("middle").alias("mean"),
+            F.sum(F.col("spread") + F.col("count") * apart * apart).alias("spread"),
+        )
+        return temperature_rows(totals.select(F.lit(0).alias("window_days"), F.lit(0).alias("ts"), "*")).select("vault_id", "count", "mean_s194", "stddev_s194")
 
     def progress(self, spark: SparkSession) -> DataFrame:
         """Rows and rows per second of every stage and batch: batch, stage, rows, seconds, rows_per_sec."""

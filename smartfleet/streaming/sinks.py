@@ -30,6 +30,13 @@ def earlier_batches(spark: SparkSession, folder: str, batch_id: int) -> bool:
     return False
 
 
+def batches_done(spark: SparkSession, folder: str) -> int:
+    """Number after the last batch that is completely written to ``folder``."""
+    fs, p = _fs(spark, folder)
+    done = fs.globStatus(spark._jvm.org.apache.hadoop.fs.Path(p, "batch=*/_SUCCESS")) if fs.exists(p) else []
+    return max((int(st.getPath().getParent().getName()[6:]) + 1 for st in done), default=0)
+
+
 def batch_path(folder: str, batch_id: int) -> str:
     return f"{folder.rstrip('/')}/batch={batch_id:012d}"
 

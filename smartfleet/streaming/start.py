@@ -13,16 +13,11 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
-KEPT_PROGRESS = 1_000_000
-
-
 def start(writer: DataStreamWriter, spark: SparkSession, state_partitions: int | None = None) -> StreamingQuery:
     """Start ``writer`` with ``state_partitions`` (default: one per core of the cluster)."""
     n = state_partitions or spark.sparkContext.defaultParallelism
     key = "spark.sql.shuffle.partitions"
     previous = spark.conf.get(key)
-    # Late rows and throughput are reported for every micro-batch, not just the last hundred.
-    spark.conf.set("spark.sql.streaming.numRecentProgressUpdates", str(KEPT_PROGRESS))
     spark.conf.set(key, str(n))
     try:
         return writer.start()

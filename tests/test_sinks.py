@@ -87,8 +87,8 @@ def test_streaming_report_job_and_drain(spark, data_root):
     spark.read.parquet(f"{tables}/feed_messages.parquet").coalesce(1).write.mode("append").parquet(folder)
     last = feed.parse_feed_readings(spark, tables).agg(F.max(F.unix_millis("event_time"))).first()[0]
     jobs.drain_feed(spark, folder, last)
-    runs = jobs.run_report_streams(spark, folder, 1)
-    got = jobs.read_batches(spark, runs[(1, 1)].typed, jobs.Q1_SCHEMA)
+    reports, _ = jobs.run_report_streams(spark, folder, 1, close_by="fastest")
+    got = reports.closed(spark).where("window_days = 1").select(*jobs.Q1_ROW)
     want = feed.q1_report(spark, tables, 1)
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
@@ -119,16 +119,13 @@ def test_processing_time_streams_are_left_running(spark, data_root):
     tables = f"{data_root}/sf0.01"
     folder = tempfile.mkdtemp(prefix="feed-")
     spark.read.parquet(f"{tables}/feed_messages.parquet").coalesce(1).write.mode("append").parquet(folder)
-    runs = jobs.run_report_streams(spark, folder, 2, trigger={"processingTime": "1 second"})
+    reports, query = jobs.run_report_streams(spark, folder, 2, trigger={"processingTime": "1 second"})
     try:
-        for run in runs.values():
-            assert run.query.isActive
-            run.query.processAllAvailable()
-        rows = jobs.read_batches(spark, runs[(2, 1)].typed, jobs.Q2_SCHEMA).count()
-        assert rows > 0
+        assert query.isActive
+        query.processAllAvailable()
+        assert query.isActive and reports.closed(spark).count() > 0
     finally:
-        for run in runs.values():
-            run.query.stop()
+        query.stop()
 
 
 def test_replay_gives_back_every_shard_line_in_order(spark, data_root):

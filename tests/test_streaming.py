@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import pathlib
 import shutil
 import tempfile
 
@@ -14,7 +15,7 @@ from smartfleet.operators.upsert import STATE_COLUMNS, merge
 from smartfleet.plans import feed as batch_feed
 from smartfleet.sources.tables import drive_days
 from smartfleet.streaming import jobs
-from smartfleet.streaming.metrics import late_rows
+from smartfleet.streaming.live import LiveReports
 from smartfleet.streaming.upsert import latest_state, upsert_stream
 
 DAY = 86_400_000
@@ -51,47 +52,39 @@ def write_batches(folder: str, batches) -> None:
         os.utime(path, (1_700_000_000 + i * 10, 1_700_000_000 + i * 10))
 
 
-def _run(spark, name):
-    return jobs.new_run(spark, name, tempfile.mkdtemp(prefix=f"{name}-"))
+def run_reports(spark, batches, **options) -> LiveReports:
+    """The reports after the given batches, one at a time."""
+    folder = tempfile.mkdtemp(prefix="feed-")
+    write_batches(folder, batches)
+    reports = LiveReports(tempfile.mkdtemp(prefix="reports-"), **options)
+    reports.run(spark, folder, max_per_trigger=1)
+    return reports
 
 
 def test_closing_windows_and_top_two(spark):
-    folder = tempfile.mkdtemp(prefix="feed-")
-    write_batches(folder, [[tel(1, 1), tel(1, 2), tel(1, 2), tel(1, 3)], [tel(3, 1)]])
-    run = _run(spark, "close")
-    jobs.run_ranking_stream(jobs.feed_failure_stream(spark, folder, 1), 1, run)
-    rows = jobs.read_batches(spark, run.typed, jobs.Q2_SCHEMA).orderBy("ts", "rank").collect()
-    assert [(r.ts, r.rank, r.vault_id, r.failures) for r in rows] == [
-        (BASE + DAY, 1, 2, 2),
-        (BASE + DAY, 2, 1, 1),
-        (BASE + DAY, 3, 3, 1),
-    ]
+    reports = run_reports(spark, [[tel(1, 1), tel(1, 2), tel(1, 2), tel(1, 3)], [tel(3, 1)]], k=2, **jobs.windows_of(2, 1))
+    rows = reports.closed(spark).orderBy("ts", "rank").collect()
+    assert [(r.ts, r.rank, r.vault_id, r["count"]) for r in rows] == [(BASE + DAY, 1, 2, 2), (BASE + DAY, 2, 1, 1)]
+    text = "".join(part.read_text() for part in sorted(pathlib.Path(reports.table("Q2-W-1")).glob("batch=*/part-*")))
+    assert text.count("\n") == 1 and text.startswith(f"{BASE + DAY},2,2,")
 
 
 def test_late_rows_are_counted_and_dropped(spark):
-    """Fifty late rows of one vault count as fifty; rows of the batch in which a window closes are kept."""
+    """Fifty late rows of one vault count as fifty; a window takes no rows once the watermark has passed it."""
     late = [tel(1, 1003)] * 50 + [tel(2, 1004), tel(5, 1003)]
-    batches = [[tel(1, 1001)], [tel(5, 1001)], [tel(1, 1002)], late, [tel(9, 1001)]]
-    folder = tempfile.mkdtemp(prefix="feed-")
-    write_batches(folder, batches)
-    ranking, temperature = _run(spark, "late"), _run(spark, "late")
-    queries = [
-        jobs.run_ranking_stream(jobs.feed_failure_stream(spark, folder, 1), 1, ranking),
-        jobs.stream_q1_feed(spark, folder, 1, temperature, 1),
-    ]
-    for run, schema, query in zip((ranking, temperature), (jobs.Q2_SCHEMA, jobs.Q1_SCHEMA), queries):
-        rows = jobs.read_batches(spark, run.typed, schema).collect()
+    batches = [[tel(1, 1001)], [tel(1, 1002), tel(5, 1001)], [tel(5, 1002)], late, [tel(9, 1001)]]
+    reports = run_reports(spark, batches, temperature=((1, 0),), failures=((1, 0),))
+    for query in (1, 2):
+        rows = reports.closed(spark).where(F.col("query") == query).collect()
         assert sorted(r.vault_id for r in rows if r.ts == BASE + DAY) == [1001, 1002]
         assert all(r.ts != BASE + 9 * DAY for r in rows)
-        assert [r[3] for r in late_rows("report", query)][:5] == [0, 0, 0, 51, 0]
+        assert {r.batch: r.rows for r in reports.progress(spark).where(f"stage = 'late_q{query}_1d'").collect()} == {3: 51}
+    header = [part.read_text().splitlines()[0] for part in sorted(pathlib.Path(reports.table("Q1-W-1")).glob("batch=*/part-*"))]
+    assert header.count("ts,vaultid,count,means194,stddevs194") == 1
 
 
 def test_other_vaults_move_the_temperature_watermark(spark):
-    folder = tempfile.mkdtemp(prefix="feed-")
-    write_batches(folder, [[tel(1, 1000, 0), tel(9, 99, 0)]])
-    run = _run(spark, "filter")
-    jobs.stream_q1_feed(spark, folder, 1, run, 1)
-    rows = jobs.read_batches(spark, run.typed, jobs.Q1_SCHEMA).collect()
+    rows = run_reports(spark, [[tel(1, 1000, 0), tel(9, 99, 0)]], **jobs.windows_of(1, 1)).closed(spark).collect()
     assert [(r.ts, r.vault_id, r["count"]) for r in rows] == [(BASE + DAY, 1000, 1)]
 
 
@@ -103,8 +96,8 @@ def test_imputation_state_survives_restart(spark):
     out = tempfile.mkdtemp(prefix="impute-")
     for name in ("batch-000.parquet", "batch-001.parquet"):
         shutil.copy2(os.path.join(staging, name), os.path.join(folder, name))
-        jobs.stream_impute_readings_run(spark, folder, f"{out}/t", f"{out}/c", 1)
-    got = [r.temperature for r in spark.read.parquet(f"{out}/t").orderBy("offset").collect()]
+        LiveReports(out, temperature=(), failures=()).run(spark, folder)
+    got = [r.temperature for r in spark.read.parquet(f"{out}/readings").orderBy("offset").collect()]
     assert got == [0.0, 20.0, 30.0, 20.0, 25.0, 22.5, 22.5, 31.0, 26.75]
 
 
@@ -119,10 +112,10 @@ def test_feed_streams_equal_batch_on_closed_windows(spark, data_root):
     events = batch_feed.parse_feed_events(spark, tables).where("failure")
     mf = events.agg(F.max(F.unix_millis("event_time"))).first()[0]
     for days in (1, 3):
-        stream = jobs._stream_q1_tables(spark, tables, days)
+        stream = jobs.closed_feed_report(spark, tables, 1, days)
         batch = _closed(batch_feed.q1_report(spark, tables, days), m)
         assert sorted(map(tuple, stream.collect())) == sorted(map(tuple, batch.collect()))
-        stream2 = jobs._stream_q2_tables(spark, tables, days).collect()
+        stream2 = jobs.closed_feed_report(spark, tables, 2, days).collect()
         batch2 = _closed(batch_feed.q2_report(spark, tables, days), mf).collect()
         norm = lambda rows: sorted((r.ts, r.rank, r.vault_id, r.failures, str(r.disks)) for r in rows)
         assert norm(stream2) == norm(batch2)
@@ -176,12 +169,9 @@ def test_running_temperature_totals_equal_batch(spark, data_root):
 
 
 def test_longer_watermark_delay_keeps_windows_open(spark):
-    for delay, expected in (("1 day", 1), ("3 days", 0)):
-        folder = tempfile.mkdtemp(prefix="feed-")
-        write_batches(folder, [[tel(1, 1000, 0), tel(3, 1000, 0)]])
-        run = _run(spark, "delay")
-        jobs.stream_q1_feed(spark, folder, 1, run, 1, delay=delay)
-        assert jobs.read_batches(spark, run.typed, jobs.Q1_SCHEMA).count() == expected, delay
+    for delay_days, expected in ((1, 1), (3, 0)):
+        reports = run_reports(spark, [[tel(1, 1000, 0), tel(3, 1000, 0)]], delay_days=delay_days, **jobs.windows_of(1, 1))
+        assert reports.closed(spark).count() == expected, delay_days
 
 
 def test_latest_state_over_batches_repeats_and_a_restart(spark, data_root):
