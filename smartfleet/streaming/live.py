@@ -23,6 +23,7 @@ from __future__ import annotations
 import time
 from functools import reduce
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,7 +47,8 @@ WINDOW = ["window_days", "ts"]
 REPORT_KEYS = ["query", *WINDOW, "slot"]
 REPORT_COLUMNS = ["query", *WINDOW, "vault_id", "rank", "count", "mean_s194", "stddev_s194", "disks"]
 REPORT_SCHEMA = f"query int, window_days int, ts bigint, vault_id int, rank int, count bigint, mean_s194 double, stddev_s194 double, disks {DISKS_TYPE.simpleString()}"
-PARTITION = {"key": "string", "state": "double", "reading_ms": "bigint", "failure_ms": "bigint"}
+PARTITION = pa.schema({"key": pa.string(), "state": pa.float64(), "reading_ms": pa.int64(), "failure_ms": pa.int64()})
+STAGE = pa.schema({"stage": pa.string(), "rows": pa.int64(), "seconds": pa.float64()})
 #: Batches after which a table of changes is written whole, so that readers never go further back.
 WHOLE_EVERY = 50
 
@@ -182,7 +184,7 @@ class LiveReports:
         known = {r.key: r.asDict() for r in spark.read.parquet(batch_path(self.table("partitions"), batch_id - 1)).collect()} if batch_id else {}
         before = self.watermarks(known)
         readings = self.imputed(parsed, known, batch_id)
-        self.note_partitions(readings, known, batch_id)
+        n_readings = self.note_partitions(readings, known, batch_id)
         changed = {}
         if self.temperature:
             changed[1] = self.changed_totals("stats", merged_stats, readings, self.temperature, batch_id)
@@ -190,15 +192,17 @@ class LiveReports:
             events = parsed.where("is_failure").drop("is_failure", "temperature").withColumn("seq", F.struct(*self.lines))
             events = written(events, self.table("failures"), batch_id)
             changed[2] = self.changed_totals("counts", merged_counts, events, self.failures, batch_id)
-        counted = [("lines", seen.get["rows"]), ("readings", readings.count())]
+        counted = [("lines", seen.get["rows"]), ("readings", n_readings)]
         for query, totals in changed.items():
             late = totals.where(F.col("ts") <= before[query]).groupBy("window_days").agg(F.sum("added")).collect() if before[query] is not None else []
             counted += [(f"late_q{query}_{days}d", rows) for days, rows in late]
         if changed:
             counted += self.publish(changed, before, self.watermarks(known), batch_id)
         seconds = time.monotonic() - began
-        rows = spark.createDataFrame([(stage, n, seconds) for stage, n in counted], "stage string, rows bigint, seconds double")
-        write_batch_table(rows.coalesce(1), self.table("progress"), batch_id)
+        self.write_small(spark, "progress", [{"stage": stage, "rows": n, "seconds": seconds} for stage, n in counted], STAGE, batch_id)
+
+    def write_small(self, spark: SparkSession, name: str, rows: list[dict], schema: pa.Schema, batch_id: int) -> None:
+        write_batch_table(spark.createDataFrame(pa.Table.from_pylist(rows, schema)).coalesce(1), self.table(name), batch_id)
 
     def imputed(self, parsed: DataFrame, known: dict[str, dict], batch_id: int) -> DataFrame:
         """The batch's readings; where only failures are reported, temperatures stay as they are."""
@@ -209,19 +213,19 @@ class LiveReports:
         states = {k: r["state"] for k, r in known.items()}
         return written(impute_running(rows, key, order, initial=states, state="state"), self.table("readings"), batch_id)
 
-    def note_partitions(self, readings: DataFrame, known: dict[str, dict], batch_id: int) -> None:
-        """Bring ``known``, one entry for each partition, up to date and write it."""
+    def note_partitions(self, readings: DataFrame, known: dict[str, dict], batch_id: int) -> int:
+        """Bring ``known``, one entry for each partition, up to date and write it; count the readings."""
         key, *order = self.lines
         t = F.unix_millis("event_time")
         reached = readings.groupBy(F.col(key).cast("string").alias("key")).agg(
-            F.max_by("state", F.struct(*order)).alias("state"), F.max(t).alias("reading_ms"), F.max(F.when(F.col("is_failure"), t)).alias("failure_ms")
-        )
-        for row in reached.collect():
+            F.max_by("state", F.struct(*order)).alias("state"), F.max(t).alias("reading_ms"), F.max(F.when(F.col("is_failure"), t)).alias("failure_ms"), F.count(F.lit(1)).alias("rows")
+        ).collect()
+        for row in reached:
             old = known.get(row.key, {})
             latest = [max((t for t in (row[c], old.get(c)) if t is not None), default=None) for c in ("reading_ms", "failure_ms")]
-            known[row.key] = dict(zip(PARTITION, (row.key, row.state, *latest)))
-        schema = ", ".join(map(" ".join, PARTITION.items()))
-        write_batch_table(readings.sparkSession.createDataFrame([tuple(p.values()) for p in known.values()], schema).coalesce(1), self.table("partitions"), batch_id)
+            known[row.key] = dict(zip(PARTITION.names, (row.key, row.state, *latest)))
+        self.write_small(readings.sparkSession, "partitions", list(known.values()), PARTITION, batch_id)
+        return sum(row.rows for row in reached)
 
     def changed_totals(self, name: str, merge, rows: DataFrame, windows, batch_id: int) -> DataFrame:
         """Totals of the windows and vaults that ``rows`` reach."""
@@ -236,8 +240,9 @@ class LiveReports:
             parts.append(temperature_rows(changed[1]))
         if 2 in changed:
             parts.append(self.rankings(changed[2], batch_id))
-        spark = parts[0].sparkSession
-        reports = write_changes(reduce(DataFrame.unionByName, parts), self.table("reports"), REPORT_KEYS, batch_id)
+        spark, n_changed = parts[0].sparkSession, Observation()
+        reports = reduce(DataFrame.unionByName, parts).observe(n_changed, F.count(F.lit(1)).alias("rows"))
+        write_changes(reports, self.table("reports"), REPORT_KEYS, batch_id)
         closes = F.lit(False)
         for query, until in after.items():
             if until is not None:
@@ -245,12 +250,13 @@ class LiveReports:
                 closes = closes | ((F.col("query") == query) & (F.col("ts") <= until) & since)
         closed = newest(spark, self.table("reports"), REPORT_KEYS, batch_id + 1).where(closes).select(*REPORT_COLUMNS)
         closed = written(closed, self.table("closed"), batch_id)
-        for query, days in closed.select("query", "window_days").distinct().collect():
+        n_closed = closed.groupBy("query", "window_days").count().collect()
+        for query, days, _ in n_closed:
             rows = closed.where((F.col("query") == query) & (F.col("window_days") == days))
             lines = q1_lines(rows) if query == 1 else q2_lines(rows.withColumnRenamed("count", "failures"))
             order, header = (["ts", "vault_id"], TEMPERATURE_HEADER) if query == 1 else (["ts"], None)
             write_batch_lines(lines, self.table(folder_name(query, days)), batch_id, order, header)
-        return [("changed", reports.count()), ("closed", closed.count())]
+        return [("changed", n_changed.get["rows"]), ("closed", sum(row["count"] for row in n_closed))]
 
     def rankings(self, counts: DataFrame, batch_id: int) -> DataFrame:
         """The rankings of all windows in ``counts``; of earlier failures, only those near these windows are read."""
