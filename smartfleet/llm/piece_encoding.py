@@ -14,7 +14,7 @@ from __future__ import annotations
 import re
 from array import array
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cache, lru_cache
 from itertools import chain
 
 import ahocorasick
@@ -47,7 +47,7 @@ class PrefixTable(dict):
             if len(piece) > 1:
                 self.automaton.add_word(piece, piece)
         self.automaton.make_automaton()
-        self.adjacent = lru_cache(maxsize=KNOWN_WORDS)(self._adjacent)
+        self.adjacent = cache(self._adjacent)
         # Where no piece goes on with a space after a letter, no merge does either: words are encoded one by one.
         crossed = any(re.search(f"[^{SPACE}]{SPACE}", piece) for piece in self.numbers)
         self.words = re.compile("(?s).+" if crossed else f"{SPACE}+[^{SPACE}]*|[^{SPACE}]+").findall
@@ -96,6 +96,8 @@ class PrefixTable(dict):
 
     def encode(self, text: str) -> bytes:
         """The ids of a text, 4 bytes each."""
+        if self.adjacent.cache_info().currsize > KNOWN_WORDS:
+            self.adjacent.cache_clear()
         return b"".join(map(self.__getitem__, self.words(self.library.normalize(text))))
 
 
