@@ -22,6 +22,8 @@ PASSAGE_WORDS = 64
 BUCKET_BITS = 8
 #: Character 3-grams in the first half, words in the second.
 BUCKETS = 2 << BUCKET_BITS
+#: Most passages of a labelled text that the model learns from; 1,500 texts then take 100 MB at most.
+TRAINING_PASSAGES = 64
 #: And words repeated in the passage, 3-word runs repeated in the text, and the text's length.
 FEATURES = BUCKETS + 3
 
@@ -105,10 +107,13 @@ def _train(x: np.ndarray, first: np.ndarray, label: np.ndarray, steps: int, code
     return model
 
 
-def fit_attention_model(docs: DataFrame, labels: DataFrame, where: Column | None = None, sample_rows: int = 1500, steps: int = 120) -> AttentionModel | None:
+def fit_attention_model(docs: DataFrame, labels: DataFrame, where: Column | None = None, sample_rows: int = 1500, steps: int = 120, passages: int = TRAINING_PASSAGES) -> AttentionModel | None:
     """Fit on at most ``sample_rows`` labelled documents, those that satisfy ``where`` only.
 
-    Whole texts are encoded on the executors.  Returns None without two classes.
+    Whole texts are encoded on the executors.  Of a text with more than
+    ``passages`` passages, so many are learned from, spread evenly from its first
+    to its last; this bounds what reaches the driver however long texts are.
+    Returns None without two classes.
     """
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -117,7 +122,8 @@ def fit_attention_model(docs: DataFrame, labels: DataFrame, where: Column | None
                 first, x = encode_passages(texts)
                 cuts = np.append(first, len(x))
                 rows = batch.slice(texts.first_row, len(texts))
-                codes = pa.array([x[a:b].astype(np.float16).tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())
+                chosen = [np.linspace(a, b - 1, min(b - a, passages)).round().astype(np.int64) for a, b in zip(cuts, cuts[1:])]
+                codes = pa.array([x[c].astype(np.float16).tobytes() for c in chosen], pa.binary())
                 yield pa.RecordBatch.from_arrays([rows["doc_id"], rows["label"], codes], ["doc_id", "label", "codes"])
 
     sample = labelled_texts(docs, labels, "quality", sample_rows, where)

@@ -12,7 +12,11 @@ import datetime
 import hashlib
 import re
 import string
-from collections.abc import Iterator
+import sys
+import unicodedata
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -23,10 +27,12 @@ from smartfleet.llm import text_arrays as ta
 ROUNDS = 8
 FIRST_DAY = datetime.date(1900, 1, 1)
 DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
+#: Longer values are permuted in blocks of up to so many bits, of which one digest covers half.
+BLOCK_BITS = 960
 #: One alternative per kind, tried in this order at each position.
 PATTERN = re.compile(
-    r"""(?<![\w.+%-])(?P<email>[\w.+%-]{0,63}\w@\w[\w-]*(?:\.[\w-]+)+)
-      | (?<![\w])(?P<secret>(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,128})(?![\w])
+    r"""(?<![\w.+%\u0300-\u036f-])(?P<email>[\w.+%\u0300-\u036f-]++(?<=[\w\u0300-\u036f])@\w[\w-]*(?:\.[\w-]+)+)
+      | (?<![\w])(?P<secret>(?=[0-9]*[A-Fa-f])(?=[A-Fa-f]*[0-9])[0-9A-Fa-f]{32,}+)(?![\w])
       | (?<![\w])(?P<iban>[A-Z]{2}[0-9]{2}(?:[ ]?[0-9A-Z]{4}){2,7}(?:[ ]?[0-9A-Z]{1,3})?)(?![\w])
       | (?<![\w.])(?P<ip>(?:[0-9]{1,3}\.){3}[0-9]{1,3})(?![\w]|\.[0-9])
       | (?<![\w./-])(?P<date>[0-9]{4}-[0-9]{2}-[0-9]{2}|[0-9]{2}(?P<mark>[./-])[0-9]{2}(?P=mark)[0-9]{4})(?![\w]|[./-][0-9])
@@ -84,21 +90,40 @@ def permute(value: int, size: int, key: bytes, kind: str) -> int:
     return _feistel((_feistel(value, size, key, kind) + 1) % size, size, key, kind, back=True) if size > 1 else value
 
 
-def _permute_characters(text: str, key: bytes, kind: str, alphabets: tuple[str, ...] = (string.digits,)) -> str:
-    """Permute the characters found in ``alphabets``, each within its own; others stay."""
-    homes = [next((a for a in alphabets if c in a), "") for c in text]
-    value, size = 0, 1
-    for c, home in zip(text, homes):
-        if home:
-            value, size = value * len(home) + home.index(c), size * len(home)
-    value = permute(value, size, key, kind)
-    result = []
-    for c, home in zip(reversed(text), reversed(homes)):
-        if home:
-            value, place = divmod(value, len(home))
-            c = home[place]
-        result.append(c)
-    return "".join(reversed(result))
+def _home_of(alphabets: tuple[str, ...]) -> Callable[[str], str]:
+    return lambda c: next((a for a in alphabets if c in a), "")
+
+
+DIGITS = _home_of((string.digits,))
+
+
+def _permute_characters(text: str, key: bytes, kind: str, home_of: Callable[[str], str] = DIGITS) -> str:
+    """Permute the characters that have an alphabet, each within its own; others stay.
+
+    Of a long text every block is permuted in a way that depends on the blocks before.
+    """
+    result, before, start = [], hashlib.blake2b(digest_size=16), 0
+    while start < len(text):
+        value, size, homes = 0, 1, []
+        for at in range(start, len(text)):
+            home = home_of(c := text[at])
+            if home:
+                if (size * len(home)).bit_length() > BLOCK_BITS:
+                    break
+                value, size = value * len(home) + home.index(c), size * len(home)
+            homes.append(home)
+        block = text[start : start + len(homes)]
+        value = permute(value, size, key, f"{kind}:{before.hexdigest()}" if start else kind)
+        new = []
+        for c, home in zip(reversed(block), reversed(homes)):
+            if home:
+                value, place = divmod(value, len(home))
+                c = home[place]
+            new.append(c)
+        result += reversed(new)
+        before.update(block.encode("utf-8", "surrogatepass"))
+        start += len(block)
+    return "".join(result)
 
 
 def _relaid(layout: str, characters: str) -> str:
@@ -129,7 +154,7 @@ def _iban(text: str, key: bytes) -> str | None:
     plain = text.replace(" ", "")
     if _iban_check(plain[:2], plain[4:]) != plain[2:4]:
         return None
-    account = _permute_characters(plain[4:], key, "iban", (string.digits, string.ascii_uppercase))
+    account = _permute_characters(plain[4:], key, "iban", _home_of((string.digits, string.ascii_uppercase)))
     return _relaid(text, plain[:2] + _iban_check(plain[:2], account) + account)
 
 
@@ -183,14 +208,37 @@ def _phone(text: str, key: bytes) -> str | None:
     return country + _relaid(text[len(country) :], _permute_characters(digits, key, "phone"))
 
 
-def _email(text: str, key: bytes) -> str:
+def _script(c: str) -> tuple[str, str]:
+    """Kind of letter and script, by the first word of the character's name."""
+    return unicodedata.category(c), unicodedata.name(c, "").partition(" ")[0]
+
+
+@cache
+def _scripts() -> dict[tuple[str, str], str]:
+    """Letters and numbers beyond ASCII, by kind and script."""
+    found = defaultdict(list)
+    for c in map(chr, range(128, sys.maxunicode + 1)):
+        if c.isalnum():
+            found[_script(c)].append(c)
+    return {script: "".join(letters) for script, letters in found.items()}
+
+
+@cache
+def _letters_like(c: str) -> str:
+    """The letters that may stand for ``c``: of its script and case, so that names stay readable as names."""
+    if not c.isalnum():
+        return ""
+    return next((a for a in (string.ascii_lowercase, string.ascii_uppercase, string.digits) if c in a), None) or _scripts()[_script(c)]
+
+
+def _email(text: str, key: bytes) -> str | None:
     name, _, host = text.rpartition("@")
-    return f"{_permute_characters(name, key, 'email', (string.ascii_lowercase, string.ascii_uppercase, string.digits))}@{host}"
+    return f"{_permute_characters(name, key, 'email', _letters_like)}@{host}" if any(map(str.isalnum, name)) else None
 
 
 def _secret(text: str, key: bytes) -> str:
     digits = "0123456789ABCDEF" if text.upper() == text else "0123456789abcdef"
-    return _permute_characters(text if digits[-1] == "F" else text.lower(), key, "secret", (digits,))
+    return _permute_characters(text if digits[-1] == "F" else text.lower(), key, "secret", _home_of((digits,)))
 
 
 def _ssn(text: str, key: bytes) -> str:
@@ -246,7 +294,7 @@ def _replaced(text: str, key: bytes) -> tuple[str, int]:
 def pseudonymize(docs: DataFrame, key: bytes) -> DataFrame:
     """Every row of ``docs`` with pseudonyms in its text, and ``n_pseudonyms``.
 
-    Covers e-mail addresses (the part before the at sign), hexadecimal secrets,
+    Covers e-mail addresses (the part before the at sign, in any script), hexadecimal secrets,
     IBANs, IPv4 addresses, calendar dates from 1900 to 2099, phone numbers,
     social security numbers and card numbers.  Numbers that fail their check
     (Luhn, mod 97, octets, calendar) stay.  Check digits are computed anew, so
