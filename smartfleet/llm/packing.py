@@ -2,10 +2,27 @@
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 HASH = np.dtype("<u8")
+#: Text whose hashes make up one part; a part is held whole by one task.
+PART_BYTES = 16 << 20
+
+
+def parts_for(docs: DataFrame) -> int:
+    """Into how many parts the hashes of all texts are cut, so that parts stay as large as they are when the corpus grows."""
+    n_bytes = docs.agg(F.sum(F.octet_length("text").cast("long"))).first()[0] or 0
+    return max(2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-n_bytes // PART_BYTES))
+
+
+def part_of_list(chunk: int, parts: int) -> int:
+    """The part that carries a chunk's list of texts; chunks of all tasks are spread evenly."""
+    return int.from_bytes(hashlib.blake2b(b"%d" % chunk, digest_size=8).digest(), "big") % parts
 
 
 def parts_of(hashes: np.ndarray, parts: int) -> np.ndarray:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from smartfleet.llm import text_arrays as ta
-from smartfleet.llm.packing import binary, joined, packed_hashes, parts_of, unpacked_hashes
+from smartfleet.llm.packing import binary, joined, packed_hashes, part_of_list, parts_for, parts_of, unpacked_hashes
 
 #: Hashes that a task gathers before it sends them on; texts are never split.
 CHUNK_HASHES = 1_000_000
@@ -95,9 +95,9 @@ class _Requests:
         sizes, hashes = (np.concatenate([w[i] for w in self.waiting]) for i in (1, 2))
         place = np.argsort(hashes)
         cuts, n = parts_of(hashes[place], self.parts), self.parts
-        yield pa.RecordBatch.from_arrays(
+        rows = pa.RecordBatch.from_arrays(
             [
-                pa.array(np.append(np.arange(n), self.chunk % n)),
+                pa.array(np.append(np.arange(n), part_of_list(self.chunk, n))),
                 pa.array(np.full(n + 1, self.chunk)),
                 packed_hashes(hashes[place], cuts),
                 binary(place.astype(NUMBER), cuts),
@@ -106,6 +106,7 @@ class _Requests:
             ],
             [c.split()[0] for c in REQUEST.split(", ")],
         )
+        yield rows.filter(pa.array(np.append(np.diff(cuts)[:-1] > 0, True)))
         self.chunk, self.waiting, self.count = self.chunk + 1, [], 0
 
 
@@ -119,7 +120,8 @@ def _counted(table: pa.Table) -> pa.Table:
     repeated = count[which] > 1
     cuts = np.append(0, np.cumsum(repeated))[np.append(0, np.cumsum([len(c) // NUMBER.itemsize for c in cells]))]
     replies = [binary(a[repeated], cuts) for a in (places, count[which].astype(NUMBER), is_first)]
-    return pa.table([table["chunk"], *replies, table["keys"], table["sizes"]], [c.split()[0] for c in REPLY.split(", ")])
+    answers = pa.table([table["chunk"], *replies, table["keys"], table["sizes"]], [c.split()[0] for c in REPLY.split(", ")])
+    return answers.filter(pa.array((np.diff(cuts) > 0) | table["keys"].is_valid().to_numpy()))
 
 
 def _answered(requests: DataFrame, name: str, answer: Callable[[np.ndarray, np.ndarray, np.ndarray], list[bytes | None]]) -> DataFrame:
@@ -163,16 +165,16 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
     (runs removed) and kept (the bytes left, which may cut a character).
     Columns of ``docs`` named like these, and ``text``, are replaced.
     """
-    parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    parts = parts_for(docs)
     added = "n_bytes long, n_removed long, n_spans long, kept binary"
     names = [c.split()[0] for c in added.split(", ")]
     text = F.coalesce("text", F.lit(""))
     kept = docs.select(F.md5(text).alias("key"), text.alias("text"), F.struct(*[c for c in docs.columns if c not in ("text", *names)], F.lit(0).alias("_")).alias("row"))
     # Both joins below read this one exchange of the texts.
-    keyed = kept.repartition(parts, "key")
+    keyed = kept.repartition(parts // 2, "key")
 
     def send_anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests = _Requests(2 * parts)
+        requests = _Requests(parts)
         for batch in batches:
             keys = batch["key"].to_pylist()
             for texts in ta.blocks(batch["text"]):
@@ -184,7 +186,7 @@ def remove_repeats(docs: DataFrame, length: int = 200) -> DataFrame:
         yield from requests.flush()
 
     def send_positions(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        requests, seen = _Requests(2 * parts), set()
+        requests, seen = _Requests(parts), set()
         for batch in batches:
             new = [not (k in seen or seen.add(k)) for k in batch["key"].to_pylist()]
             batch = batch.filter(pa.array(new, pa.bool_()))

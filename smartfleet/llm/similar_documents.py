@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from smartfleet.llm import text_arrays as ta
 from smartfleet.llm.components import connected_components
-from smartfleet.llm.packing import HASH, binary, joined, packed_hashes, parts_of, unpacked_hashes
+from smartfleet.llm.packing import HASH, binary, joined, packed_hashes, part_of_list, parts_for, parts_of, unpacked_hashes
 from smartfleet.llm.storage import written
 
 #: Hashes that a task gathers before it sends them on; documents are never split.
@@ -55,7 +55,7 @@ def _set_ids(text: np.ndarray, hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
-    """Per chunk of documents: one row of hashes for each part, and one row (part -1 - chunk) that lists the documents."""
+    """Per chunk of documents: one row of hashes for each part that has any, and one row that lists the documents."""
 
     def pack(chunk: int, ids: pa.Array, sizes: np.ndarray, names: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> pa.RecordBatch:
         # Hashes are uniform, so ranges of them are parts of equal size.
@@ -64,10 +64,11 @@ def _sent_hashes(docs: DataFrame, width: int, parts: int) -> DataFrame:
         cuts = parts_of(hashes, parts)
         documents = pa.array([None] * parts + [ids.to_pylist()], pa.list_(pa.int64()))
         listed = lambda a: pa.array([None] * parts + [a.tobytes()], pa.binary())
-        return pa.RecordBatch.from_arrays(
-            [pa.array(np.append(np.arange(parts), chunk % parts)), pa.array(np.full(parts + 1, chunk)), packed_hashes(hashes, cuts), binary(place.astype(PLACE), cuts), documents, listed(sizes.astype(SIZE)), listed(names)],
+        rows = pa.RecordBatch.from_arrays(
+            [pa.array(np.append(np.arange(parts), part_of_list(chunk, parts))), pa.array(np.full(parts + 1, chunk)), packed_hashes(hashes, cuts), binary(place.astype(PLACE), cuts), documents, listed(sizes.astype(SIZE)), listed(names)],
             ["part", "chunk", "hashes", "places", "documents", "sizes", "names"],
         )
+        return rows.filter(pa.array(np.append(np.diff(cuts)[:-1] > 0, True)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunk, waiting, count, n_docs = TaskContext.get().partitionId() << 32, [], 0, 0
@@ -106,7 +107,8 @@ def _shared_hashes(table: pa.Table) -> pa.Table:
     cuts = np.append(0, np.cumsum([len(c) // HASH.itemsize for c in cells]))
     kept = np.append(0, np.cumsum(shared))[cuts]
     columns = {"hashes": packed_hashes(hashes[shared], kept), "places": binary(places[shared], kept), "rarity": binary(rarity[shared], kept)}
-    return pa.table([table["chunk"], *columns.values(), table["documents"], table["sizes"], table["names"]], ["chunk", *columns, "documents", "sizes", "names"])
+    answers = pa.table([table["chunk"], *columns.values(), table["documents"], table["sizes"], table["names"]], ["chunk", *columns, "documents", "sizes", "names"])
+    return answers.filter(pa.array((np.diff(kept) > 0) | table["documents"].is_valid().to_numpy()))
 
 
 def _documents_of(least_percent: int):
@@ -184,8 +186,7 @@ def similar_components(docs: DataFrame, percent: int = 90, width: int = 3) -> Da
     null texts and texts without words have an empty set and are linked with
     nothing.  A null doc_id never names a component of others.
     """
-    parts = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    answers = _sent_hashes(docs, width, parts).groupBy("part").applyInArrow(_shared_hashes, "chunk long, hashes binary, places binary, rarity binary, documents array<long>, sizes binary, names binary")
+    answers = _sent_hashes(docs, width, parts_for(docs)).groupBy("part").applyInArrow(_shared_hashes, "chunk long, hashes binary, places binary, rarity binary, documents array<long>, sizes binary, names binary")
     rows = written(answers.groupBy("chunk").applyInArrow(_documents_of(percent), "doc_id long, set_id binary, n_shingles long, shared array<long>"), "document-sets")
     sets = rows.where("shared is not null").groupBy("set_id").agg(F.any_value("n_shingles").alias("n_shingles"), F.any_value("shared").alias("shared"))
     components = connected_components(_similar_sets(sets, percent))

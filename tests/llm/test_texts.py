@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from smartfleet.llm.decontamination import find_benchmark_passages
+from smartfleet.llm.packing import part_of_list, parts_for
 from smartfleet.llm.passage_attention import fit_attention_model, score_by_attention
 from smartfleet.llm.quality_rules import fit_quality_model, score_quality
 from smartfleet.llm.repeated_passages import remove_repeats
@@ -143,3 +144,17 @@ def test_clashing_names_and_odd_ids_do_not_lose_rows(odd, spark):
     items = spark.createDataFrame([], "item_id long, text string")
     for result in (similar_components(odd), remove_repeats(odd), find_benchmark_passages(odd, items), drop_similar_documents(odd.limit(0)).union(odd)):
         assert result.count() == len(ODD_TEXTS)
+
+
+def test_lists_of_texts_are_spread_over_all_parts():
+    """Tasks number their chunks from multiples of a power of two."""
+    for parts in (16, 400):
+        used = Counter(part_of_list((task << 32) + chunk, parts) for task in range(1000) for chunk in range(5))
+        assert len(used) == parts and max(used.values()) < 4 * 5000 / parts
+
+
+def test_parts_grow_with_the_text(spark):
+    docs = spark.range(40).select(F.repeat(F.lit("a"), 1 << 20).alias("text"))
+    fewest = 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert parts_for(docs.limit(0)) == parts_for(docs) == fewest
+    assert parts_for(docs.crossJoin(spark.range(20))) == max(fewest, 800 // 16)
