@@ -41,7 +41,12 @@ def pack_messages(lines: DataFrame, size: int = MESSAGE_LINES) -> DataFrame:
     each followed by a line feed.  Splitting the concatenated values of a
     shard on line feeds gives back its lines.
     """
-    positioned = shard_positions(lines).withColumn("batch", F.floor(F.col("pos") / size).cast("long"))
+    return pack_positioned(shard_positions(lines), size)
+
+
+def pack_positioned(lines: DataFrame, size: int = MESSAGE_LINES) -> DataFrame:
+    """Like :func:`pack_messages` for lines that have their position in the shard (shard, pos, line)."""
+    positioned = lines.withColumn("batch", F.floor(F.col("pos") / size).cast("long"))
     grouped = positioned.groupBy("shard", "batch").agg(
         F.count(F.lit(1)).cast("int").alias("lines"),
         F.sort_array(F.collect_list(F.struct("pos", "line"))).alias("_l"),

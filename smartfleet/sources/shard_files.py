@@ -31,17 +31,19 @@ def strip_cr(line) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
-def body_lines(lines: DataFrame) -> DataFrame:
+def body_lines(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Lines after each file's header, one trailing carriage return removed.
 
     Input columns: file_name, line_no, line.  Output: shard, file_name,
-    line_no, line.  Blank, junk and repeated lines pass unchanged.
+    line_no, line and the columns in ``keep``.  Blank, junk and repeated lines
+    pass unchanged.
     """
     return lines.where(F.col("line_no") > 1).select(
         shard_of("file_name").alias("shard"),
         "file_name",
         "line_no",
         strip_cr("line").alias("line"),
+        *keep,
     )
 
 
