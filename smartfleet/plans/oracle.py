@@ -23,6 +23,8 @@ ORACLE_FILES = {
     "ranking_rows": "daily_ranking_rows.sql",
     "q2_all_windows": "failure_rankings_by_window.sql",
     "q2_running_ranking": "failure_ranking_since_start.sql",
+    "silent_disks": "disk_silences.sql",
+    "failure_outbreaks": "vault_failure_outbreaks.sql",
     "vault_model_mix": "vault_model_inventory.sql",
     "vault_daily_summary": "vault_daily_health.sql",
     "model_failure_rate": "model_annualized_failure_rate.sql",

@@ -102,14 +102,20 @@ def _risk_features(name: str) -> list[Column]:
     ]
 
 
-def score_failure_risk(days: DataFrame, until: dt.datetime, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def days_before(time: Column, days: int) -> Column:
+    """``time`` less so many times 24 hours."""
+    return F.timestamp_micros(F.unix_micros(time) - days * 86_400_000_000)
+
+
+def score_failure_risk(days: DataFrame, until: dt.datetime | Column, horizon_days: int = HORIZON_DAYS) -> DataFrame:
     """Each working disk's risk to fail within ``horizon_days`` after ``until``: serial_number, as_of, risk.
 
     A logistic regression learns from every earlier report whose outcome was
     known by ``until``.  Disks that had failed by then are not scored.  While
     the history holds no failure to learn from, every risk is 0.
     """
-    history = with_neighbours(disk_reports(days.where(F.col("event_time") <= F.lit(until))), horizon_days)
+    until = F.lit(until)
+    history = with_neighbours(disk_reports(days.where(F.col("event_time") <= until)), horizon_days)
     disk = Window.partitionBy("serial_number")
     features = [f for c in PROFILED_COLUMNS for f in _risk_features(c)]
     rows = history.select(
@@ -126,7 +132,7 @@ def score_failure_risk(days: DataFrame, until: dt.datetime, horizon_days: int =
     rows = days.sparkSession.read.parquet(table)
     latest = rows.where(~F.col("_failed") & (F.col("event_time") == F.col("as_of")))
     # The outcome of later reports is still open.
-    known = rows.where(F.col("event_time") <= F.lit(until - dt.timedelta(days=horizon_days)))
+    known = rows.where(F.col("event_time") <= days_before(until, horizon_days))
     if known.where("label = 1").isEmpty():
         return latest.select("serial_number", "as_of", F.lit(0.0).alias("risk"))
     names = rows.columns[5:]
@@ -144,11 +150,12 @@ def predict_disk_failures(spark: SparkSession, tables_dir: str, horizon_days: in
     The model sees nothing of those last days, so ``failed`` measures it.
     """
     days = drive_days(spark, tables_dir)
-    last = days.agg(F.max("event_time")).first()[0]
+    # As a number, the time does not pass through this machine's time zone.
+    last = days.agg(F.unix_micros(F.max("event_time"))).first()[0]
     if last is None:
         return days.select("serial_number", F.col("event_time").alias("as_of"), F.lit(0.0).alias("risk"), F.lit(False).alias("failed"))
-    until = last - dt.timedelta(days=horizon_days)
-    failed = days.where((F.col("event_time") > F.lit(until)) & (F.col("failure") == 1)).select("serial_number").distinct()
+    until = days_before(F.timestamp_micros(F.lit(last)), horizon_days)
+    failed = days.where((F.col("event_time") > until) & (F.col("failure") == 1)).select("serial_number").distinct()
     risks = score_failure_risk(days, until, horizon_days)
     return risks.join(failed.withColumn("_failed", F.lit(True)), "serial_number", "left").select(
         "serial_number", "as_of", "risk", F.coalesce("_failed", F.lit(False)).alias("failed")
