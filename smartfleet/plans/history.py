@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import os
+import shutil
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +17,7 @@ from smartfleet.schema import PROFILED_COLUMNS
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import feed_records, unpack_messages
 from smartfleet.sources.shard_files import read_shard_files, strip_cr
-from smartfleet.sources.tables import drive_days, report_lines
+from smartfleet.sources.tables import drive_days, partitions_for, report_lines
 
 # Where a line came from and when, in the order in which deliveries count.
 ORIGIN = ["delivered_at", "from_feed", "file_name", "partition", "position", "line_index"]
@@ -75,6 +79,8 @@ def build_disk_history(spark: SparkSession, tables_dir: str, out_dir: str | None
 
 
 REPLAY_SHARDS = 3
+#: Lines of shard files that one task sorts and writes, some 50 MB.
+LINES_PER_TASK = 200_000
 
 
 def _shard_file(shard: Column) -> Column:
@@ -118,26 +124,66 @@ def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | No
         _shard_file(F.col("id")).alias("file_name"), F.lit(None).cast("long").alias("seq"), F.lit(",".join([*names, *PROFILED_COLUMNS])).alias("line")
     )
     numbered = number_lines(headers.unionByName(body), f"{out}/ordered")
-    write_flat_files(numbered, f"{out}/parts", f"{out}/shards")
+    write_flat_files(numbered, f"{out}/shards")
     return numbered.where("line_no > 1")
 
 
-def write_flat_files(lines: DataFrame, parts: str, folder: str) -> None:
-    """Write ``lines`` (file_name, line_no, line) as one text file each in ``folder``, by way of ``parts``.
+def write_flat_files(lines: DataFrame, folder: str) -> None:
+    """Write ``lines`` (file_name, line_no, line) as one text file each in ``folder``.
 
-    One task writes a file, since a file has one writer; it takes the lines from
-    a sort that spills to disk.
+    Tasks write ranges of lines as parts, which are then joined: on a file system
+    that can do so by its own means, on a local or mounted one by tasks that each
+    copy a part to its place in the file.  Other stores have no way to join parts,
+    so there one task writes a file, from a sort that spills to disk.
     """
     spark = lines.sparkSession
-    in_order = lines.repartition("file_name").sortWithinPartitions("file_name", "line_no")
-    in_order.select("file_name", "line").write.mode("overwrite").partitionBy("file_name").text(parts)
     path = spark._jvm.org.apache.hadoop.fs.Path
-    files = path(parts).getFileSystem(spark._jsc.hadoopConfiguration())
+    files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path(folder))
-    for part in files.globStatus(path(f"{parts}/file_name=*/part-*")):
-        name = part.getPath().getParent().getName().removeprefix("file_name=")
-        if not files.rename(part.getPath(), path(f"{folder}/{name}")):
-            raise FileExistsError(f"{folder}/{name}")
+    mounted = files.getUri().getScheme() == "file"
+    if mounted or files.hasPathCapability(path(folder), "fs.capability.paths.concat"):
+        dealt = lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK), "file_name", "line_no")
+    else:
+        dealt = lines.repartition("file_name")
+    parts = f"{folder}-parts-{uuid.uuid4().hex[:12]}"
+    dealt.sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy("file_name").text(parts)
+
+    copies = []
+    for group in files.listStatus(path(parts)):
+        if not group.isDirectory():
+            continue
+        target = path(f"{folder}/{group.getPath().getName().removeprefix('file_name=')}")
+        if files.exists(target):
+            raise FileExistsError(str(target))
+        found = [part for part in files.listStatus(group.getPath()) if part.getPath().getName().startswith("part-")]
+        # A part's name begins with the number of its range.
+        found.sort(key=lambda part: (int(part.getPath().getName().split("-")[1]), part.getPath().getName()))
+        first, *rest = [part.getPath() for part in found]
+        if rest and mounted:
+            start = 0
+            for part in found:
+                copies.append((part.getPath().toUri().getPath(), target.toUri().getPath(), start))
+                start += part.getLen()
+            continue
+        if rest:
+            others = spark._sc._gateway.new_array(path, len(rest))
+            for i, part in enumerate(rest):
+                others[i] = part
+            files.concat(first, others)
+        if not files.rename(first, target):
+            raise FileExistsError(str(target))
+    if copies:
+        spark.sparkContext.parallelize(copies, len(copies)).foreach(_copy_part)
+        for part, _, _ in copies:
+            files.delete(path(part), False)
+
+
+def _copy_part(copy: tuple[str, str, int]) -> None:
+    """Copy a file to its place in another, which other tasks may be writing too."""
+    source, target, start = copy
+    with open(source, "rb") as part, open(os.open(target, os.O_WRONLY | os.O_CREAT, 0o644), "wb") as whole:
+        whole.seek(start)
+        shutil.copyfileobj(part, whole, 1 << 20)
 
 
 def typed_replay_lines(lines: DataFrame) -> DataFrame:
@@ -175,7 +221,7 @@ def number_lines(lines: DataFrame, table: str) -> DataFrame:
     """
     place = F.monotonically_increasing_id()
     (
-        lines.repartitionByRange("file_name", "seq")
+        lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK), "file_name", "seq")
         .sortWithinPartitions("file_name", "seq")
         .select("file_name", "line", F.shiftright(place, 33).alias("_range"), place.alias("_place"))
         .write.mode("overwrite")

@@ -103,6 +103,23 @@ def test_restored_reports_equal_the_exported_ones(spark, data_root, tmp_path):
     assert rows == set(want) and len(rows) == len(want)
 
 
+def test_many_tasks_write_a_flat_file(spark, tmp_path, monkeypatch):
+    """Made-up lines of two files, some empty or beyond ASCII, written ten to a task."""
+    monkeypatch.setattr(history, "LINES_PER_TASK", 10)
+    spread, copied = type(spark.sparkContext).parallelize, []
+    monkeypatch.setattr(type(spark.sparkContext), "parallelize", lambda sc, c, n=None: copied.append(len(c)) or spread(sc, c, n))
+    text = F.when(F.col("id") % 7 == 0, "").otherwise(F.repeat(F.lit("é"), (F.col("id") % 5).cast("int")))
+    lines = spark.range(400).select(F.concat(F.lit("f"), F.col("id") % 2, F.lit(".csv")).alias("file_name"), F.expr("id div 2 + 1").alias("line_no"), text.alias("line"))
+    history.write_flat_files(lines, str(tmp_path / "flat"))
+    for k in range(2):
+        want = "".join("\n" if i % 7 == 0 else "é" * (i % 5) + "\n" for i in range(k, 400, 2))
+        assert (tmp_path / "flat" / f"f{k}.csv").read_text(encoding="utf-8") == want
+    assert sorted(p.name for p in (tmp_path / "flat").iterdir()) == ["f0.csv", "f1.csv"]
+    assert max(copied) > 20
+    with pytest.raises(FileExistsError):
+        history.write_flat_files(lines, str(tmp_path / "flat"))
+
+
 def test_numbers_have_the_fewest_digits_that_read_back(spark):
     values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(history.number_text("v")).collect()]
