@@ -120,6 +120,14 @@ def test_many_tasks_write_a_flat_file(spark, tmp_path, monkeypatch):
         history.write_flat_files(lines, str(tmp_path / "flat"))
 
 
+def test_reports_restored_from_files_of_many_parts(spark, data_root, tmp_path, monkeypatch):
+    tables = f"{data_root}/odd"
+    whole = history.restore_replay_shards(spark, tables, str(tmp_path / "whole")).collect()
+    monkeypatch.setattr(history, "LINES_PER_TASK", 50)
+    parts = history.restore_replay_shards(spark, tables, str(tmp_path / "parts")).collect()
+    assert sorted(map(str, parts)) == sorted(map(str, whole)) and len(list((tmp_path / "parts" / "ordered").glob("part-*"))) > 20
+
+
 def test_numbers_have_the_fewest_digits_that_read_back(spark):
     values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(history.number_text("v")).collect()]
