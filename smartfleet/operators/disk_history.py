@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from smartfleet.schema import PROFILED_COLUMNS
+from smartfleet.sources.tables import partitions_for
+
+#: Reports that one task sorts; with all counters of a report and of the one before, about 1 kB each.
+REPORTS_PER_TASK = 200_000
 
 
 def finite(value) -> Column:
@@ -19,12 +23,13 @@ def disk_reports(days: DataFrame) -> DataFrame:
 
     ``failed`` is true when any of the reports sent for that time carries a
     failure.  Rows stay partitioned by disk, so that windows over a disk's
-    reports need no further shuffle.
+    reports need no further shuffle.  Their number grows with the reports, so that
+    a task never sorts much more than ``REPORTS_PER_TASK``.
     """
     values = F.struct(*[finite(c).alias(c) for c in PROFILED_COLUMNS])
     return (
         days.select("serial_number", "event_time", "seq", "failure", values.alias("_values"))
-        .repartition("serial_number")
+        .repartition(partitions_for(days, REPORTS_PER_TASK), "serial_number")
         .groupBy("serial_number", "event_time")
         .agg(
             F.min_by("_values", "seq").alias("_values"),

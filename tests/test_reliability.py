@@ -8,6 +8,7 @@ import datetime as dt
 import pytest
 from pyspark.sql import functions as F
 
+from smartfleet.operators import disk_history
 from smartfleet.plans import audit, history, reliability
 from smartfleet.schema import PROFILED_COLUMNS
 from smartfleet.sources.shard_files import read_shard_files
@@ -128,6 +129,13 @@ def test_reports_restored_from_files_of_many_parts(spark, data_root, tmp_path, m
     assert sorted(map(str, parts)) == sorted(map(str, whole)) and len(list((tmp_path / "parts" / "ordered").glob("part-*"))) > 20
 
 
+def test_tasks_sort_a_bounded_number_of_reports(spark, monkeypatch):
+    monkeypatch.setattr(disk_history, "REPORTS_PER_TASK", 10)
+    days = spark.range(2000).select(F.col("id").cast("string").alias("serial_number"), F.current_timestamp().alias("event_time"), F.col("id").alias("seq"), F.lit(0).alias("failure"), *[F.lit(1.0).alias(c) for c in PROFILED_COLUMNS])
+    reports = disk_history.disk_reports(days)
+    assert reports.count() == 2000 and reports.rdd.getNumPartitions() == 200
+
+
 def test_numbers_have_the_fewest_digits_that_read_back(spark):
     values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(history.number_text("v")).collect()]
