@@ -25,6 +25,15 @@ from smartfleet.streaming.start import start
 MESSAGE = "shard string, batch long, lines int, value string"
 
 
+def placed_lines(lines: DataFrame, files: DataFrame, totals: DataFrame) -> DataFrame:
+    """Each line's place in its shard, after the lines of earlier batches (``totals``) and files: shard, line, pos."""
+    earlier = Window.partitionBy("shard").orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
+    first = F.coalesce("total", F.lit(0)) + F.coalesce(F.sum("n").over(earlier), F.lit(0))
+    starts = files.join(totals, "shard", "left").select("file_name", first.alias("first"))
+    # One row per file is sent to all tasks; left to Spark, it would be the lines of every small batch.
+    return lines.join(F.broadcast(starts), "file_name").select("shard", "line", (F.col("first") + F.col("line_no") - 2).alias("pos"))
+
+
 class ShardReplay:
     """The tables below ``out`` and the step that forwards a batch of files to ``target``.
 
@@ -51,10 +60,7 @@ class ShardReplay:
         lines = body_lines(number_split_lines(batch), keep=("modified_at",))
         files = lines.groupBy("shard", "modified_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
         totals = self.before(spark, "totals", "shard string, total long", batch_id)
-        earlier = Window.partitionBy("shard").orderBy("modified_at", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-        first = F.coalesce("total", F.lit(0)) + F.coalesce(F.sum("n").over(earlier), F.lit(0))
-        starts = files.join(totals, "shard", "left").select("file_name", first.alias("first"))
-        placed = lines.join(starts, "file_name").select("shard", "line", (F.col("first") + F.col("line_no") - 2).alias("pos"))
+        placed = placed_lines(lines, files, totals)
 
         waiting = self.before(spark, "packed", MESSAGE, batch_id).where(F.col("lines") < self.size)
         waiting = waiting.select("shard", "batch", F.col("lines").alias("_lines"), F.col("value").alias("_value"))

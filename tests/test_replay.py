@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from smartfleet.sources.feed import read_feed
 from smartfleet.streaming import replay as replay_module
@@ -47,6 +48,18 @@ def test_any_split_into_batches_gives_the_same_messages(spark, tmp_path):
             replay.run(spark, str(tmp_path / "in"))
 
 
+def test_lines_of_a_batch_stay_with_the_tasks(spark, tmp_path):
+    """Only the table with one row per file is broadcast, however few the lines."""
+    lines = spark.range(20).selectExpr("'dc0' AS shard", "'dc0/a.csv' AS file_name", "id + 2 AS line_no", "'text' AS line", "timestamp_seconds(0) AS modified_at")
+    lines.write.parquet(str(tmp_path / "lines"))
+    lines = spark.read.parquet(str(tmp_path / "lines"))
+    files = lines.groupBy("shard", "modified_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
+    placed = replay_module.placed_lines(lines, files, spark.createDataFrame([("dc0", 5)], "shard string, total long"))
+    joins = [step for step in placed._jdf.queryExecution().executedPlan().toString().splitlines() if "HashJoin [file_name" in step]
+    assert len(joins) == 1 and "BuildRight" in joins[0]
+    assert sorted(r.pos for r in placed.collect()) == list(range(5, 25))
+
+
 def test_a_replay_goes_on_after_a_failure_and_a_restart(spark, tmp_path, monkeypatch):
     add_files(tmp_path / "in", FILES[:5])
     send, calls = replay_module.publish, []
