@@ -25,6 +25,8 @@ SYMBOLS[list(b"#*$%&|<>")] = True
 #: Buckets of the character 3-grams, then as many of the words and word pairs.
 BUCKET_BITS = 12
 BUCKETS = 2 << BUCKET_BITS
+#: Text whose n-grams are made at once: they take over 100 times its memory.
+BLOCK_BYTES = 512 << 10
 SCORE_COLUMNS = "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, base_failed boolean, probability double, kept boolean"
 
 
@@ -39,6 +41,12 @@ class QualityModel:
         return sigmoid(self.slope * (linear + self.intercept) + self.offset)
 
 
+def word_blocks(column: pa.Array) -> Iterator[tuple[ta.Texts, ta.Words]]:
+    """Texts and their words, a block at a time."""
+    for texts in ta.blocks(column, BLOCK_BYTES):
+        yield texts, ta.words(texts, ta.NON_SPACE)
+
+
 def _features(texts: ta.Texts, words: ta.Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Text, bucket and share of every n-gram; the shares of each kind sum to 1 in a text."""
     n, data = len(texts), texts.data.astype(np.uint32)
@@ -85,8 +93,8 @@ def fit_quality_model(docs: DataFrame, labels: DataFrame, sample_rows: int = 150
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for texts in ta.blocks(batch["text"]):
-                text, bucket, share = _features(texts, ta.words(texts, ta.NON_SPACE))
+            for texts, words in word_blocks(batch["text"]):
+                text, bucket, share = _features(texts, words)
                 cell, which = np.unique(text * BUCKETS + bucket, return_inverse=True)
                 total = np.bincount(which, share)
                 cut = np.searchsorted(cell, np.arange(len(texts) + 1) * BUCKETS)
@@ -133,8 +141,8 @@ def score_quality(docs: DataFrame, model: QualityModel | None, threshold: float
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for texts in ta.blocks(batch["text"]):
-                n, words = len(texts), ta.words(texts, ta.NON_SPACE)
+            for texts, words in word_blocks(batch["text"]):
+                n = len(texts)
                 n_words, repeated = words.per_text(n), _repeated_words(words, n)
                 failed = (n_words < min_words) | (100 * repeated > max_repeat_percent * n_words)
                 probability = np.ones(n)

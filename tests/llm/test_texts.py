@@ -3,15 +3,17 @@
 from __future__ import annotations
 
 import re
+import tracemalloc
 from collections import Counter
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 from smartfleet.llm.decontamination import find_benchmark_passages
 from smartfleet.llm.packing import part_of_list, parts_for
 from smartfleet.llm.passage_attention import fit_attention_model, score_by_attention
-from smartfleet.llm.quality_rules import fit_quality_model, score_quality
+from smartfleet.llm.quality_rules import _features, fit_quality_model, score_quality, word_blocks
 from smartfleet.llm.repeated_passages import remove_repeats
 from smartfleet.llm.similar_documents import drop_similar_documents, similar_components
 
@@ -51,6 +53,16 @@ def test_word_statistics_equal_a_plain_count(odd):
         assert row.base_failed == (len(words) < 50 or 100 * len(covered) > 50 * len(words))
 
 
+def test_features_of_many_texts_need_little_memory():
+    column = pa.array([" ".join(prose(i, 2000)) for i in range(300)])
+    tracemalloc.start()
+    try:
+        assert sum(len(_features(texts, words)[0]) > 0 for texts, words in word_blocks(column)) > 1
+        assert tracemalloc.get_traced_memory()[1] < 150e6
+    finally:
+        tracemalloc.stop()
+
+
 def labelled(spark):
     """Invented good prose and bad symbol-ridden copies of it."""
     good = [(i, " ".join(prose(i, 80)), 1) for i in range(0, 400, 2)]
