@@ -131,6 +131,12 @@ def encode_pieces(docs: DataFrame, model_path: str, end: bool = True) -> DataFra
     return _row_by_row(docs, "text", "ids", "array<int>", encode)
 
 
+def decoded(library: SentencePieceProcessor, ids: pa.ListArray) -> list[str]:
+    """The text of each list of ids."""
+    # NumPy makes Python's integers many times faster than Arrow does.
+    return [library.decode(row.values.to_numpy().tolist()) if row.is_valid and len(row) else "" for row in ids]
+
+
 def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     """Every row of ``encoded`` with its ``ids`` replaced by ``text``, as the sentencepiece library decodes them.
 
@@ -140,8 +146,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         library = sentencepiece_model(model_path)
         for batch in batches:
-            texts = [library.decode(ids.values.to_pylist()) if ids.is_valid and len(ids) else "" for ids in batch["ids"]]
-            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(texts, pa.string())], ["_row", "text"])
+            yield pa.RecordBatch.from_arrays([batch["_row"], pa.array(decoded(library, batch["ids"]), pa.string())], ["_row", "text"])
 
     return _row_by_row(encoded, "ids", "text", "string", decode)
 

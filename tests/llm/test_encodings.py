@@ -5,14 +5,16 @@ from __future__ import annotations
 import hashlib
 import os
 import re
+import time
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import zstandard
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from smartfleet.llm.piece_encoding import PrefixTable, decode_pieces, encode_pieces
+from smartfleet.llm.piece_encoding import PrefixTable, decode_pieces, decoded, encode_pieces
 from smartfleet.llm.text_frames import fill_in_middle, frame_digests
 
 #: Made-up texts: null, empty, white space, control strings, characters in no vocabulary, long words and long texts.
@@ -51,6 +53,20 @@ def test_ids_of_mixed_pieces_equal_the_library(model_path):
         assert np.frombuffer(table.encode(text), np.int32).tolist() == table.library.encode(text), text
 
 
+def test_decoding_costs_little_more_than_in_the_library(model_path):
+    library = SentencePieceProcessor(model_file=model_path)
+    lists = [library.encode("some words that are made up " * 500)] * 100
+    column = pa.array(lists, pa.list_(pa.int32()))
+
+    def seconds(work) -> float:
+        began = time.process_time()
+        work()
+        return time.process_time() - began
+
+    plain = min(seconds(lambda: [library.decode(ids) for ids in lists]) for _ in range(5))
+    assert min(seconds(lambda: decoded(library, column)) for _ in range(5)) < 3 * plain
+
+
 @pytest.mark.parametrize("frame_bytes", [4, 50, 1 << 16])
 def test_texts_are_cut_between_units_and_rebuilt(docs, frame_bytes):
     sha256 = lambda data: hashlib.sha256(data).hexdigest()
