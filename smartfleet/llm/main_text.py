@@ -1,9 +1,10 @@
 """Main text of web pages: page structure first, then what pages of one host share.
 
 Menus, adverts, footers and the like are recognised by their elements.  Where a
-page marks its article, that is the main text.  On pages that do not, whole
-blocks that different pages of the same host repeat are boilerplate and are
-removed.  Copies of a page do not count as different, so each keeps its text.
+page marks its article, that is its text.  Then a suffix array over the blocks of
+all pages shows what the pages of a host repeat.  Whole blocks that different
+pages share are boilerplate and are removed, unless one of the pages has them in
+its article.  Copies of a page do not count as different, so each keeps its text.
 """
 
 from __future__ import annotations
@@ -15,7 +16,9 @@ from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -172,31 +175,64 @@ def _passages(text: str, width: int) -> Iterator[tuple[int, int]]:
         words -= size
 
 
-def _host_passages(pages: DataFrame, width: int) -> DataFrame:
-    """(_row, _host, page, passage, place): digests of every page's text and passages, and the first block of each."""
+def _suffixes(pages: DataFrame, width: int) -> DataFrame:
+    """(_row, place, page, article, suffix): what follows from every block of every page on, the block included.
 
-    def digest(text: str) -> int:
-        return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "big", signed=True)
+    A suffix is the digest of the host, then those of the blocks.  It ends once
+    it holds ``width`` words: what comes later does not decide whether it repeats.
+    """
+
+    def digest(text: str) -> bytes:
+        return hashlib.blake2b(text.encode(), digest_size=8).digest()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for row, host, text in zip(*(batch[name].to_pylist() for name in ("_row", "_host", "text"))):
-                blocks = text.split("\n")
-                found = [(digest("\n".join(blocks[first:last])), first) for first, last in _passages(text, width)]
-                n = len(found)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([row] * n, pa.int64()), pa.array([host] * n, pa.string()), pa.array([digest(text)] * n, pa.int64()), pa.array([d for d, _ in found], pa.int64()), pa.array([f for _, f in found], pa.int64())],
-                    ["_row", "_host", "page", "passage", "place"],
-                )
+            found = []
+            for row, host, marked, text in zip(*(batch[name].to_pylist() for name in ("_row", "_host", "_marked", "text"))):
+                start, page, blocks = digest(host), digest(text), [digest(block) for block in text.split("\n")]
+                found += [(row, first, page, marked, start + b"".join(blocks[first:last])) for first, last in _passages(text, width)]
+            columns = zip(*found) if found else [()] * 5
+            kinds = (pa.int64(), pa.int32(), pa.binary(), pa.bool_(), pa.binary())
+            yield pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(columns, kinds)], ["_row", "place", "page", "article", "suffix"])
+
+    return pages.select("_row", "_host", "_marked", "text").mapInArrow(cut, "_row long, place int, page binary, article boolean, suffix binary")
 
-    return pages.select("_row", "_host", "text").mapInArrow(cut, "_row long, _host string, page long, passage long, place long")
 
+def _boilerplate(suffixes: DataFrame) -> DataFrame:
+    """The suffixes that pages with different texts share and that no page has in its article.
 
-def _without_shared_passages(pages: DataFrame, width: int) -> DataFrame:
-    """Remove from each text the whole blocks, ``width`` words or more in a row, that a different text of its host has too."""
-    passages = written(_host_passages(pages, width), "host-passages")
-    shared = passages.groupBy("_host", "passage").agg(F.min("page").alias("a"), F.max("page").alias("b")).where("a < b")
-    covered = passages.join(shared, ["_host", "passage"], "left_semi").groupBy("_row").agg(F.collect_set("place").alias("_shared"))
+    All suffixes are sorted, so that those of a host lie together and equal ones
+    are neighbours.  A frequent one may reach over several batches and partitions;
+    each of them tells what it saw of it.
+    """
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not len(batch):
+                continue
+            suffix, page, article = batch["suffix"], batch["page"], batch["article"].to_numpy(zero_copy_only=False)
+            first = np.flatnonzero(np.append(True, pc.not_equal(suffix[1:], suffix[:-1]).to_numpy(zero_copy_only=False)))
+            last = np.append(first[1:], len(batch)) - 1
+            # Equal suffixes are sorted by page: if any two pages differ, the first and the last do.
+            low, high, in_article = page.take(pa.array(first)), page.take(pa.array(last)), np.logical_or.reduceat(article, first)
+            told = pc.not_equal(low, high).to_numpy(zero_copy_only=False) & ~in_article
+            told[[0, -1]] = True
+            runs = pa.RecordBatch.from_arrays([suffix.take(pa.array(first)), low, high, pa.array(in_article)], ["suffix", "low", "high", "article"])
+            yield runs.filter(pa.array(told))
+
+    order = ["suffix", "page"]
+    in_order = suffixes.select(*order, "article").repartitionByRange(*order).sortWithinPartitions(*order)
+    runs = in_order.mapInArrow(compare, "suffix binary, low binary, high binary, article boolean")
+    seen = runs.groupBy("suffix").agg(F.min("low").alias("low"), F.max("high").alias("high"), F.bool_or("article").alias("article"))
+    return seen.where("low < high and not article").select("suffix")
+
+
+def _without_boilerplate(pages: DataFrame, width: int) -> DataFrame:
+    """Remove from each text the whole blocks, ``width`` words or more in a row, that are boilerplate of its host."""
+    suffixes = _suffixes(pages, width)
+    boilerplate = written(_boilerplate(suffixes), "host-boilerplate")
+    # Written, so that Spark knows their size and moves the texts only where many pages lose blocks.
+    covered = written(suffixes.join(boilerplate, "suffix", "left_semi").groupBy("_row").agg(F.collect_set("place").alias("_shared")), "boilerplate-places")
 
     def strip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -219,15 +255,12 @@ def extract_main_text(pages: DataFrame, width: int = 8) -> DataFrame:
 
     White space inside a block becomes one space; blocks are joined by line
     feeds.  Null and empty pages, and pages without main text, give an empty
-    text.  The host comes from ``url``; pages without one share a host.  Only
-    pages that mark no article lose blocks, ``width`` words or more in a row, that
-    a page of the host with another text repeats.  A column of ``pages`` named
-    text is replaced.
+    text.  The host comes from ``url``; pages without one share a host.  Removed
+    are blocks, ``width`` words or more in a row, that a page of the host with
+    another text repeats and that no page of the host has in its article.  A
+    column of ``pages`` named text is replaced.
     """
     host = F.coalesce(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1), F.lit(""))
     parsed = written(_parsed(pages.drop("text").withColumn("_row", F.monotonically_increasing_id()).withColumn("_host", host)), "page-text")
     kept = [c for c in pages.columns if c not in ("html", "text")] + ["text"]
-    marked, others = parsed.where("_marked"), parsed.where("not _marked")
-    if others.isEmpty():
-        return marked.select(*kept)
-    return marked.select(*kept).unionByName(_without_shared_passages(others, width).select(*kept))
+    return _without_boilerplate(parsed, width).select(*kept)

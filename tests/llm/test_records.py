@@ -146,6 +146,22 @@ def test_copies_of_a_page_and_quotations_keep_their_text(spark):
     assert result == {1: plain[0], 2: plain[0], 3: plain[1], 4: plain[0], 5: plain[1]}
 
 
+def test_repeated_blocks_are_boilerplate_unless_they_are_an_article(spark):
+    """Invented pages: one with an article, and many without one that quote it or share a notice."""
+    story, notice = "the harbour was quiet that morning and no boat had left", "call us any time of the day or night for free"
+    rows = [(0, "http://a.example/0", f"<article><p>{story}</p></article>")]
+    rows += [(i, f"http://a.example/{i}", f"<p>page {i}</p><p>{story if i % 2 else notice}</p>") for i in range(1, 400)]
+    rows += [(i, "http://b.example/", f"<p>page {i}</p><p>{story}</p>") for i in (400, 401)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").repartition(7)
+    size = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 16)
+    try:
+        found = {r.page_id: r.text for r in extract_main_text(pages).collect()}
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", size)
+    assert found == {0: story} | {i: f"page {i}\n{story}" if i % 2 and i < 400 else f"page {i}" for i in range(1, 402)}
+
+
 @pytest.mark.parametrize(
     "html, blocks",
     [
