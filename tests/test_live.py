@@ -98,6 +98,14 @@ def test_a_repeated_batch_changes_nothing_and_late_rows_correct_reports(spark, t
     assert as_set(reports.current(spark)) == batch_reports(spark, feed)
 
 
+def test_lines_of_one_feed_file_are_parsed_by_many_tasks(spark, tmp_path):
+    add_file(str(tmp_path / "feed"), 0, invented_messages(0, range(4), latest=4))
+    reports = LiveReports(str(tmp_path / "out"))
+    reports.run(spark, str(tmp_path / "feed"))
+    assert spark.read.parquet(reports.table("parsed")).select(F.input_file_name()).distinct().count() > 1
+    assert as_set(reports.current(spark)) == batch_reports(spark, str(tmp_path / "feed"))
+
+
 def test_late_rows_are_counted_one_by_one_after_a_restart(spark, tmp_path):
     """With the fastest partition closing windows, fifty late rows of one vault count as fifty."""
     line = lambda day, vault: ",".join([str(BASE + day * DAY), "S", "M", "1", str(vault), *[""] * 34]) + "\n"
