Restored shard files: write numbered lines in the ranges they have

Symptom: restore_replay_shards reads the same reports and lines again and again before it writes the shard files.
Evidence: over 133,277 reports it read 1,732,631 rows. Each use of the numbered lines counted all lines of every range anew, and writing the flat files counted and sampled them once more.
Fix: the line counts of the ranges are kept in a small table, and the flat files are written in the ranges found when the lines were sorted. The pass that looks for rejected reports also counts the reports.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1662 -> 1275 s, shuffle 2.83 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 9.75 -> 8.38 GB, longest task 39 -> 25 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 8407 -> 5299 s, shuffle 16.99 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 58.12 -> 50.17 GB, longest task 72 -> 26 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1773 -> 1186 s, shuffle 2.83 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 9.75 -> 8.38 GB, longest task 41 -> 25 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -6,7 +6,7 @@ import os
 import shutil
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from smartfleet.functions.columns import epoch_ms
@@ -112,7 +112,8 @@ def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | No
     out = out_dir or work_dir(spark, "replay-shards")
     days = drive_days(spark, tables_dir)
     breaks = F.coalesce(F.col("serial_number").rlike("[,\n\r]"), F.lit(False)) | F.coalesce(F.col("model").rlike("[,\n\r]"), F.lit(False))
-    days.where(breaks).write.mode("overwrite").parquet(f"{out}/rejected")
+    counted = Observation()
+    days.observe(counted, F.count(F.lit(1)).alias("reports")).where(breaks).write.mode("overwrite").parquet(f"{out}/rejected")
 
     names = ["event_time", "serial_number", "model", "failure", "vault_id"]
     text = [epoch_ms("event_time").cast("string"), *[F.col(c).cast("string") for c in names[1:]]]
@@ -123,14 +124,17 @@ def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | No
     headers = spark.range(REPLAY_SHARDS).select(
         _shard_file(F.col("id")).alias("file_name"), F.lit(None).cast("long").alias("seq"), F.lit(",".join([*names, *PROFILED_COLUMNS])).alias("line")
     )
-    numbered = number_lines(headers.unionByName(body), f"{out}/ordered")
-    write_flat_files(numbered, f"{out}/shards")
-    return numbered.where("line_no > 1")
+    numbered, ranges = number_lines(headers.unionByName(body), f"{out}/ordered", counted.get["reports"] + REPLAY_SHARDS)
+    write_flat_files(numbered, f"{out}/shards", ranges)
+    return numbered.where("line_no > 1").drop("range")
 
 
-def write_flat_files(lines: DataFrame, folder: str) -> None:
+def write_flat_files(lines: DataFrame, folder: str, ranges: int | None = None) -> None:
     """Write ``lines`` (file_name, line_no, line) as one text file each in ``folder``.
 
+    Lines that :func:`number_lines` has put in ``ranges`` keep these; others are
+    counted and sampled to find ranges.
+
     Tasks write ranges of lines as parts, which are then joined: on a file system
     that can do so by its own means, on a local or mounted one by tasks that each
     copy a part to its place in the file.  Other stores have no way to join parts,
@@ -141,10 +145,12 @@ def write_flat_files(lines: DataFrame, folder: str) -> None:
     files = path(folder).getFileSystem(spark._jsc.hadoopConfiguration())
     files.mkdirs(path(folder))
     mounted = files.getUri().getScheme() == "file"
-    if mounted or files.hasPathCapability(path(folder), "fs.capability.paths.concat"):
-        dealt = lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK), "file_name", "line_no")
-    else:
+    if not mounted and not files.hasPathCapability(path(folder), "fs.capability.paths.concat"):
         dealt = lines.repartition("file_name")
+    elif ranges:
+        dealt = lines.repartitionById(ranges, "range").drop("range")
+    else:
+        dealt = lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK), "file_name", "line_no")
     parts = f"{folder}-parts-{uuid.uuid4().hex[:12]}"
     dealt.sortWithinPartitions("file_name", "line_no").select("file_name", "line").write.partitionBy("file_name").text(parts)
 
@@ -213,25 +219,29 @@ def restore_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | N
     return spark.read.schema(restored.schema).parquet(f"{out}/restored")
 
 
-def number_lines(lines: DataFrame, table: str) -> DataFrame:
+def number_lines(lines: DataFrame, table: str, rows: int) -> tuple[DataFrame, int]:
     """Number each file's lines from 1 by ``seq``, nulls first, without gathering a file in one task.
 
-    Rows are sorted in ranges and written to ``table`` with their place in the
-    range; a line's number adds what earlier ranges hold of its file.
+    The ``rows`` lines are sorted in ranges and written to ``table`` with their place in
+    the range; a line's number adds what earlier ranges hold of its file.  Returns
+    the lines (file_name, range, line_no, line) and the number of ranges.
     """
-    place = F.monotonically_increasing_id()
+    spark, place = lines.sparkSession, F.monotonically_increasing_id()
     (
-        lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK), "file_name", "seq")
+        lines.repartitionByRange(partitions_for(lines, LINES_PER_TASK, rows), "file_name", "seq")
         .sortWithinPartitions("file_name", "seq")
-        .select("file_name", "line", F.shiftright(place, 33).alias("_range"), place.alias("_place"))
+        .select("file_name", "line", F.shiftright(place, 33).cast("int").alias("range"), place.alias("_place"))
         .write.mode("overwrite")
         .parquet(table)
     )
-    placed = lines.sparkSession.read.parquet(table)
-    ranges = placed.groupBy("file_name", "_range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("file_name").orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    starts = ranges.select("file_name", "_range", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+    placed = spark.read.parquet(table)
+    found = placed.groupBy("file_name", "range").agg(F.min("_place").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("file_name").orderBy("range").rowsBetween(Window.unboundedPreceding, -1)
+    # Kept, since each use of the numbered lines would count all of them again.
+    found.select("file_name", "range", "_first", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")).write.mode("overwrite").parquet(f"{table}-ranges")
+    starts = spark.read.parquet(f"{table}-ranges")
     # One row per range and file: small whatever the number of lines.
-    return placed.join(F.broadcast(starts), ["file_name", "_range"]).select(
-        "file_name", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line"
+    numbered = placed.join(F.broadcast(starts), ["file_name", "range"]).select(
+        "file_name", "range", (F.col("_before") + F.col("_place") - F.col("_first") + 1).alias("line_no"), "line"
     )
+    return numbered, starts.agg(F.max("range")).first()[0] + 1

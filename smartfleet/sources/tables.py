@@ -46,9 +46,13 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def partitions_for(df: DataFrame, rows_per_task: int) -> int:
-    """Shuffle partitions that leave a task about ``rows_per_task`` rows: the session's number, or more for large inputs."""
-    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-df.count() // rows_per_task))
+def partitions_for(df: DataFrame, rows_per_task: int, rows: int | None = None) -> int:
+    """Shuffle partitions that leave a task about ``rows_per_task`` rows: the session's number, or more for large inputs.
+
+    The rows are counted unless their number is given.
+    """
+    rows = df.count() if rows is None else rows
+    return max(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-rows // rows_per_task))
 
 
 def drive_days(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -121,6 +121,23 @@ def test_many_tasks_write_a_flat_file(spark, tmp_path, monkeypatch):
         history.write_flat_files(lines, str(tmp_path / "flat"))
 
 
+def test_numbered_lines_are_written_in_their_ranges(spark, tmp_path, monkeypatch):
+    """Made-up lines, some repeated or without a place in the order; once numbered, they are neither counted nor sampled."""
+    monkeypatch.setattr(history, "LINES_PER_TASK", 10)
+    rows = [(f"f{i % 2}.csv", None if i < 8 else i // 4, "" if i < 8 else f"é {i // 4}") for i in range(400)]
+    lines = spark.createDataFrame(rows, "file_name string, seq long, line string")
+    numbered, ranges = history.number_lines(lines, str(tmp_path / "ordered"), len(rows))
+    assert ranges > 20 and "Aggregate" not in numbered._jdf.queryExecution().toString()
+    for name in ("count", "repartitionByRange"):
+        monkeypatch.delattr(type(lines), name)
+    history.write_flat_files(numbered, str(tmp_path / "flat"), ranges)
+    got = sorted((r.file_name, r.line_no, r.line) for r in numbered.collect())
+    for k in range(2):
+        want = [line for name, _, line in rows if name == f"f{k}.csv"]
+        assert [(n, line) for name, n, line in got if name == f"f{k}.csv"] == list(enumerate(want, 1))
+        assert (tmp_path / "flat" / f"f{k}.csv").read_text(encoding="utf-8") == "".join(f"{line}\n" for line in want)
+
+
 def test_reports_restored_from_files_of_many_parts(spark, data_root, tmp_path, monkeypatch):
     tables = f"{data_root}/odd"
     whole = history.restore_replay_shards(spark, tables, str(tmp_path / "whole")).collect()
