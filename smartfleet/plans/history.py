Exported shard files: print whole counters without a search for shorter texts

Symptom: export_replay_shards spends most of its time on the text of large counters, and does so twice, since sorting in ranges first samples the finished lines.
Evidence: over 1,326,616 reports the two stages that make the lines took 33 and 35 task seconds. Every number of 16 characters or more was printed with 1 to 15 digits to find a shorter text, though a whole number below 2^53 has none.
Fix: these numbers keep the text they have. The search stays for all others.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1145 -> 728 s, shuffle 2.83 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 4.20 GB, longest task 38 -> 15 s, peak JVM execution memory of a task 36 -> 36 MB; at 6 GB of input CPU 6678 -> 2527 s, shuffle 16.99 -> 17.07 GB, spill 0.00 -> 0.00 GB, read 33.46 -> 25.16 GB, longest task 112 -> 25 s, peak JVM execution memory of a task 537 -> 537 MB; with hot keys, at 1 GB of input CPU 1621 -> 747 s, shuffle 2.83 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 5.64 -> 4.20 GB, longest task 49 -> 16 s, peak JVM execution memory of a task 36 -> 36 MB.

@@ -91,15 +91,17 @@ def number_text(name: str) -> Column:
     """Shortest text of a finite double that reads back to it, such as ``66090.0`` or ``1.5452484E8``; else empty.
 
     Some Java versions print a few values with more digits than needed; texts
-    that long are looked for again with fewer.
+    that long are looked for again with fewer.  Whole numbers below 2^53 are
+    printed exactly, and no shorter text reads back to them.
     """
     value = finite(name)
     text = value.cast("string")
+    whole = (F.abs(value) < F.lit(2.0**53)) & (value == F.rint(value))
     printed = F.transform(F.sequence(F.lit(1), F.lit(15)), lambda d: F.call_function("format_string", F.concat(F.lit("%."), d.cast("string"), F.lit("E")), value))
     shortest = F.get(F.filter(printed, lambda t: t.cast("double") == value), F.lit(0))
     scientific = F.regexp_replace(shortest, "E(-?)[+]?0*", "E$1")
     plain = F.regexp_replace(shortest.cast("decimal(38,20)").cast("string"), "([.][0-9]+?)0+$", "$1")
-    return F.coalesce(F.when(F.length(text) >= 16, F.when(text.contains("E"), scientific).otherwise(plain)), text, F.lit(""))
+    return F.coalesce(F.when(~whole & (F.length(text) >= 16), F.when(text.contains("E"), scientific).otherwise(plain)), text, F.lit(""))
 
 
 def export_replay_shards(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

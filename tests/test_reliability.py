@@ -154,7 +154,7 @@ def test_tasks_sort_a_bounded_number_of_reports(spark, monkeypatch):
 
 
 def test_numbers_have_the_fewest_digits_that_read_back(spark):
-    values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63]
+    values = [0.0, -0.0, 1.0, 66090.0, 1.5452484e8, 8.7449344704024416e16, 8.41e21, 2e-3, 1.1234567890123457, 9999999.999999998, 1e7, 1e-4, 0.1 + 0.2, 1.7976931348623157e308, -2.2e-310, 2.0**63, 2.0**53 - 1, -54398412345678.0, 1.2e15]
     texts = [r[0] for r in spark.createDataFrame([(v,) for v in values], "v double").select(history.number_text("v")).collect()]
     digits = lambda text: len(text.upper().split("E")[0].replace(".", "").strip("-0"))
     for value, text in zip(values, texts):
@@ -162,6 +162,13 @@ def test_numbers_have_the_fewest_digits_that_read_back(spark):
         assert ("E" in text) == (value != 0 and not 1e-3 <= abs(value) < 1e7) and "." in text
 
 
+def test_whole_numbers_are_not_looked_for_with_fewer_digits(spark, monkeypatch):
+    monkeypatch.setattr(history.F, "call_function", lambda *_: F.raise_error(F.lit("looked for")).cast("string"))
+    values = [(54398412345678.0,), (2.0**53 - 1,), (-123456789012.0,), (float("nan"),), (None,)]
+    texts = [r[0] for r in spark.createDataFrame(values, "v double").select(history.number_text("v")).collect()]
+    assert texts == ["5.4398412345678E13", "9.007199254740991E15", "-1.23456789012E11", "", ""]
+
+
 def test_audit_counts_every_stage(spark, data_root):
     rows = {(r.query, r.window_days, r.stage): r.rows for r in audit.report_run_audit(spark, f"{data_root}/sf0.001").collect()}
     assert len(rows) == 3 * 5 + 3 * 6
