Shard file replay: read the text of each batch twice instead of five times

Symptom: stream_replay_shards reads the shard files of a micro-batch several times to make the same messages.
Evidence: over 53,344 lines it read 373,670 rows. The lines were numbered and counted once for the totals of the shards, then again for the messages.
Fix: the line counts of the batch's file splits, a few rows, are kept while it runs and both number the lines and place the files. The totals of the shards come from the messages already written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 753 -> 535 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.49 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 2105 -> 1717 s, shuffle 7.07 -> 7.07 GB, spill 0.00 -> 0.00 GB, read 38.35 -> 20.88 GB, longest task 9 -> 8 s, peak JVM execution memory of a task 185 -> 185 MB; with hot keys, at 1 GB of input CPU 596 -> 582 s, shuffle 1.18 -> 1.18 GB, spill 0.00 -> 0.00 GB, read 6.40 -> 3.49 GB, longest task 6 -> 7 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -57,21 +57,33 @@ def _relative_name(folders: int) -> Column:
     return F.substring_index(F.col("_metadata.file_path"), "/", -1 - folders)
 
 
-def number_split_lines(text: DataFrame, folders: int = 1) -> DataFrame:
-    """Lines of text files read in splits, numbered within each file: file_name, line_no, line, modified_at.
-
-    ``text`` is what Spark's text source gives.  One task reads a split from
-    start to end, so row ids grow with the lines in it.  Only one row per split
-    is exchanged, which says where the split starts and what number its first line has.
-    """
-    split = text.select(
+def _split_lines(text: DataFrame, folders: int) -> DataFrame:
+    return text.select(
         _relative_name(folders).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("modified_at"),
         F.col("_metadata.file_block_start").alias("_start"),
         F.monotonically_increasing_id().alias("_id"),
         F.col("value").alias("line"),
     )
-    sizes = split.groupBy("file_name", "_start").agg(F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"))
+
+
+def split_sizes(text: DataFrame, folders: int = 1) -> DataFrame:
+    """One row per split of text files: file_name, modified_at, _start, _first (id of its first row), _lines."""
+    return _split_lines(text, folders).groupBy("file_name", "_start").agg(
+        F.min("_id").alias("_first"), F.count(F.lit(1)).alias("_lines"), F.max("modified_at").alias("modified_at")
+    )
+
+
+def number_split_lines(text: DataFrame, folders: int = 1, sizes: DataFrame | None = None) -> DataFrame:
+    """Lines of text files read in splits, numbered within each file: file_name, line_no, line, modified_at.
+
+    ``text`` is what Spark's text source gives.  One task reads a split from
+    start to end, so row ids grow with the lines in it.  Only one row per split
+    is exchanged, which says where the split starts and what number its first line has.
+    ``sizes`` are the :func:`split_sizes` of ``text``, where the caller has them.
+    """
+    split = _split_lines(text, folders)
+    sizes = split_sizes(text, folders) if sizes is None else sizes
     earlier = Window.partitionBy("file_name").orderBy("_start").rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("file_name", "_start", "_first", F.coalesce(F.sum("_lines").over(earlier), F.lit(0)).alias("_before"))
     # One row per split of about 128 MB: 100 TB make 800,000 of them, some 50 MB.

@@ -18,7 +18,7 @@ from smartfleet.operators.packing import MESSAGE_LINES, as_feed_records, pack_po
 from smartfleet.session import work_dir
 from smartfleet.sources.feed import KafkaFeed, feed_records
 from smartfleet.sources.kafka_sink import publish
-from smartfleet.sources.shard_files import body_lines, number_split_lines, stream_shard_text
+from smartfleet.sources.shard_files import body_lines, number_split_lines, shard_of, split_sizes, stream_shard_text
 from smartfleet.streaming.sinks import batch_path, batches_done, write_batch_table
 from smartfleet.streaming.start import start
 
@@ -57,8 +57,10 @@ class ShardReplay:
         """Forward one batch of shard files, given as rows of Spark's text source."""
         spark = batch.sparkSession
         again = batches_done(spark, self.table("packed")) > batch_id
-        lines = body_lines(number_split_lines(batch), keep=("modified_at",))
-        files = lines.groupBy("shard", "modified_at", "file_name").agg(F.count(F.lit(1)).alias("n"))
+        # A few rows, kept since they number the lines and place the files: the text is read once for them and once for the messages.
+        sizes = split_sizes(batch).persist()
+        lines = body_lines(number_split_lines(batch, sizes=sizes))
+        files = sizes.groupBy(shard_of("file_name").alias("shard"), "file_name").agg(F.max("modified_at").alias("modified_at"), (F.sum("_lines") - 1).alias("n"))
         totals = self.before(spark, "totals", "shard string, total long", batch_id)
         placed = placed_lines(lines, files, totals)
 
@@ -70,10 +72,16 @@ class ShardReplay:
             (F.coalesce("_lines", F.lit(0)) + F.coalesce("lines", F.lit(0))).alias("lines"),
             F.concat(F.coalesce("_value", F.lit("")), F.coalesce("value", F.lit(""))).alias("value"),
         )
-        so_far = totals.unionByName(files.select("shard", F.col("n").alias("total"))).groupBy("shard").agg(F.sum("total").alias("total"))
+        try:
+            write_batch_table(packed, self.table("packed"), batch_id)
+        finally:
+            sizes.unpersist()
+        messages = self.before(spark, "packed", MESSAGE, batch_id + 1)
+        # The last message of a shard ends with the last of its lines.
+        ends = messages.select("shard", (F.col("batch") * self.size + F.col("lines")).alias("total"))
+        so_far = totals.unionByName(ends).groupBy("shard").agg(F.max("total").alias("total"))
         write_batch_table(so_far, self.table("totals"), batch_id)
-        write_batch_table(packed, self.table("packed"), batch_id)
-        self.send(self.before(spark, "packed", MESSAGE, batch_id + 1).where(F.col("lines") == self.size), batch_id, again)
+        self.send(messages.where(F.col("lines") == self.size), batch_id, again)
 
     def send(self, messages: DataFrame, batch_id: int, again: bool) -> None:
         """Publish messages; a batch that runs ``again`` leaves out those that the topic has already."""

@@ -60,6 +60,19 @@ def test_lines_of_a_batch_stay_with_the_tasks(spark, tmp_path):
     assert sorted(r.pos for r in placed.collect()) == list(range(5, 25))
 
 
+def test_the_text_of_a_batch_is_read_twice(spark, tmp_path):
+    """Once to count the lines of its files, once to pack them."""
+    add_files(tmp_path / "in", FILES)
+    text, read = spark.read.text(str(tmp_path / "in/*/*.csv"), lineSep="\n").select("value", "_metadata"), spark.sparkContext.accumulator(0)
+    batch = spark.createDataFrame(text.rdd.map(lambda row: read.add(1) or row), text.schema)
+    replay = ShardReplay(str(tmp_path / "out"), size=5)
+    replay.update(batch, 0)
+    assert read.value == 2 * sum(n + 1 for _, n in FILES)
+    replay.end(spark)
+    assert rows(replay.messages(spark)) == expected(5)
+    assert rows(spark.read.parquet(f"{tmp_path}/out/totals")) == [("dc0", 25, 0), ("dc1", 14, 0), ("dc2", 1, 0)]
+
+
 def test_a_replay_goes_on_after_a_failure_and_a_restart(spark, tmp_path, monkeypatch):
     add_files(tmp_path / "in", FILES[:5])
     send, calls = replay_module.publish, []
